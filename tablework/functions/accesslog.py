@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablework.functions.timeparse import month_number, utc_from_fields
+
 # ip ident user [date_time] "method endpoint protocol" status bytes, anything after.
 ACCESS_LOG_PATTERN = (r'^(\S+) (\S+) (\S+) \[([\w:/]+\s[+\-]\d{4})\] "(\S+) (\S+) (\S+)" (\d{3}) (\d+|-)')
 # The usage report's stricter form: numeric ip, shortest quoted request, quoted referer and agent.
@@ -17,7 +19,6 @@ USAGE_LOG_PATTERN = (r'^([\d.]+) (\S+) (\S+) \[([\w:/]+\s[+\-]\d{4})\] "(.+?)" (
 
 PARSED_COLUMNS = ["ip", "client_identd", "user_id", "date_time", "method", "endpoint", "protocol",
                   "response_code", "content_size"]
-MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 
 
 def parse_access_log(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
@@ -47,19 +48,12 @@ DATE_TIME_PATTERN = r"^(\d{1,2})/(\w{3})/(\d{4}):(\d{2}):(\d{2}):(\d{2})\s([+\-]
 
 
 def event_time_utc(date_time: Column) -> Column:
-    """``dd/Mon/yyyy:HH:mm:ss +hhmm`` to a zone-less UTC timestamp; null if it is not a valid time.
-
-    The local wall-clock time is built field by field and the offset
-    subtracted, so the session time zone plays no part.
-    """
+    """``dd/Mon/yyyy:HH:mm:ss +hhmm`` to a zone-less UTC timestamp; null if it is not a valid time."""
     def part(i: int) -> Column:
-        return F.regexp_extract(date_time, DATE_TIME_PATTERN, i).try_cast("int")
-
-    month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]),
-                             F.regexp_extract(date_time, DATE_TIME_PATTERN, 2))
-    local = F.try_make_timestamp_ntz(
-        years=part(3), months=F.when(month > 0, month.cast("int")), days=part(1),
-        hours=part(4), mins=part(5), secs=part(6).cast("decimal(16,6)"))
-    sign = F.when(F.regexp_extract(date_time, DATE_TIME_PATTERN, 7) == "-", F.lit(-1)).otherwise(F.lit(1))
-    minutes = sign * (part(8) * 60 + part(9))
-    return local - F.make_dt_interval(mins=minutes)
+        return F.regexp_extract(date_time, DATE_TIME_PATTERN, i)
+
+    def num(i: int) -> Column:
+        return part(i).try_cast("int")
+
+    return utc_from_fields(num(3), month_number(part(2)), num(1), num(4), num(5), num(6),
+                           part(7), num(8), num(9))
