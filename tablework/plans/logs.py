@@ -28,7 +28,7 @@ def log_parse(spark: SparkSession, folder: str) -> DataFrame:
     return parsed
 
 
-_LOG_SQL_PATTERN = (r'^([^ \t\n\x0B\f\r]+) ([^ \t\n\x0B\f\r]+) ([^ \t\n\x0B\f\r]+) '
+LOG_SQL_PATTERN = (r'^([^ \t\n\x0B\f\r]+) ([^ \t\n\x0B\f\r]+) ([^ \t\n\x0B\f\r]+) '
                     r'\[([A-Za-z0-9_:/]+[ \t\n\x0B\f\r][+\-][0-9]{4})\] '
                     r'"([^ \t\n\x0B\f\r]+) ([^ \t\n\x0B\f\r]+) ([^ \t\n\x0B\f\r]+)" ([0-9]{3}) ([0-9]+|-)')
 
@@ -36,10 +36,10 @@ PARSED_LOG_SQL = f"""
 SELECT s.ip, s.client_identd, s.user_id, s.date_time, s.method, s.endpoint, s.protocol,
        CAST(s.response_code AS INTEGER) AS response_code,
        CASE WHEN s.size = '-' THEN CAST(0 AS BIGINT) ELSE TRY_CAST(s.size AS BIGINT) END AS content_size
-FROM (SELECT regexp_extract(line, '{_LOG_SQL_PATTERN}',
+FROM (SELECT regexp_extract(line, '{LOG_SQL_PATTERN}',
              ['ip', 'client_identd', 'user_id', 'date_time', 'method', 'endpoint', 'protocol',
               'response_code', 'size']) AS s
-      FROM access_log WHERE regexp_matches(line, '{_LOG_SQL_PATTERN}'))
+      FROM access_log WHERE regexp_matches(line, '{LOG_SQL_PATTERN}'))
 """
 
 LOG_PARSE_SQL = PARSED_LOG_SQL

@@ -78,7 +78,7 @@ SELECT device_id, COUNT(*) AS readings, SUM(CAST(toks[1] AS DOUBLE)) AS channel1
 FROM g, c WHERE good AND c.ng > 0 AND c.nb < 0.1 * c.ng GROUP BY device_id
 """
 
-_USABLE_SQL = f"""
+USABLE_SENSOR_SQL = f"""
 WITH t AS (SELECT reading_id, CASE WHEN trim(regexp_replace(line, '\\s+', ' ', 'g')) = '' THEN []
                                    ELSE {_SQL_TOKENS} END AS toks FROM sensor_readings)
 SELECT reading_id, CAST(toks[1] AS DOUBLE) AS c1, CAST(toks[2] AS DOUBLE) AS c2, CAST(toks[3] AS DOUBLE) AS c3
@@ -106,7 +106,7 @@ def sensor_channel_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 SENSOR_CHANNEL_SUMMARY_SQL = f"""
-WITH u AS ({_USABLE_SQL}),
+WITH u AS ({USABLE_SENSOR_SQL}),
      l AS (SELECT 1 AS channel, c1 AS x FROM u UNION ALL SELECT 2, c2 FROM u UNION ALL SELECT 3, c3 FROM u),
      m AS (SELECT channel, AVG(x) AS mean FROM l GROUP BY channel)
 SELECT l.channel, COUNT(*) AS count, AVG(x) AS mean, MIN(x) AS min, MAX(x) AS max,
@@ -145,7 +145,7 @@ def sensor_channel_correlation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 SENSOR_CHANNEL_CORRELATION_SQL = f"""
-WITH u AS ({_USABLE_SQL}),
+WITH u AS ({USABLE_SENSOR_SQL}),
      r AS (SELECT c1, c2, c3, rank() OVER (ORDER BY c1) + (COUNT(*) OVER (PARTITION BY c1) - 1) / 2.0 AS r1,
                   rank() OVER (ORDER BY c2) + (COUNT(*) OVER (PARTITION BY c2) - 1) / 2.0 AS r2,
                   rank() OVER (ORDER BY c3) + (COUNT(*) OVER (PARTITION BY c3) - 1) / 2.0 AS r3 FROM u)
@@ -195,7 +195,7 @@ def sensor_density(spark: SparkSession, folder: str, points=DENSITY_POINTS, band
 
 
 SENSOR_DENSITY_SQL = f"""
-WITH u AS ({_USABLE_SQL}), p AS (SELECT unnest([14.0, 17.0, 20.0, 23.0, 26.0]) AS point)
+WITH u AS ({USABLE_SENSOR_SQL}), p AS (SELECT unnest([14.0, 17.0, 20.0, 23.0, 26.0]) AS point)
 SELECT CAST(point AS DOUBLE) AS point,
        AVG(exp(-0.5 * power((point - c1) / 0.5, 2)) / (sqrt(2 * pi()) * 0.5)) AS density
 FROM p, u GROUP BY point
