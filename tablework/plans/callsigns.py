@@ -250,3 +250,30 @@ LINE_AUDIT_SQL = """
 SELECT COUNT(*) AS lines, COUNT(*) FILTER (WHERE line = '') AS blank_lines,
        COUNT(*) FILTER (WHERE contains(line, 'QA7QZ')) AS watched_lines FROM callsign_lines
 """
+
+
+def pipe_lines(df: DataFrame, col: str, command: str) -> DataFrame:
+    """Each partition's lines fed to ``command`` on the executors; its output lines as a ``line`` column.
+
+    There is no DataFrame form of ``pipe``, so the lines go through the RDD
+    API; the program runs once per partition, not once per line.
+    """
+    out = df.select(col).rdd.map(lambda r: r[0]).pipe(command)
+    return df.sparkSession.createDataFrame(out.map(lambda s: (s,)), "line string")
+
+
+# Great-circle distance in kilometres of "id lat1 lon1 lat2 lon2" lines (mean Earth radius 6371 km).
+HAVERSINE_AWK = ("awk '{ r = atan2(0, -1) / 180; a = $2 * r; b = $4 * r; "
+                 "h = sin((b - a) / 2) ^ 2 + cos(a) * cos(b) * sin(($5 - $3) * r / 2) ^ 2; "
+                 "printf \"%s %.6f\\n\", $1, 2 * 6371 * atan2(sqrt(h), sqrt(1 - h)) }'")
+
+
+def distance_pipe(spark: SparkSession, folder: str) -> DataFrame:
+    """Contact coordinates formatted as text, piped through an external distance program, parsed back."""
+    q = one_per_key(read_table(spark, folder, "qso_records").select(
+        "qso_id", "mylat", "mylong", "contactlat", "contactlong"), ["qso_id"]).dropna()
+    lines = q.select(F.concat_ws(" ", *[F.col(c).cast("string") for c in
+                                        ["qso_id", "mylat", "mylong", "contactlat", "contactlong"]]).alias("line"))
+    out = pipe_lines(lines, "line", HAVERSINE_AWK)
+    parts = F.split("line", " ")
+    return out.select(parts[0].cast("bigint").alias("qso_id"), parts[1].cast("double").alias("distance_km"))

@@ -311,3 +311,16 @@ def movie_requests_apply(spark: SparkSession, folder: str) -> DataFrame:
     stored = spark.read.parquet(f"{out}/snapshot")
     log.write.mode("overwrite").parquet(f"{out}/request_log")
     return stored
+
+
+MOVIE_SCHEMA = ("year int, title string, info struct<directors:array<string>,release_date:timestamp_ntz,"
+                "rating:double,genres:array<string>,image_url:string,plot:string,rank:int,"
+                "running_time_secs:int,actors:array<string>>")
+ISO_NTZ = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
+
+
+def load_movie_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Bulk-load film documents from multi-line JSON files holding one item or an array of items."""
+    from tablework.sources.records import read_json_documents
+
+    return read_json_documents(spark, path, MOVIE_SCHEMA, ISO_NTZ).select("year", "title", "info")

@@ -200,3 +200,18 @@ SELECT CAST(point AS DOUBLE) AS point,
        AVG(exp(-0.5 * power((point - c1) / 0.5, 2)) / (sqrt(2 * pi()) * 0.5)) AS density
 FROM p, u GROUP BY point
 """
+
+
+def file_number_averages(files: DataFrame, key_pattern: str) -> DataFrame:
+    """Per whole file: count and mean of its tokens that are finite decimal numbers.
+
+    ``files`` is ``(path, content)``; ``key_pattern`` is a regular expression
+    whose first group extracts the file's key from its path.
+    """
+    toks = files.select(F.regexp_extract("path", key_pattern, 1).alias("key"),
+                        F.explode(F.split(F.trim(F.regexp_replace("content", r"\s+", " ")), " ")).alias("t"))
+    nums = toks.select("key", _number(F.col("t")).alias("x"))
+    finite = F.col("x").isNotNull() & (F.abs(F.col("x")) != float("inf"))
+    return toks.select("key").distinct().join(
+        nums.where(finite).groupBy("key").agg(F.count("*").alias("numbers"), F.avg("x").alias("average")),
+        "key", "left").select("key", F.coalesce("numbers", F.lit(0)).alias("numbers"), "average")

@@ -62,3 +62,18 @@ def test_gate_closes_on_dirty_lines(spark):
     counts = callsigns.token_counts(lines)
     assert counts == {"valid": 2, "invalid": 3, "blank_lines": 1}
     assert not callsigns.gate_passes(counts)
+
+
+def test_distance_pipe_matches_haversine(spark, sf001):
+    con = duck_for(sf001)
+    rows = con.execute("SELECT DISTINCT qso_id, mylat, mylong, contactlat, contactlong FROM qso_records "
+                       "WHERE mylat IS NOT NULL AND mylong IS NOT NULL AND contactlat IS NOT NULL "
+                       "AND contactlong IS NOT NULL").fetchall()
+    want = {}
+    for qid, a, b, c, d in rows:
+        p1, p2 = math.radians(a), math.radians(c)
+        h = math.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(math.radians(d - b) / 2) ** 2
+        want[qid] = 2 * 6371 * math.atan2(math.sqrt(h), math.sqrt(1 - h))
+    got = {r["qso_id"]: r["distance_km"] for r in callsigns.distance_pipe(spark, sf001).collect()}
+    assert set(got) == set(want)
+    assert all(abs(got[k] - want[k]) < 1e-3 for k in want)
