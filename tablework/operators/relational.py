@@ -135,3 +135,38 @@ def hash_unit(*cols: Column | str, seed: str = "") -> Column:
                         F.lit("\u0000")) for c in cols]
     digest = F.md5(F.concat_ws("|", F.lit(seed), *parts))
     return F.conv(F.substring(digest, 1, 13), 16, 10).cast("double") / F.lit(float(16 ** 13))
+
+
+def ranks_within_groups(df: DataFrame, group: str, value: str, id_col: str, tiles: int = 4) -> DataFrame:
+    """row_number, rank, dense_rank, percent_rank, cume_dist and ntile of ``value`` (descending) per group.
+
+    Built from gap-free global numbers in (group, -value, id) order instead of
+    a window per group, so a group holding a large share of the rows is
+    spread over many tasks; per-group and per-tie aggregates are joined back.
+    """
+    ordered = df.select(group, value, id_col, (-F.col(value)).alias("_neg"))
+    numbered = consecutive_index(ordered, [group, "_neg", id_col], "_i")
+    per_group = numbered.groupBy(group).agg(F.min("_i").alias("_g0"), F.count("*").alias("_n"))
+    ties = numbered.groupBy(group, "_neg").agg(F.min("_i").alias("_t0"), F.max("_i").alias("_t1"))
+    distinct_vals = consecutive_index(ties.select(group, "_neg"), [group, "_neg"], "_d")
+    d0 = distinct_vals.groupBy(group).agg(F.min("_d").alias("_d0"))
+    j = (numbered.join(per_group, group).join(ties, [group, "_neg"]).join(distinct_vals, [group, "_neg"])
+         .join(d0, group))
+    row_number = F.col("_i") - F.col("_g0") + 1
+    rank = F.col("_t0") - F.col("_g0") + 1
+    n = F.col("_n")
+    return j.select(
+        group, id_col, value, row_number.alias("row_number"), rank.alias("rank"),
+        (F.col("_d") - F.col("_d0") + 1).alias("dense_rank"),
+        F.when(n > 1, (rank - 1) / (n - 1)).otherwise(F.lit(0.0)).alias("percent_rank"),
+        ((F.col("_t1") - F.col("_g0") + 1) / n).alias("cume_dist"),
+        ntile_of(row_number, n, tiles).alias("ntile"))
+
+
+def ntile_of(row_number: Column, n: Column, tiles: int) -> Column:
+    """SQL NTILE: the first ``n % tiles`` buckets get one extra row."""
+    size = F.floor(n / tiles)
+    extra = n % tiles
+    big = extra * (size + 1)
+    return F.when(row_number <= big, F.ceil(row_number / (size + 1))).otherwise(
+        extra + F.ceil((row_number - big) / F.when(size == 0, 1).otherwise(size))).cast("int")

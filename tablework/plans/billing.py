@@ -238,3 +238,96 @@ SELECT imsi, LIST(operator_id ORDER BY activated_at, operator_id) AS operators,
        LAST(operator_id ORDER BY activated_at, operator_id) AS latest_operator
 FROM s GROUP BY imsi
 """
+
+
+def operator_sim_ranks(spark: SparkSession, folder: str) -> DataFrame:
+    """Ranking of SIMs by billed total inside each operator (row number, rank, dense rank, percentiles, quartile)."""
+    from tablework.operators.relational import ranks_within_groups
+
+    per_sim = sim_totals(read_table(spark, folder, "charges")).select("imsi", "total_amount")
+    pairs = per_sim.join(operator_pairs(read_table(spark, folder, "subscribers")), "imsi")
+    r = ranks_within_groups(pairs, "operator_id", "total_amount", "imsi", tiles=4)
+    return r.select("operator_id", "imsi", F.col("total_amount").cast("bigint"), F.col("row_number").cast("int"),
+                    F.col("rank").cast("int"), F.col("dense_rank").cast("int"), "percent_rank", "cume_dist",
+                    F.col("ntile").alias("quartile"))
+
+
+OPERATOR_SIM_RANKS_SQL = """
+WITH c AS (SELECT DISTINCT charge_id, imsi, amount FROM charges WHERE imsi IS NOT NULL AND amount IS NOT NULL),
+     t AS (SELECT imsi, SUM(amount) AS total_amount FROM c GROUP BY imsi),
+     p AS (SELECT t.imsi, t.total_amount, s.operator_id FROM t JOIN
+             (SELECT DISTINCT imsi, operator_id FROM subscribers WHERE operator_id IS NOT NULL) s USING (imsi))
+SELECT operator_id, imsi, CAST(total_amount AS BIGINT) AS total_amount,
+  CAST(ROW_NUMBER() OVER w AS INTEGER) AS row_number, CAST(RANK() OVER v AS INTEGER) AS rank,
+  CAST(DENSE_RANK() OVER v AS INTEGER) AS dense_rank, PERCENT_RANK() OVER v AS percent_rank,
+  CUME_DIST() OVER v AS cume_dist, CAST(NTILE(4) OVER w AS INTEGER) AS quartile
+FROM p WINDOW w AS (PARTITION BY operator_id ORDER BY total_amount DESC, imsi),
+              v AS (PARTITION BY operator_id ORDER BY total_amount DESC)
+"""
+
+
+def charge_vat_split(spark: SparkSession, folder: str, rate_percent: int = 10) -> DataFrame:
+    """Exact decimal VAT of every charge at ``rate_percent``, rounded to the smallest unit half-up and half-down.
+
+    Amounts are in the smallest currency unit, so VAT = amount * rate / 100
+    is an exact decimal; half-down (ties towards zero) is derived from the
+    integer quotient and remainder, half-up from ``round``.
+    """
+    d = one_per_key(read_table(spark, folder, "charges").select("charge_id", "amount"), ["charge_id"]).where(
+        F.col("amount").isNotNull())
+    exact = (F.col("amount").cast("decimal(38,0)") * rate_percent / 100).cast("decimal(38,2)")
+    num = F.col("amount").cast("decimal(38,0)") * rate_percent
+    q = (F.signum(num) * F.floor(F.abs(num) / 100)).cast("decimal(38,0)")
+    r = num - q * 100
+    half_down = F.when(F.abs(r) * 2 > 100, q + F.signum(r).cast("decimal(38,0)")).otherwise(q)
+    return d.select("charge_id", "amount", exact.alias("vat_exact"),
+                    F.round(exact, 0).cast("bigint").alias("vat_half_up"),
+                    half_down.cast("bigint").alias("vat_half_down"),
+                    (F.col("amount") - F.round(exact, 0).cast("bigint")).alias("net_half_up"))
+
+
+CHARGE_VAT_SPLIT_SQL = """
+WITH c AS (SELECT DISTINCT charge_id, amount FROM charges WHERE amount IS NOT NULL)
+SELECT charge_id, amount, CAST(CAST(amount AS DECIMAL(38, 0)) * 10 / 100 AS DECIMAL(38, 2)) AS vat_exact,
+  CAST(round(CAST(amount AS DECIMAL(38, 2)) * 10 / 100, 0) AS BIGINT) AS vat_half_up,
+  CAST(CASE WHEN abs(amount * 10 % 100) * 2 > 100 THEN trunc(amount * 10 / 100) + sign(amount)
+            ELSE trunc(amount * 10 / 100) END AS BIGINT) AS vat_half_down,
+  amount - CAST(round(CAST(amount AS DECIMAL(38, 2)) * 10 / 100, 0) AS BIGINT) AS net_half_up
+FROM c
+"""
+
+
+def imsi_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Structure of every registered SIM number: country and network codes, subscriber number in hex,
+    its low byte, a 16-way shard from bit shifts, and a SHA-256 pseudonym."""
+    s = read_table(spark, folder, "subscribers").select("imsi").where(F.col("imsi").isNotNull()).distinct()
+    msin = F.substring("imsi", 6, 10)
+    n = msin.try_cast("bigint")
+    return s.select("imsi", F.substring("imsi", 1, 3).alias("mcc"), F.substring("imsi", 4, 2).alias("mnc"),
+                    msin.alias("msin"), F.hex(n).alias("msin_hex"), n.bitwiseAND(F.lit(255)).alias("low_byte"),
+                    F.shiftright(n, 4).bitwiseAND(F.lit(15)).alias("shard"),
+                    F.bit_count(n).alias("set_bits"), F.sha2("imsi", 256).alias("pseudonym"))
+
+
+IMSI_FIELDS_SQL = """
+WITH s AS (SELECT DISTINCT imsi FROM subscribers WHERE imsi IS NOT NULL),
+     f AS (SELECT imsi, substr(imsi, 6, 10) AS msin, TRY_CAST(substr(imsi, 6, 10) AS BIGINT) AS n FROM s)
+SELECT imsi, substr(imsi, 1, 3) AS mcc, substr(imsi, 4, 2) AS mnc, msin,
+       CASE WHEN n IS NULL THEN NULL WHEN n = 0 THEN '0' ELSE upper(ltrim(hex(n), '0')) END AS msin_hex, n & 255 AS low_byte,
+       (n >> 4) & 15 AS shard, CAST(bit_count(n) AS INTEGER) AS set_bits, sha256(imsi) AS pseudonym FROM f
+"""
+
+
+def register_cleaned(spark: SparkSession, folder: str) -> DataFrame:
+    """The register with rows lacking a SIM dropped, missing operators filled and legacy codes renamed."""
+    subs = read_table(spark, folder, "subscribers").select("imsi", "operator_id", "activated_at")
+    cleaned = (subs.na.drop(subset=["imsi"]).na.fill({"operator_id": "UNKNOWN"})
+               .na.replace({"OP000": "OP100"}, subset=["operator_id"]))
+    return cleaned
+
+
+REGISTER_CLEANED_SQL = """
+SELECT imsi, CASE WHEN operator_id IS NULL THEN 'UNKNOWN' WHEN operator_id = 'OP000' THEN 'OP100'
+                  ELSE operator_id END AS operator_id, activated_at
+FROM subscribers WHERE imsi IS NOT NULL
+"""

@@ -277,3 +277,31 @@ def distance_pipe(spark: SparkSession, folder: str) -> DataFrame:
     out = pipe_lines(lines, "line", HAVERSINE_AWK)
     parts = F.split("line", " ")
     return out.select(parts[0].cast("bigint").alias("qso_id"), parts[1].cast("double").alias("distance_km"))
+
+
+def callsign_country_enrich(spark: SparkSession, folder: str) -> DataFrame:
+    """Country of each distinct contact sign through a per-partition lookup client; unknown signs dropped.
+
+    The bound table is small and fixed (a few hundred rows), so it is
+    broadcast once and each partition builds its client from it.
+    """
+    from tablework.operators.enrich import SortedBoundLookup, enrich
+
+    ranges = read_table(spark, folder, "callsign_ranges").select("upper_bound", "country").collect()
+    shared = spark.sparkContext.broadcast(([r[0] for r in ranges], [r[1] for r in ranges]))
+
+    def client():
+        bounds, labels = shared.value
+        return SortedBoundLookup(bounds, labels)
+
+    signs = read_table(spark, folder, "qso_records").select("callsign")
+    return enrich(signs, "callsign", client, "callsign string, prefix string, country string")
+
+
+CALLSIGN_COUNTRY_ENRICH_SQL = """
+WITH s AS (SELECT DISTINCT callsign FROM qso_records WHERE callsign IS NOT NULL),
+     p AS (SELECT callsign, substr(upper(trim(callsign)), 1, 3) AS prefix FROM s),
+     r AS (SELECT upper_bound, country, LAG(upper_bound) OVER (ORDER BY upper_bound) AS lo FROM callsign_ranges)
+SELECT p.callsign, p.prefix, r.country FROM p
+JOIN r ON p.prefix <= r.upper_bound AND (r.lo IS NULL OR p.prefix > r.lo)
+"""

@@ -377,3 +377,39 @@ SELECT item, CAST(SUM(amount) AS BIGINT) AS total, CAST(COUNT(*) AS BIGINT) AS n
        SUM(amount) / COUNT(*) AS average
 FROM (SELECT DISTINCT charge_id, item, amount FROM charges WHERE amount IS NOT NULL) GROUP BY item
 """
+
+
+def charge_item_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Amounts and counts for every combination of item and month, with all subtotals (a cube)."""
+    d = distinct_charges(spark, folder, "item", "amount", "charged_at").withColumn(
+        "month", F.trunc(F.to_date("charged_at"), "month"))
+    c = d.cube("month", "item").agg(F.sum("amount").alias("amount"), F.count("*").alias("charges"),
+                                    F.grouping_id().alias("grouping"))
+    return c.select("month", "item", F.col("grouping").cast("int"), F.col("amount").cast("bigint"),
+                    F.col("charges").cast("bigint"))
+
+
+CHARGE_ITEM_CUBE_SQL = """
+WITH c AS (SELECT DISTINCT charge_id, item, amount, CAST(date_trunc('month', charged_at) AS DATE) AS month
+           FROM charges)
+SELECT month, item, CAST(GROUPING(month, item) AS INTEGER) AS grouping, CAST(SUM(amount) AS BIGINT) AS amount,
+       CAST(COUNT(*) AS BIGINT) AS charges FROM c GROUP BY CUBE (month, item)
+"""
+
+
+def arrival_usage_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """The i-th charge by arrival beside the i-th charge by usage time: a positional join of two orders."""
+    d = distinct_charges(spark, folder, "charged_at", "loaded_at")
+    by_arrival = consecutive_index(d, ["loaded_at", "charge_id"], "position").select(
+        "position", F.col("charge_id").alias("arrived_charge_id"))
+    by_usage = consecutive_index(d, ["charged_at", "charge_id"], "position").select(
+        "position", F.col("charge_id").alias("used_charge_id"))
+    return by_arrival.join(by_usage, "position")
+
+
+ARRIVAL_USAGE_PAIRS_SQL = """
+WITH c AS (SELECT DISTINCT charge_id, charged_at, loaded_at FROM charges),
+     a AS (SELECT ROW_NUMBER() OVER (ORDER BY loaded_at, charge_id) - 1 AS position, charge_id FROM c),
+     u AS (SELECT ROW_NUMBER() OVER (ORDER BY charged_at, charge_id) - 1 AS position, charge_id FROM c)
+SELECT a.position, a.charge_id AS arrived_charge_id, u.charge_id AS used_charge_id FROM a JOIN u USING (position)
+"""

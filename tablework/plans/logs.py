@@ -190,3 +190,15 @@ def filter_lines(spark: SparkSession, folder: str, include: str = "/api/", exclu
 FILTER_LINES_SQL = """
 SELECT DISTINCT line FROM access_log WHERE contains(line, '/api/') AND NOT contains(line, 'HEAD')
 """
+
+
+def short_lines_by_first_word(spark: SparkSession, folder: str, max_length: int = 20) -> DataFrame:
+    """Raw log lines shorter than ``max_length`` characters, keyed by their first space-separated word."""
+    lines = read_table(spark, folder, "access_log").select("line")
+    return lines.where(F.length("line") < max_length).select(
+        F.substring_index("line", " ", 1).alias("key"), "line")
+
+
+SHORT_LINES_BY_FIRST_WORD_SQL = """
+SELECT split_part(line, ' ', 1) AS key, line FROM access_log WHERE length(line) < 20
+"""
