@@ -16,10 +16,16 @@ from pyspark.sql import functions as F
 def one_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep one row per key when rows sharing the key are identical copies.
 
-    This is a hash aggregate on the key with map-side partial aggregation, so
-    re-deliveries are merged before the shuffle.
+    Because copies agree on every column, a ``distinct`` over the selected
+    columns keeps exactly one row per key.  Unlike ``dropDuplicates(keys)``,
+    which needs ``first()`` buffers and falls back to a sort-based aggregate
+    for string columns, this is a hash aggregate with map-side partial
+    aggregation, so re-deliveries are merged before the shuffle.
     """
-    return df.dropDuplicates(list(keys))
+    missing = [k for k in keys if k not in df.columns]
+    if missing:
+        raise ValueError(f"key columns {missing} are not in the frame")
+    return df.distinct()
 
 
 def ntz_micros(col: str | Column) -> Column:
