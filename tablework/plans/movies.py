@@ -201,86 +201,115 @@ def _info_struct(prefix: str):
     return F.when(~F.col(f"{prefix}null"), F.struct(*[F.col(f"{prefix}{f}").alias(f) for f in INFO_FIELDS]))
 
 
-def _fold_key(requests, items):
-    """Apply one key's requests in ``seq`` order to its item; pandas in, pandas out."""
+def _plain(v):
+    """Arrow/pandas cell to a plain Python value (None for missing, lists for arrays)."""
+    if v is None:
+        return None
+    if isinstance(v, float) and v != v:
+        return None
+    if hasattr(v, "tolist"):
+        return v.tolist()
+    return v
+
+
+def _apply_one(state: tuple[bool, dict | None], r: dict) -> tuple[bool, dict | None]:
+    """The item after one request: ``state`` is (exists, info)."""
+    exists, info = state
+    op = r["op"]
+    if op == "put":
+        return True, (None if r["p_null"] else {f: _plain(r[f"p_{f}"]) for f in INFO_FIELDS})
+    if op == "delete":
+        return False, None
+    if not exists:
+        return state
+    if op == "patch":
+        new = dict(info) if info is not None else {f: None for f in INFO_FIELDS}
+        new.update(rating=_plain(r["rating"]), plot=_plain(r["plot"]), actors=_plain(r["actors"]))
+        return True, new
+    if info is None:
+        return state
+    if op == "increment":
+        delta = _plain(r["delta"])
+        if info.get("rating") is not None and delta is not None:
+            return True, dict(info, rating=info["rating"] + delta)
+    elif op == "remove_first_actor":
+        actors = info.get("actors")
+        if actors is not None and len(actors) >= 3:
+            return True, dict(info, actors=list(actors)[1:])
+    elif op == "set_rating_if":
+        cur, exp = info.get("rating"), _plain(r["expected_rating"])
+        if cur is not None and exp is not None and cur == exp:
+            return True, dict(info, rating=_plain(r["rating"]))
+    return state
+
+
+def _fold_partition(batches):
+    """Fold a partition sorted by (year, title, _o, seq): per key, the item row (_o = 0), then its requests.
+
+    Keys may span Arrow batches, so the current key's state is carried over
+    between batches and emitted when the key changes.
+    """
     import pandas as pd
 
-    def plain(v):
-        if v is None or (isinstance(v, float) and pd.isna(v)):
-            return None
-        if hasattr(v, "tolist"):
-            return v.tolist()
-        return v
-
-    exists = len(items) > 0
-    info = None
-    if exists:
-        row = items.iloc[0]
-        info = None if row["s_null"] else {f: plain(row[f"s_{f}"]) for f in INFO_FIELDS}
-    key = (requests.iloc[0] if len(requests) else items.iloc[0])[["year", "title"]].tolist()
-    log = []
-    for _, r in requests.sort_values("seq").iterrows():
-        before = (exists, repr(info))
-        op = r["op"]
-        if op == "put":
-            exists = True
-            info = None if r["p_null"] else {f: plain(r[f"p_{f}"]) for f in INFO_FIELDS}
-        elif op == "delete":
-            exists, info = False, None
-        elif exists and op == "patch":
-            info = dict(info) if info is not None else {f: None for f in INFO_FIELDS}
-            info["rating"], info["plot"], info["actors"] = plain(r["rating"]), plain(r["plot"]), plain(r["actors"])
-        elif exists and info is not None and op == "increment":
-            if info.get("rating") is not None and plain(r["delta"]) is not None:
-                info = dict(info, rating=info["rating"] + r["delta"])
-        elif exists and info is not None and op == "remove_first_actor":
-            actors = info.get("actors")
-            if actors is not None and len(actors) >= 3:
-                info = dict(info, actors=list(actors)[1:])
-        elif exists and info is not None and op == "set_rating_if":
-            cur, exp = info.get("rating"), plain(r["expected_rating"])
-            if cur is not None and exp is not None and cur == exp:
-                info = dict(info, rating=plain(r["rating"]))
-        log.append((int(r["seq"]), (exists, repr(info)) != before))
-    out = {"kind": [], "year": [], "title": [], "seq": [], "changed": []}
-    out.update({f"s_{f}": [] for f in INFO_FIELDS})
-    out["s_null"] = []
-    for seq, changed in log:
-        out["kind"].append("log")
-        out["year"].append(key[0])
-        out["title"].append(key[1])
-        out["seq"].append(seq)
-        out["changed"].append(changed)
-        for f in INFO_FIELDS:
-            out[f"s_{f}"].append(None)
-        out["s_null"].append(True)
-    if exists:
-        out["kind"].append("item")
-        out["year"].append(key[0])
-        out["title"].append(key[1])
-        out["seq"].append(None)
-        out["changed"].append(None)
-        for f in INFO_FIELDS:
-            out[f"s_{f}"].append(None if info is None else info.get(f))
-        out["s_null"].append(info is None)
-    return pd.DataFrame(out)
-
-
-def apply_requests(base: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    out: list[dict] = []
+    key, state = None, (False, None)
+
+    def emit_item():
+        if key is not None and state[0]:
+            info = state[1]
+            row = {"kind": "item", "year": key[0], "title": key[1], "seq": None, "changed": None,
+                   "s_null": info is None}
+            row.update({f"s_{f}": (None if info is None else info.get(f)) for f in INFO_FIELDS})
+            out.append(row)
+
+    for pdf in batches:
+        for r in pdf.to_dict("records"):
+            k = (r["year"], r["title"])
+            if k != key:
+                emit_item()
+                key, state = k, (False, None)
+            if r["_o"] == 0:
+                state = (True, None if r["p_null"] else {f: _plain(r[f"p_{f}"]) for f in INFO_FIELDS})
+                continue
+            before = (state[0], repr(state[1]))
+            state = _apply_one(state, r)
+            out.append({"kind": "log", "year": k[0], "title": k[1], "seq": r["seq"],
+                        "changed": (state[0], repr(state[1])) != before, "s_null": True,
+                        **{f"s_{f}": None for f in INFO_FIELDS}})
+        if len(out) >= 10000:
+            yield pd.DataFrame(out)
+            out = []
+    emit_item()
+    if out:
+        yield pd.DataFrame(out)
+
+
+def apply_requests(base: DataFrame, requests: DataFrame, stage: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Apply valid requests one at a time in ``seq`` order; returns ``(next_snapshot, request_log)``.
 
-    Keys are independent, so requests and items are co-grouped by key and
-    each key's requests are folded in order in a pandas function.  Items
-    without requests pass through by an anti join and never reach Python.
+    Keys are independent.  Items that have requests and the requests are
+    hash-partitioned by key and sorted by (key, seq) - the item first - and
+    each partition is folded in one pass of Arrow batches.  Items without
+    requests pass through by an anti join and never reach Python.  With
+    ``stage`` the folded rows are written there once and both outputs read
+    that copy.
     """
     touched = requests.select(*KEY).distinct()
-    items = base.join(touched, KEY, "left_semi").select(*KEY, *_flat_info("s_"))
-    reqs = requests.select(*KEY, "seq", "op", "rating", "plot", "actors", "delta", "expected_rating",
-                           *_flat_info("p_"))
+    null_req = [F.lit(None).cast(requests.schema[c].dataType).alias(c)
+                for c in ("op", "rating", "plot", "actors", "delta", "expected_rating")]
+    items = base.join(touched, KEY, "left_semi").select(
+        *KEY, F.lit(0).alias("_o"), F.lit(None).cast("bigint").alias("seq"), *null_req,
+        *[F.col(f"info.{f}").alias(f"p_{f}") for f in INFO_FIELDS], F.col("info").isNull().alias("p_null"))
+    reqs = requests.select(*KEY, F.lit(1).alias("_o"), "seq", "op", "rating", "plot", "actors", "delta",
+                           "expected_rating", *_flat_info("p_"))
     info_type = base.schema["info"].dataType
     fields = ", ".join(f"s_{f.name} {f.dataType.simpleString()}" for f in info_type.fields)
     schema = f"kind string, year int, title string, seq bigint, changed boolean, {fields}, s_null boolean"
-    folded = reqs.groupBy(*KEY).cogroup(items.groupBy(*KEY)).applyInPandas(_fold_key, schema)
+    merged = items.unionByName(reqs).repartition(*KEY).sortWithinPartitions(*KEY, "_o", "seq")
+    folded = merged.mapInPandas(_fold_partition, schema)
+    if stage is not None:
+        folded.write.mode("overwrite").parquet(stage)
+        folded = base.sparkSession.read.parquet(stage)
     new_items = folded.where(F.col("kind") == "item").select(*KEY, _info_struct("s_").alias("info"))
     untouched = base.join(touched, KEY, "left_anti")
     log = folded.where(F.col("kind") == "log").select("seq", *KEY, "changed")
@@ -305,12 +334,11 @@ def movie_requests_apply(spark: SparkSession, folder: str) -> DataFrame:
     """
     out = run_folder(spark, "movie-snapshot")
     valid, rejected = split_requests(read_table(spark, folder, "movie_requests"))
-    nxt, log = apply_requests(snapshot(spark, folder), valid)
+    nxt, log = apply_requests(snapshot(spark, folder), valid, stage=f"{out}/folded")
     rejected.write.mode("overwrite").parquet(f"{out}/quarantine")
     nxt.write.mode("overwrite").parquet(f"{out}/snapshot")
-    stored = spark.read.parquet(f"{out}/snapshot")
     log.write.mode("overwrite").parquet(f"{out}/request_log")
-    return stored
+    return spark.read.parquet(f"{out}/snapshot")
 
 
 MOVIE_SCHEMA = ("year int, title string, info struct<directors:array<string>,release_date:timestamp_ntz,"
