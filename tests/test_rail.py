@@ -95,3 +95,21 @@ def test_station_clusters_cover_linked_stations(spark, sf001):
     got = rail.station_clusters(spark, sf001).collect()
     assert len({r["station_id"] for r in got}) == len(got) > 0
     assert all(0 <= r["cluster"] < 5 for r in got)
+
+
+def test_route_search_on_built_network(spark):
+    # A small network made up for the test: two lines, a transfer group, a self-loop,
+    # an unknown station, a line outside the selection and a name with a trailing blank.
+    s = rail.ROUTE_START
+    stations = [(s, s, "Start"), (2, 2, "B"), (3, 3, "C"), (4, 4, "D"), (5, 4, "D "), (6, 6, "F"), (7, 7, "G")]
+    links = [(28001, s, 2), (28001, 2, 3), (28002, 3, 4), (28003, 5, 6), (28001, 2, 2), (28001, 3, 99),
+             (28040, s, 7), (28002, s, 3), (28001, 6, 7)]
+    sdf = spark.createDataFrame(stations, "station_id long, group_id long, name string")
+    ldf = spark.createDataFrame(links, "line_id int, src long, dst long")
+    edges = rail.route_edges(sdf, ldf, rail.ROUTE_LINES)
+    names = sdf.select(sdf.station_id.alias("id"), "name")
+    got = {r["id"]: (r["cost"], r["steps"], r["path"]) for r in
+           rail.graph.cheapest_routes(s, edges, names, 20).collect()}
+    want = _routes(stations, links)
+    assert got == want
+    assert got[6] == (3, 4, "Start->C->D->F")
