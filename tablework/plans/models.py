@@ -23,6 +23,7 @@ from pyspark.ml.regression import (AFTSurvivalRegression, DecisionTreeRegressor,
                                    GeneralizedLinearRegression, IsotonicRegression,
                                    LinearRegression, RandomForestRegressor)
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -83,6 +84,9 @@ def tree_regressors(spark: SparkSession, folder: str) -> DataFrame:
                                                       *PRICE_FEATURES).dropna()
     data = VectorAssembler(inputCols=PRICE_FEATURES, outputCol="features").transform(li)
     train, test = _split(data, F.concat_ws("/", "l_orderkey", "l_linenumber", "l_extendedprice"))
+    # Three models read the same training rows many times: keep them once, spilling if needed.
+    train = train.select("features", "l_extendedprice").persist(StorageLevel.MEMORY_AND_DISK)
+    test = test.select("features", "l_extendedprice").persist(StorageLevel.MEMORY_AND_DISK)
     models = [("decision_tree", DecisionTreeRegressor(labelCol="l_extendedprice", maxDepth=6)),
               ("random_forest", RandomForestRegressor(labelCol="l_extendedprice", numTrees=20, maxDepth=6, seed=7)),
               ("boosted_trees", GBTRegressor(labelCol="l_extendedprice", maxIter=20, maxDepth=4, seed=7))]
@@ -91,6 +95,8 @@ def tree_regressors(spark: SparkSession, folder: str) -> DataFrame:
         pred = est.fit(train).transform(test)
         ev = RegressionEvaluator(labelCol="l_extendedprice")
         rows.append((name, ev.evaluate(pred, {ev.metricName: "rmse"}), ev.evaluate(pred, {ev.metricName: "r2"})))
+    train.unpersist()
+    test.unpersist()
     return spark.createDataFrame(rows, "model string, rmse double, r2 double")
 
 
@@ -170,12 +176,14 @@ def tree_classifiers(spark: SparkSession, folder: str) -> DataFrame:
     data = embedding_vectors(spark, folder).withColumn("y", F.col("label").cast("double")).withColumn(
         "is0", (F.col("label") == 0).cast("double"))
     train, test = _split(data, "vec_id")
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
     rows = []
     for name, est, lab in [("decision_tree", DecisionTreeClassifier(labelCol="y", maxDepth=8, seed=3), "y"),
                            ("random_forest", RandomForestClassifier(labelCol="y", numTrees=30, seed=3), "y"),
                            ("boosted_trees_class0", GBTClassifier(labelCol="is0", maxIter=20, seed=3), "is0")]:
         acc, f1 = _class_metrics(est.fit(train).transform(test), lab)
         rows.append((name, acc, f1))
+    train.unpersist()
     return spark.createDataFrame(rows, "model string, accuracy double, f1 double")
 
 
