@@ -10,7 +10,7 @@ from tablework.sources.tables import read_table
 
 def word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Occurrences of every space-separated token (single spaces only, empty tokens dropped)."""
-    d = read_table(spark, folder, "documents").select("text")
+    d = read_table(spark, folder, "documents", spread=True).select("text")
     words = d.select(F.explode(F.split("text", " ", -1)).alias("word")).where(F.col("word") != "")
     return words.groupBy("word").agg(F.count("*").alias("count"))
 
@@ -23,7 +23,7 @@ SELECT word, COUNT(*) AS count FROM (SELECT unnest(string_split(text, ' ')) AS w
 
 def word_top(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
     """The ``k`` most frequent ASCII-alphanumeric tokens (split at space, comma, full stop)."""
-    d = read_table(spark, folder, "documents").select("text")
+    d = read_table(spark, folder, "documents", spread=True).select("text")
     words = (d.select(F.explode(F.split("text", "[ ,.]", -1)).alias("word"))
              .where(F.col("word").rlike(r"^[A-Za-z0-9]+$")))
     counts = words.groupBy("word").agg(F.count("*").alias("count"))

@@ -49,7 +49,7 @@ def daily_sentiment_leaders(spark: SparkSession, source: str, scores: DataFrame,
     words = tweets.select(F.to_date("created_at").alias("day"),
                           F.explode(_words(F.lower(F.col("text")))).alias("word"))
     counts = words.groupBy("day", "word").agg(F.count("*").alias("count"))
-    scored = counts.join(F.broadcast(scores), "word").select(
+    scored = counts.join(scores, "word").select(
         "day", "word", "count", (F.col("score") * F.col("count")).cast("bigint").alias("weight"))
 
     def rank(batch: DataFrame, batch_id: int) -> None:
