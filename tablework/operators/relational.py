@@ -85,14 +85,19 @@ def intersect_by_key(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 
 
 def range_lookup(keys: DataFrame, key_col: str, bounds: DataFrame, bound_col: str,
-                 label_col: str) -> DataFrame:
+                 label_col: str, max_bounds: int = 1_000_000) -> DataFrame:
     """Label of the first upper bound at or above each key; null past the last bound.
 
     The bounds become half-open intervals ``(previous, bound]`` with ``lag``.
-    The bounds table is a bounded lookup table (a few hundred rows), so it is
-    broadcast and the range condition is evaluated without shuffling ``keys``.
+    The bounds table is a lookup table (a few hundred rows); its size is
+    checked against ``max_bounds`` before it is broadcast, and the range
+    condition is then evaluated without shuffling ``keys``.
     Only distinct key values are probed; callers join the labels back.
     """
+    size = bounds.count()
+    if size > max_bounds:
+        raise ValueError(f"range table has {size} rows; a lookup table above {max_bounds} rows "
+                         "should be joined on a shared key instead of broadcast")
     w = Window.orderBy(bound_col)
     ranges = (bounds.select(bound_col, label_col)
               .withColumn("_lo", F.lag(bound_col).over(w))
