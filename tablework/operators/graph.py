@@ -61,7 +61,10 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     e = _cut(undirected(edges))
     for i in range(max_rounds):
         nxt = _cut(_small_star(_large_star(e)))
-        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
+        # The edge sets differ if some edge is on one side only: one outer join, stopped at the first hit.
+        diff = (nxt.withColumn("_n", F.lit(True)).join(e.withColumn("_o", F.lit(True)), ["a", "b"], "full")
+                .where(F.col("_n").isNull() | F.col("_o").isNull()))
+        changed = diff.limit(1).count()
         e = nxt
         if changed == 0:
             break
