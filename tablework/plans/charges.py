@@ -413,3 +413,32 @@ WITH c AS (SELECT DISTINCT charge_id, charged_at, loaded_at FROM charges),
      u AS (SELECT ROW_NUMBER() OVER (ORDER BY charged_at, charge_id) - 1 AS position, charge_id FROM c)
 SELECT a.position, a.charge_id AS arrived_charge_id, u.charge_id AS used_charge_id FROM a JOIN u USING (position)
 """
+
+
+def poisson_one(u: "F.Column", terms: int = 16) -> "F.Column":
+    """A Poisson(1) draw from a uniform column by inverse CDF: the number of cumulative
+    probabilities below ``u``."""
+    cdf, p = [], math.exp(-1.0)
+    total = 0.0
+    for k in range(terms):
+        total += p
+        cdf.append(total)
+        p /= k + 1
+    return sum((u > F.lit(c)).cast("int") for c in cdf)
+
+
+def charge_mean_bootstrap(spark: SparkSession, folder: str, replicates: int = 50, seed: int = 7) -> DataFrame:
+    """Poisson-bootstrap replicates of the mean charge amount, all computed in one pass.
+
+    Each replicate weights every charge by an independent Poisson(1) draw
+    from a seeded ``rand`` column, which approximates resampling with
+    replacement without moving any row; replicate b's mean is
+    sum(w * amount) / sum(w).  Draws repeat for the same input partitioning.
+    """
+    d = distinct_charges(spark, folder, "amount").where(F.col("amount").isNotNull())
+    # One row per (charge, replicate); each draws its own Poisson(1) weight from a seeded uniform.
+    draws = d.select("amount", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("replicate"))
+    weighted = draws.withColumn("u", F.rand(seed)).withColumn("w", poisson_one(F.col("u"), terms=10))
+    per = weighted.groupBy("replicate").agg(F.sum(F.col("w") * F.col("amount")).alias("s"), F.sum("w").alias("n"))
+    rows = [(r["replicate"], (r["s"] / r["n"]) if r["n"] else None) for r in per.collect()]
+    return spark.createDataFrame(rows, "replicate int, mean double")

@@ -101,3 +101,29 @@ def test_split_disjoint_and_share(spark, sf001):
     assert s.select("charge_id").distinct().count() == n
     test = s.where(F.col("split") == "test").count()
     assert abs(test / n - 0.2) <= max(0.01, 3 * math.sqrt(0.16 / n))
+
+
+def test_bootstrap_replicates_centre_on_mean(spark):
+    # Light-tailed amounts built here, so the bootstrap spread is close to the standard error.
+    df = spark.range(20000).select((F.col("id") % 101).alias("amount"))
+    import statistics
+
+    from tablework.plans.charges import poisson_one
+
+    mean = 50.0
+    reps = []
+    for b in range(30):
+        w = df.select("amount", F.rand(100 + b).alias("u")).select("amount", poisson_one(F.col("u")).alias("w"))
+        r = w.agg(F.sum(F.col("w") * F.col("amount")).alias("s"), F.sum("w").alias("n")).first()
+        reps.append(r["s"] / r["n"])
+    se = 29.15 / math.sqrt(20000)
+    assert abs(statistics.mean(reps) - mean) < 3 * se
+    assert 0.5 * se < statistics.stdev(reps) < 2 * se
+
+
+def test_poisson_draw_moments(spark):
+    from tablework.plans.charges import poisson_one
+
+    u = spark.range(200000).select(F.rand(3).alias("u"))
+    r = u.select(poisson_one(F.col("u")).alias("k")).agg(F.avg("k"), F.var_pop("k")).first()
+    assert abs(r[0] - 1) < 0.02 and abs(r[1] - 1) < 0.03
