@@ -262,7 +262,8 @@ def part_recommendations(spark: SparkSession, folder: str, k: int = 10) -> DataF
     orders = read_table(spark, folder, "orders").select("o_orderkey", "o_custkey")
     li = read_table(spark, folder, "lineitem").select("l_orderkey", "l_partkey", "l_quantity")
     ratings = (li.join(orders, li.l_orderkey == orders.o_orderkey)
-               .where(F.col("o_custkey").isNotNull() & F.col("l_partkey").isNotNull())
+               .where(F.col("o_custkey").isNotNull() & F.col("l_partkey").isNotNull()
+                      & F.col("l_quantity").isNotNull() & ~F.isnan("l_quantity"))
                .groupBy("o_custkey", "l_partkey").agg(F.sum("l_quantity").alias("qty"))
                .select(F.col("o_custkey").cast("int").alias("user"), F.col("l_partkey").cast("int").alias("item"),
                        F.col("qty").cast("float").alias("rating")))

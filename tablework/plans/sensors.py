@@ -79,9 +79,9 @@ FROM g, c WHERE good AND c.ng > 0 AND c.nb < 0.1 * c.ng GROUP BY device_id
 """
 
 USABLE_SENSOR_SQL = f"""
-WITH t AS (SELECT reading_id, CASE WHEN trim(regexp_replace(line, '\\s+', ' ', 'g')) = '' THEN []
+WITH t AS (SELECT reading_id, read_at, CASE WHEN trim(regexp_replace(line, '\\s+', ' ', 'g')) = '' THEN []
                                    ELSE {_SQL_TOKENS} END AS toks FROM sensor_readings)
-SELECT reading_id, CAST(toks[1] AS DOUBLE) AS c1, CAST(toks[2] AS DOUBLE) AS c2, CAST(toks[3] AS DOUBLE) AS c3
+SELECT reading_id, read_at, CAST(toks[1] AS DOUBLE) AS c1, CAST(toks[2] AS DOUBLE) AS c2, CAST(toks[3] AS DOUBLE) AS c3
 FROM t WHERE len(toks) >= 3 AND regexp_matches(toks[1], {_SQL_NUM}) AND regexp_matches(toks[2], {_SQL_NUM})
   AND regexp_matches(toks[3], {_SQL_NUM})
 """
