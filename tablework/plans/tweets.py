@@ -8,6 +8,8 @@ by the JVM.  A line is accepted when it is one JSON object with an integer
 
 from __future__ import annotations
 
+import uuid
+
 import pandas as pd
 from pyspark.ml.feature import NGram, RegexTokenizer, StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -63,6 +65,11 @@ def parse_tweets(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return typed.dropDuplicates(["id"]), rejects
 
 
+def _view_name(prefix: str) -> str:
+    """A session view name of this call only, so concurrent jobs never see each other's views."""
+    return f"{prefix}_{uuid.uuid4().hex[:12]}"
+
+
 def parsed_tweets(spark: SparkSession, folder: str) -> DataFrame:
     tweets, _ = parse_tweets(read_table(spark, folder, "tweets").select("line"))
     return tweets
@@ -115,11 +122,12 @@ SELECT tag, COUNT(*) AS tweets FROM g GROUP BY tag
 
 def tweet_user_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Per-user tweet counts and retweet sums, by SQL over a registered view of parsed tweets."""
-    parsed_tweets(spark, folder).createOrReplaceTempView("parsed_tweets")
-    return spark.sql("""
+    view = _view_name("parsed_tweets")
+    parsed_tweets(spark, folder).createOrReplaceTempView(view)
+    return spark.sql(f"""
         SELECT user_id, COUNT(*) AS tweets, CAST(COALESCE(SUM(retweet_count), 0) AS BIGINT) AS retweets,
                MAX(user_favourites) AS max_favourites
-        FROM parsed_tweets WHERE user_id IS NOT NULL GROUP BY user_id""")
+        FROM {view} WHERE user_id IS NOT NULL GROUP BY user_id""")
 
 
 TWEET_USER_TOTALS_SQL = f"""
@@ -160,8 +168,9 @@ def code_point_length(text: pd.Series) -> pd.Series:
 def tweet_text_length(spark: SparkSession, folder: str) -> DataFrame:
     """Text length in code points through a vectorised UDF registered for SQL."""
     spark.udf.register("code_point_length", code_point_length)
-    parsed_tweets(spark, folder).createOrReplaceTempView("parsed_tweets")
-    return spark.sql("SELECT id, code_point_length(text) AS length FROM parsed_tweets")
+    view = _view_name("parsed_tweets")
+    parsed_tweets(spark, folder).createOrReplaceTempView(view)
+    return spark.sql(f"SELECT id, code_point_length(text) AS length FROM {view}")
 
 
 TWEET_TEXT_LENGTH_SQL = f"""
