@@ -25,9 +25,8 @@ CHANNELS = 3
 
 
 def line_tokens(line: Column) -> Column:
-    """Tokens of a trimmed line split on runs of white space (empty line: no tokens)."""
-    t = F.trim(F.regexp_replace(line, r"\s+", " "))
-    return F.when(t == "", F.array().cast("array<string>")).otherwise(F.split(t, " "))
+    """The runs of non-white-space characters of a line (an empty or blank line has none)."""
+    return F.filter(F.split(line, r"\s+"), lambda t: t != "")
 
 
 def _number(tok: Column) -> Column:
@@ -35,16 +34,16 @@ def _number(tok: Column) -> Column:
 
 
 def with_channels(readings: DataFrame, n: int = CHANNELS) -> DataFrame:
-    """Keep lines whose first ``n`` tokens are finite numbers and add ``c1..cn``."""
-    toks = line_tokens(F.col("line"))
-    chans = [_number(F.get(toks, i)) for i in range(n)]
-    cols = [c.alias(f"c{i + 1}") for i, c in enumerate(chans)]
-    out = readings.select("*", *cols)
-    cond = None
-    for i in range(n):
-        c = F.col(f"c{i + 1}").isNotNull() & ~F.isnan(F.col(f"c{i + 1}")) & (F.abs(F.col(f"c{i + 1}")) != float("inf"))
-        cond = c if cond is None else cond & c
-    return out.where(cond)
+    """Keep lines whose first ``n`` tokens are finite numbers and add ``c1..cn``.
+
+    The line is split once into an array of parsed numbers; the filter and
+    the channel columns both read that array.
+    """
+    head = F.transform(F.slice(line_tokens(F.col("line")), 1, n), _number)
+    staged = readings.withColumn("_nums", head)
+    finite = F.forall("_nums", lambda x: x.isNotNull() & (F.abs(x) != float("inf")))
+    kept = staged.where((F.size("_nums") == n) & finite)
+    return kept.select(*readings.columns, *[F.col("_nums")[i].alias(f"c{i + 1}") for i in range(n)])
 
 
 def good_line(line: Column, min_tokens: int = 3) -> Column:
