@@ -13,14 +13,13 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablework.session import checkpoint_root
+from tablework.session import cut_lineage
 
 log = logging.getLogger(__name__)
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return cut_lineage(df)
 
 
 def undirected(edges: DataFrame) -> DataFrame:

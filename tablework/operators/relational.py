@@ -116,16 +116,14 @@ def consecutive_index(df: DataFrame, order: Sequence[str], index_col: str = "row
     and shifted by the running count of the partitions before them; only one
     count per partition reaches the driver.
     """
-    from tablework.session import checkpoint_root
+    from tablework.session import cut_lineage
 
-    checkpoint_root(df.sparkSession)
     sorted_df = df.repartitionByRange(*[F.col(c) for c in order]).sortWithinPartitions(*order)
     # monotonically_increasing_id is (partition << 33) + position inside the partition.
-    numbered = (sorted_df
-                .withColumn("_pid", F.spark_partition_id())
-                .withColumn("_local", F.monotonically_increasing_id()
-                            - F.shiftleft(F.col("_pid").cast("bigint"), 33))
-                .checkpoint(eager=True))
+    numbered = cut_lineage(sorted_df
+                           .withColumn("_pid", F.spark_partition_id())
+                           .withColumn("_local", F.monotonically_increasing_id()
+                                       - F.shiftleft(F.col("_pid").cast("bigint"), 33)))
     counts = numbered.groupBy("_pid").count()
     offsets = counts.withColumn(
         "_offset", F.coalesce(F.sum("count").over(

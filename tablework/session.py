@@ -66,3 +66,13 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def cut_lineage(df):
+    """Write ``df`` to the checkpoint folder and continue from the written copy.
+
+    Writing the checkpoint re-runs only the final stage of the plan (earlier
+    stages' shuffle output is reused), so the rows are not cached first.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
