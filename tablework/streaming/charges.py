@@ -8,6 +8,7 @@ the RocksDB state store on a cluster, where it spills to local disk).
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,14 +83,29 @@ BALANCE_OUT = "imsi string, balance long, charges long, alive boolean"
 
 
 def _apply_balance(key, batches, state):
-    """One SIM's charges of this batch, applied in (loaded_at, charge_id) order."""
+    """One SIM's charges of this batch, applied in (loaded_at, charge_id) order.
+
+    Works on NumPy arrays rather than pandas operations: this runs once per
+    SIM and batch, so its fixed cost matters more than its per-row cost.
+    """
     balance, count = state.get if state.exists else (0, 0)
-    frames = [b for b in batches if len(b)]
-    rows = pd.concat(frames).drop_duplicates("charge_id").sort_values(["loaded_at", "charge_id"]) if frames else None
+    ids, amounts, loaded = [], [], []
+    for b in batches:
+        if len(b):
+            ids.append(b["charge_id"].to_numpy())
+            amounts.append(b["amount"].to_numpy())
+            loaded.append(b["loaded_at"].to_numpy())
     alive = state.exists
-    if rows is not None:
-        for amount in rows["amount"]:
-            balance += int(amount)
+    if ids:
+        ids_a, amounts_a, loaded_a = np.concatenate(ids), np.concatenate(amounts), np.concatenate(loaded)
+        order = np.lexsort((ids_a, loaded_a))
+        seen = set()
+        for i in order:
+            cid = ids_a[i]
+            if cid in seen:
+                continue
+            seen.add(cid)
+            balance += int(amounts_a[i])
             count += 1
             alive = True
             if balance <= 0:
