@@ -404,5 +404,5 @@ WITH c AS (SELECT operator_id, COUNT(*) AS rows FROM subscribers WHERE operator_
      i AS (SELECT operator_id, rows, CAST(ROW_NUMBER() OVER (ORDER BY rows DESC, operator_id) - 1 AS INTEGER) AS ix,
                   COUNT(*) OVER () AS k FROM c)
 SELECT operator_id, rows, ix AS index,
-       list_transform(range(k - 1), lambda j: CASE WHEN j = ix THEN 1.0 ELSE 0.0 END) AS onehot FROM i
+       list_transform(range(k - 1), lambda j: CAST(CASE WHEN j = ix THEN 1 ELSE 0 END AS DOUBLE)) AS onehot FROM i
 """
