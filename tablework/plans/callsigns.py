@@ -134,8 +134,8 @@ LEFT JOIN r ON p.prefix <= r.upper_bound AND (r.lo IS NULL OR p.prefix > r.lo)
 def contact_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Contact records of every distinct valid sign of the logs (one row per sign and record).
 
-    The per-sign lookup of the original job becomes one semi-join of the
-    record table against the distinct valid signs.
+    Instead of one service call per sign, the record table is semi-joined
+    with the distinct valid signs in one pass.
     """
     signs = (sign_tokens(read_table(spark, folder, "callsign_lines")).where(is_valid_sign())
              .select(F.col("token").alias("callsign")).distinct())
