@@ -89,15 +89,14 @@ def range_lookup(keys: DataFrame, key_col: str, bounds: DataFrame, bound_col: st
     """Label of the first upper bound at or above each key; null past the last bound.
 
     The bounds become half-open intervals ``(previous, bound]`` with ``lag``.
-    The bounds table is a lookup table (a few hundred rows); its size is
-    checked against ``max_bounds`` before it is broadcast, and the range
-    condition is then evaluated without shuffling ``keys``.
+    The bounds table is normally a lookup table (a few hundred rows); its
+    size is checked against ``max_bounds`` before it is broadcast, and the
+    range condition is then evaluated without shuffling ``keys``.  A larger
+    bounds table takes the sorted path of ``_range_lookup_sorted`` instead.
     Only distinct key values are probed; callers join the labels back.
     """
-    size = bounds.count()
-    if size > max_bounds:
-        raise ValueError(f"range table has {size} rows; a lookup table above {max_bounds} rows "
-                         "should be joined on a shared key instead of broadcast")
+    if bounds.count() > max_bounds:
+        return _range_lookup_sorted(keys, key_col, bounds, bound_col, label_col)
     w = Window.orderBy(bound_col)
     ranges = (bounds.select(bound_col, label_col)
               .withColumn("_lo", F.lag(bound_col).over(w))
@@ -109,6 +108,36 @@ def range_lookup(keys: DataFrame, key_col: str, bounds: DataFrame, bound_col: st
     return matched.select(k, F.col("_label").alias(label_col))
 
 
+def _range_lookup_sorted(keys: DataFrame, key_col: str, bounds: DataFrame, bound_col: str, label_col: str,
+                         bucket_rows: int = 1_000_000) -> DataFrame:
+    """Range lookup without a broadcast: keys and bounds numbered together in one global order.
+
+    Keys sort before bounds of equal value, so a key's answer is the first
+    bound numbered after it.  Numbers are cut into buckets of at most
+    ``bucket_rows`` rows; a window scan inside each bucket finds the next
+    bound, and a key with none takes the first bound of the next bucket that
+    has one (a table of one row per bucket).
+    """
+    k = keys.select(F.col(key_col).alias("_v")).where(F.col("_v").isNotNull()).distinct().select(
+        "_v", F.lit(0).alias("_kind"), F.lit(None).cast("string").alias("_label"))
+    b = bounds.select(F.col(bound_col).alias("_v"), F.lit(1).alias("_kind"),
+                      F.col(label_col).cast("string").alias("_label"))
+    numbered = consecutive_index(k.unionByName(b), ["_v", "_kind"], "_i").withColumn(
+        "_bucket", F.floor(F.col("_i") / bucket_rows))
+    bound = F.when(F.col("_kind") == 1, F.struct(F.col("_i").alias("_bi"), F.col("_label").alias("_bl")))
+    # Within a bucket (at most bucket_rows rows), the first bound after each row.
+    after = Window.partitionBy("_bucket").orderBy("_i").rowsBetween(1, Window.unboundedFollowing)
+    scanned = numbered.withColumn("_m", F.first(bound, ignorenulls=True).over(after))
+    firsts = numbered.where("_kind = 1").groupBy("_bucket").agg(
+        F.min(F.struct(F.col("_i").alias("_bi"), F.col("_label").alias("_bl"))).alias("_f"))
+    # One row per bucket: the first bound of any later bucket.
+    later = firsts.select("_bucket", F.min("_f").over(
+        Window.orderBy("_bucket").rowsBetween(1, Window.unboundedFollowing)).alias("_next"))
+    nk = scanned.where("_kind = 0").select("_v", "_bucket", "_m")
+    return nk.join(later, "_bucket", "left").select(
+        F.col("_v").alias(key_col), F.coalesce(F.col("_m._bl"), F.col("_next._bl")).alias(label_col))
+
+
 def consecutive_index(df: DataFrame, order: Sequence[str], index_col: str = "row_index") -> DataFrame:
     """Gap-free 0-based row numbers in a total order without a single-partition window.
 

@@ -102,3 +102,27 @@ def test_row_removal_and_intersection(spark):
     a = spark.createDataFrame([(1, "l1"), (1, "l2"), (2, "l3")], "k long, v string")
     b = spark.createDataFrame([(1, "r1"), (5, "r2")], "k long, v string")
     assert sorted(tuple(r) for r in intersect_by_key(a, b, "k").collect()) == [(1, "l1"), (1, "l2"), (1, "r1")]
+
+
+def test_range_lookup_sorted_path_matches_broadcast_path(spark):
+    from tablework.operators.relational import range_lookup
+
+    # Bounds and keys made up for the test, including keys equal to bounds and keys past the last bound.
+    bounds = spark.createDataFrame([("B99", "b"), ("D99", "d"), ("K00", "k"), ("Q50", "q")], "ub string, c string")
+    keys = spark.createDataFrame([(x,) for x in ["A10", "B99", "C00", "D99", "D990", "J", "K00", "Q50", "Z00", None]],
+                                 "p string")
+    small = {r["p"]: r["c"] for r in range_lookup(keys, "p", bounds, "ub", "c").collect()}
+    large = {r["p"]: r["c"] for r in range_lookup(keys, "p", bounds, "ub", "c", max_bounds=0).collect()}
+    assert small == large
+    assert small["B99"] == "b" and small["C00"] == "d" and small["D990"] == "k" and small["Z00"] is None
+
+
+def test_range_lookup_sorted_across_buckets(spark):
+    from tablework.operators.relational import _range_lookup_sorted, range_lookup
+
+    # Made-up bounds and keys; buckets of two rows force answers to come from later buckets.
+    bounds = spark.createDataFrame([("C", "c"), ("M", "m"), ("T", "t")], "ub string, c string")
+    keys = spark.createDataFrame([(x,) for x in "ABDEFGHKLNOPRSUVZ"], "p string")
+    want = {r["p"]: r["c"] for r in range_lookup(keys, "p", bounds, "ub", "c").collect()}
+    got = {r["p"]: r["c"] for r in _range_lookup_sorted(keys, "p", bounds, "ub", "c", bucket_rows=2).collect()}
+    assert got == want
