@@ -130,8 +130,9 @@ def _range_lookup_sorted(keys: DataFrame, key_col: str, bounds: DataFrame, bound
     scanned = numbered.withColumn("_m", F.first(bound, ignorenulls=True).over(after))
     firsts = numbered.where("_kind = 1").groupBy("_bucket").agg(
         F.min(F.struct(F.col("_i").alias("_bi"), F.col("_label").alias("_bl"))).alias("_f"))
-    # One row per bucket: the first bound of any later bucket.
-    later = firsts.select("_bucket", F.min("_f").over(
+    # One row per bucket (with or without bounds): the first bound of any later bucket.
+    buckets = numbered.select("_bucket").distinct().join(firsts, "_bucket", "left")
+    later = buckets.select("_bucket", F.min("_f").over(
         Window.orderBy("_bucket").rowsBetween(1, Window.unboundedFollowing)).alias("_next"))
     nk = scanned.where("_kind = 0").select("_v", "_bucket", "_m")
     return nk.join(later, "_bucket", "left").select(
