@@ -44,6 +44,22 @@ def station_pagerank(spark: SparkSession, folder: str, rounds: int = 10) -> Data
     return graph.pagerank(directed, rounds).select(F.col("id").alias("station_id"), "rank")
 
 
+STATION_PAGERANK_SQL = """
+WITH RECURSIVE e AS (SELECT DISTINCT src, dst FROM (SELECT src, dst FROM rail_links UNION ALL
+                                                     SELECT dst, src FROM rail_links)),
+     d AS (SELECT src, COUNT(*) AS deg FROM e GROUP BY src),
+     v AS (SELECT src AS id FROM e UNION SELECT dst FROM e),
+     r(it, id, rank) AS (
+       SELECT 0, id, CAST(1.0 AS DOUBLE) FROM v
+       UNION ALL
+       SELECT it + 1, v2.id,
+              0.15 + 0.85 * COALESCE((SELECT SUM(r2.rank / d.deg) FROM r r2 JOIN e ON e.src = r2.id
+                                      JOIN d ON d.src = e.src WHERE e.dst = v2.id), 0)
+       FROM (SELECT DISTINCT it FROM r) x, v v2 WHERE x.it < 10)
+SELECT id AS station_id, rank FROM r WHERE it = 10
+"""
+
+
 def station_triangles(spark: SparkSession, folder: str) -> DataFrame:
     """Triangles through every station of the undirected simple rail graph."""
     links = read_table(spark, folder, "rail_links").select("src", "dst")

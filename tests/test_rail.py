@@ -15,6 +15,7 @@ CASES = [
     (rail.station_triangles, rail.STATION_TRIANGLES_SQL),
     (rail.order_chain_closure, rail.ORDER_CHAIN_CLOSURE_SQL),
     (rail.station_group_cogroup, rail.STATION_GROUP_COGROUP_SQL),
+    (rail.station_pagerank, rail.STATION_PAGERANK_SQL),
 ]
 
 
