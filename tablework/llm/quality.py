@@ -75,20 +75,22 @@ def bucket_counts(docs: DataFrame, good: DataFrame) -> DataFrame:
             .groupBy("bucket").agg(F.sum("everywhere").alias("everywhere"), F.sum("target").alias("target")))
 
 
-def log_ratios(counts: pd.DataFrame, deviations: float = 2.5, least: float = 0.7,
-               smoothing: float = 0.5) -> np.ndarray:
+def log_ratios(counts: DataFrame, deviations: float = 2.5, least: float = 0.7, smoothing: float = 0.5) -> np.ndarray:
     """For each bucket the log of its target count over the count expected from the whole collection.
 
     A count within ``deviations`` standard deviations of the expected one, or a log ratio
     nearer to 0 than ``least``, says nothing: the common run of words neither helps
-    nor harms a long text.
+    nor harms a long text.  Only the buckets that say something are fetched.
     """
+    counts = written(counts, "ngram-counts")
     ratios = np.zeros(BUCKETS, np.float32)
-    if counts["target"].sum():
-        expected = counts["everywhere"] * (counts["target"].sum() / counts["everywhere"].sum())
-        clear = (counts["target"] - expected).abs() > deviations * np.sqrt(expected)
-        logs = np.log((counts["target"] + smoothing) / (expected + smoothing))
-        ratios[counts["bucket"]] = np.where(clear & (logs.abs() >= least), logs, 0.0)
+    everywhere, target = counts.agg(F.sum("everywhere"), F.sum("target")).first()
+    if target:
+        expected = F.col("everywhere") * (target / everywhere)
+        ratio = F.log((F.col("target") + smoothing) / (expected + smoothing))
+        clear = (counts.where(F.abs(F.col("target") - expected) > deviations * F.sqrt(expected))
+                 .select("bucket", ratio.alias("ratio")).where(F.abs("ratio") >= least).toPandas())
+        ratios[clear["bucket"]] = clear["ratio"]
     return ratios
 
 
@@ -167,7 +169,7 @@ def importance_sample(docs: DataFrame, labels: DataFrame, keep: int | None = Non
     docs = docs.drop("log_weight", "sample_key")
     sample = written(labelled_sample(labels), "labelled")
     ratios = docs.sparkSession.sparkContext.broadcast(
-        log_ratios(bucket_counts(docs, sample.where("good and not held_out")).toPandas()))
+        log_ratios(bucket_counts(docs, sample.where("good and not held_out"))))
 
     @F.pandas_udf(DoubleType())
     def weight(texts: pd.Series) -> pd.Series:
