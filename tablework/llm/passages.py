@@ -93,7 +93,11 @@ def document_windows(docs: DataFrame) -> DataFrame:
 
 
 def _in_several(rows: DataFrame, *keys: str) -> DataFrame:
-    """The rows whose keys occur in more than one document, with the smallest ``(doc_id, start, at)`` as ``first``."""
+    """The rows whose keys occur in more than one document, with the first of them as ``first``.
+
+    Dealt out by the keys once, the rows serve both the grouping and the join.
+    """
+    rows = rows.repartition(*keys)
     groups = rows.groupBy(*keys).agg(F.min(F.struct("doc_id", "at", "low", "high")).alias("first"), F.max("doc_id").alias("last"))
     return rows.join(groups.where("first.doc_id < last").drop("last"), list(keys))
 
