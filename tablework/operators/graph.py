@@ -8,15 +8,11 @@ lost executor recomputes one round, not the whole history.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablework.session import cut_lineage
 
-log = logging.getLogger(__name__)
-
 
 def _cut(df: DataFrame) -> DataFrame:
     return cut_lineage(df)
@@ -48,7 +44,7 @@ def _small_star(e: DataFrame) -> DataFrame:
     return out.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).where("a != b").distinct()
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``(id, component)`` with the smallest vertex id of each component.
 
     Alternates the large-star and small-star edge rewrites (Kiveris et al.,
@@ -58,7 +54,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     component's minimum.
     """
     e = _cut(undirected(edges))
-    for i in range(max_rounds):
+    while True:
         nxt = _cut(_small_star(_large_star(e)))
         # The edge sets differ if some edge is on one side only: one outer join, stopped at the first hit.
         diff = (nxt.withColumn("_n", F.lit(True)).join(e.withColumn("_o", F.lit(True)), ["a", "b"], "full")
@@ -67,8 +63,6 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         e = nxt
         if changed == 0:
             break
-    else:
-        log.warning("connected components stopped at the round limit %d", max_rounds)
     parent = _both_ways(e).groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("component"))
     return (vertices.select("id").distinct().join(parent.withColumnRenamed("u", "id"), "id", "left")
             .select("id", F.coalesce("component", "id").alias("component")))
@@ -120,7 +114,7 @@ def triangles_per_vertex(edges: DataFrame) -> DataFrame:
     return verts.join(per_vertex, "id", "left").select("id", F.coalesce("triangles", F.lit(0)).alias("triangles"))
 
 
-def transitive_closure(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def transitive_closure(edges: DataFrame) -> DataFrame:
     """All ``(src, dst)`` pairs joined by a directed path of one or more edges.
 
     Path doubling: each round joins the known pairs with themselves, keeping
@@ -129,7 +123,7 @@ def transitive_closure(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     log2(L) rounds.
     """
     known = _cut(edges.select("src", "dst").distinct().withColumn("fresh", F.lit(True)))
-    for _ in range(max_rounds):
+    while True:
         a, b = known.alias("a"), known.alias("b")
         cand = (a.join(b, F.col("a.dst") == F.col("b.src")).where(F.col("a.fresh") | F.col("b.fresh"))
                 .select(F.col("a.src").alias("src"), F.col("b.dst").alias("dst")).distinct())
@@ -138,8 +132,6 @@ def transitive_closure(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
             break
         known = _cut(known.select("src", "dst", F.lit(False).alias("fresh"))
                      .unionByName(fresh.select("src", "dst", F.lit(True).alias("fresh"))))
-    else:
-        log.warning("transitive closure stopped at the round limit %d", max_rounds)
     return known.select("src", "dst")
 
 

@@ -119,15 +119,16 @@ def _range_lookup_sorted(keys: DataFrame, key_col: str, bounds: DataFrame, bound
     has one (a table of one row per bucket).
     """
     k = keys.select(F.col(key_col).alias("_v")).where(F.col("_v").isNotNull()).distinct().select(
-        "_v", F.lit(0).alias("_kind"), F.lit(None).cast("string").alias("_label"))
+        "_v", F.lit(0).alias("_kind"), F.lit(None).cast(bounds.schema[label_col].dataType).alias("_label"))
     b = bounds.select(F.col(bound_col).alias("_v"), F.lit(1).alias("_kind"),
-                      F.col(label_col).cast("string").alias("_label"))
+                      F.col(label_col).alias("_label"))
     numbered = consecutive_index(k.unionByName(b), ["_v", "_kind"], "_i").withColumn(
         "_bucket", F.floor(F.col("_i") / bucket_rows))
     bound = F.when(F.col("_kind") == 1, F.struct(F.col("_i").alias("_bi"), F.col("_label").alias("_bl")))
     # Within a bucket (at most bucket_rows rows), the first bound after each row.
-    after = Window.partitionBy("_bucket").orderBy("_i").rowsBetween(1, Window.unboundedFollowing)
-    scanned = numbered.withColumn("_m", F.first(bound, ignorenulls=True).over(after))
+    # Read backwards, it is the last one seen, which takes one pass.
+    after = Window.partitionBy("_bucket").orderBy(F.desc("_i")).rowsBetween(Window.unboundedPreceding, -1)
+    scanned = numbered.withColumn("_m", F.last(bound, ignorenulls=True).over(after))
     firsts = numbered.where("_kind = 1").groupBy("_bucket").agg(
         F.min(F.struct(F.col("_i").alias("_bi"), F.col("_label").alias("_bl"))).alias("_f"))
     # One row per bucket (with or without bounds): the first bound of any later bucket.

@@ -277,9 +277,9 @@ def charge_vat_split(spark: SparkSession, folder: str, rate_percent: int = 10) -
         F.col("amount").isNotNull())
     exact = (F.col("amount").cast("decimal(38,0)") * rate_percent / 100).cast("decimal(38,2)")
     num = F.col("amount").cast("decimal(38,0)") * rate_percent
-    q = (F.signum(num) * F.floor(F.abs(num) / 100)).cast("decimal(38,0)")
-    r = num - q * 100
-    half_down = F.when(F.abs(r) * 2 > 100, q + F.signum(r).cast("decimal(38,0)")).otherwise(q)
+    r = num % 100
+    q = ((num - r) / 100).cast("decimal(38,0)")
+    half_down = q + F.when(r > 50, 1).when(r < -50, -1).otherwise(0)
     return d.select("charge_id", "amount", exact.alias("vat_exact"),
                     F.round(exact, 0).cast("bigint").alias("vat_half_up"),
                     half_down.cast("bigint").alias("vat_half_down"),

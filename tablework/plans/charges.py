@@ -196,8 +196,7 @@ def charge_amount_histogram(spark: SparkSession, folder: str, buckets: int = 10)
     if m == M:
         n = d.count()
         return spark.createDataFrame([(0, float(m), float(m), n)], "bucket int, lower double, upper double, count bigint")
-    idx = F.least(F.floor((F.col("amount") - F.lit(m)).cast("decimal(38,0)") * buckets / F.lit(M - m)),
-                  F.lit(buckets - 1)).cast("int")
+    idx = F.least(F.expr(f"(cast(amount as decimal(20,0)) - {m}) * {buckets} div {M - m}"), F.lit(buckets - 1)).cast("int")
     counts = d.groupBy(idx.alias("bucket")).count()
     width = (M - m) / buckets
     spine = spark.range(buckets).select(F.col("id").cast("int").alias("bucket"))

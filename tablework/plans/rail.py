@@ -83,11 +83,13 @@ LAST_DATE = "9999-12-31 00:00:00"
 def order_chain_edges(orders: DataFrame) -> DataFrame:
     """Edges from each order to the same customer's next order by (o_orderdate, o_orderkey), nulls last.
 
+    Orders without a customer belong to no chain.
+
     The predecessor of every order is found per (customer, day) bucket, so
     a customer with a large share of the orders does not land in one task.
     """
     od = F.coalesce(F.col("o_orderdate"), F.lit(LAST_DATE).cast("timestamp_ntz"))
-    keyed = orders.select("o_custkey", "o_orderkey", od.alias("_od"))
+    keyed = orders.where(F.col("o_custkey").isNotNull()).select("o_custkey", "o_orderkey", od.alias("_od"))
     prev = previous_in_order(keyed, "o_custkey", ["_od", "o_orderkey"], "o_orderkey", "prev_key",
                              bucket=F.to_date("_od"))
     return prev.where(F.col("prev_key").isNotNull()).select(F.col("prev_key").alias("src"), F.col("o_orderkey").alias("dst"))
@@ -104,7 +106,7 @@ ORDER_CHAIN_CLOSURE_SQL = """
 WITH RECURSIVE e AS (
   SELECT o_orderkey AS src, LEAD(o_orderkey) OVER (PARTITION BY o_custkey
                                                      ORDER BY o_orderdate NULLS LAST, o_orderkey NULLS LAST) AS dst
-  FROM orders),
+  FROM orders WHERE o_custkey IS NOT NULL),
   r(src, dst) AS (SELECT src, dst FROM e WHERE dst IS NOT NULL
                   UNION SELECT r.src, e.dst FROM r JOIN e ON r.dst = e.src WHERE e.dst IS NOT NULL)
 SELECT src, dst FROM r WHERE src <> dst
