@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablework.llm.secrets import encoding, vocabulary_path
+from tablework.llm.storage import written
 from tablework.sources.tables import read_table
 
-_BAND = 4096
+_BAND = 512
 
 
 def token_lengths(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
@@ -69,4 +70,5 @@ def context_table(histogram: DataFrame) -> DataFrame:
 
 def document_context_table(spark: SparkSession, folder: str) -> DataFrame:
     """Documents and tokens that each context limit leaves, over all documents."""
-    return context_table(length_histogram(token_lengths(read_table(spark, folder, "documents"), vocabulary_path())))
+    lengths = token_lengths(read_table(spark, folder, "documents"), vocabulary_path())
+    return context_table(written(length_histogram(lengths), "length-histogram"))
