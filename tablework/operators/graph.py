@@ -143,20 +143,25 @@ def cheapest_routes(start: int, edges: DataFrame, names: DataFrame, max_steps: i
     then the path text, where the path is the start's name followed by
     ``->name`` for every vertex entered by a cost-1 edge.  Layer k keeps,
     per vertex, the best (cost, path) over walks of exactly k edges; each
-    layer is one join of the previous layer with the edges.
+    layer is one join of the previous layer with the edges.  Beside the smallest
+    path it keeps the one that is smallest once ``->`` follows (``onward``): of
+    "A" and "A " the first comes first at the end of a path, but not within it.
     """
     start_name = names.where(F.col("id") == start).select("name")
     layer = _cut(start_name.limit(1).select(F.lit(start).cast("bigint").alias("id"), F.lit(0).cast("bigint").alias("cost"),
-                                   F.col("name").alias("path")))
+                                   F.col("name").alias("path"), F.concat("name", F.lit("->")).alias("onward")))
     best = layer.select("id", F.struct("cost", F.lit(0).alias("steps"), "path").alias("r"))
     e = edges.join(names.select(F.col("id").alias("dst"), F.col("name").alias("dst_name")), "dst")
+    entered = F.concat("onward", "dst_name")
     for k in range(1, max_steps + 1):
         step = (layer.join(e.withColumnRenamed("src", "id"), "id")
                 .select(F.col("dst").alias("id"), (F.col("cost") + F.col("c")).alias("cost"),
-                        F.when(F.col("c") == 1, F.concat("path", F.lit("->"), "dst_name"))
-                        .otherwise(F.col("path")).alias("path")))
-        layer = _cut(step.groupBy("id").agg(F.min(F.struct("cost", "path")).alias("m"))
-                     .select("id", "m.cost", "m.path"))
+                        F.when(F.col("c") == 1, entered).otherwise(F.col("path")).alias("path"),
+                        F.when(F.col("c") == 1, F.concat(entered, F.lit("->")))
+                        .otherwise(F.col("onward")).alias("onward")))
+        layer = _cut(step.groupBy("id").agg(F.min(F.struct("cost", "path")).alias("m"),
+                                            F.min(F.struct("cost", "onward")).alias("o"))
+                     .select("id", "m.cost", "m.path", "o.onward"))
         best = _cut(best.unionByName(layer.select("id", F.struct("cost", F.lit(k).alias("steps"), "path").alias("r")))
                     .groupBy("id").agg(F.min("r").alias("r")))
         if layer.limit(1).count() == 0:

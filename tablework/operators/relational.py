@@ -50,14 +50,6 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
             .select(*keys, *[F.col(f"_r.{c}").alias(c) for c in cols]))
 
 
-def top_n_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int | None,
-                  rank_col: str = "rank") -> DataFrame:
-    """Rank rows inside each key by ``order`` and keep the first ``n`` (all when None)."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    ranked = df.withColumn(rank_col, F.row_number().over(w))
-    return ranked if n is None else ranked.where(F.col(rank_col) <= n)
-
-
 def remove_matching_rows(left: DataFrame, right: DataFrame) -> DataFrame:
     """Drop every copy of a left row equal to some right row; keep other repeats.
 

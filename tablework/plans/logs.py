@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tablework.functions.accesslog import USAGE_LOG_PATTERN, parse_access_log
 from tablework.sources.tables import read_table
-from tablework.session import run_folder
+from tablework.session import cut_lineage, run_folder
 
 
 def parsed_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,34 +45,40 @@ FROM (SELECT regexp_extract(line, '{LOG_SQL_PATTERN}',
 LOG_PARSE_SQL = PARSED_LOG_SQL
 
 
-def log_report(spark: SparkSession, folder: str, ip_min_hits: int = 10, top: int = 10) -> DataFrame:
-    """Long-form report rows ``(section, item, value)`` from one grouping-sets aggregation.
-
-    Sizes, hits per status, per IP and per endpoint come from one scan and
-    one shuffle; the IP filter and the endpoint top-k read the same
-    aggregate.  No parsed rows means no rows at all.
-    """
-    p = parsed_log(spark, folder).select("ip", "endpoint", "response_code", "content_size")
-    g = p.groupingSets([["response_code"], ["ip"], ["endpoint"], []], "response_code", "ip", "endpoint").agg(
+def request_groups(parsed: DataFrame) -> DataFrame:
+    """Hits and size figures over all requests and per status, IP and endpoint; ``gid`` tells which."""
+    return parsed.groupingSets([["response_code"], ["ip"], ["endpoint"], []], "response_code", "ip", "endpoint").agg(
         F.count("*").alias("hits"), F.sum("content_size").alias("s"), F.min("content_size").alias("mn"),
         F.max("content_size").alias("mx"), F.grouping_id().alias("gid"))
-    size = g.where(F.col("gid") == 7).select(F.lit("size").alias("section"), F.explode(F.array(
+
+
+def report_sections(groups: DataFrame, ip_min_hits: int = 10, top: int = 10) -> DataFrame:
+    """Long-form report rows ``(section, item, value)`` from ``request_groups``: sizes, statuses, busy IPs, top endpoints."""
+    size = groups.where(F.col("gid") == 7).select(F.lit("size").alias("section"), F.explode(F.array(
         F.struct(F.lit("count").alias("item"), F.col("hits").cast("bigint").alias("value")),
         F.struct(F.lit("sum").alias("item"), F.col("s").cast("bigint").alias("value")),
         F.struct(F.lit("min").alias("item"), F.col("mn").cast("bigint").alias("value")),
         F.struct(F.lit("max").alias("item"), F.col("mx").cast("bigint").alias("value")))).alias("kv")
     ).select("section", "kv.item", "kv.value")
-    status = g.where(F.col("gid") == 3).select(F.lit("status").alias("section"),
-                                               F.col("response_code").cast("string").alias("item"),
-                                               F.col("hits").alias("value"))
-    ips = g.where((F.col("gid") == 5) & (F.col("hits") > ip_min_hits)).select(
+    status = groups.where(F.col("gid") == 3).select(F.lit("status").alias("section"),
+                                                    F.col("response_code").cast("string").alias("item"),
+                                                    F.col("hits").alias("value"))
+    ips = groups.where((F.col("gid") == 5) & (F.col("hits") > ip_min_hits)).select(
         F.lit("ip").alias("section"), F.col("ip").alias("item"), F.col("hits").alias("value"))
-    endpoints = (g.where(F.col("gid") == 6).orderBy(F.col("hits").desc(), F.col("endpoint").asc()).limit(top)
+    endpoints = (groups.where(F.col("gid") == 6).orderBy(F.col("hits").desc(), F.col("endpoint").asc()).limit(top)
                  .select(F.lit("endpoint").alias("section"), F.col("endpoint").alias("item"),
                          F.col("hits").alias("value")))
     return size.unionByName(status).unionByName(ips).unionByName(endpoints)
 
 
+def log_report(spark: SparkSession, folder: str, ip_min_hits: int = 10, top: int = 10) -> DataFrame:
+    """Report of the whole log; its four sections read one stored aggregate, so every line is parsed once.
+
+    No parsed rows means no rows at all.
+    """
+    return report_sections(cut_lineage(request_groups(parsed_log(spark, folder))), ip_min_hits, top)
+
+
 LOG_REPORT_SQL = f"""
 WITH p AS ({PARSED_LOG_SQL})
 SELECT 'size' AS section, 'count' AS item, CAST(COUNT(*) AS BIGINT) AS value FROM p HAVING COUNT(*) > 0

@@ -9,6 +9,7 @@ from a hash of a row key, so they are repeatable whatever the partitioning.
 from __future__ import annotations
 
 import logging
+import math
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LinearSVC, LogisticRegression,
@@ -372,18 +373,22 @@ def event_sequences(spark: SparkSession, folder: str, support: float = 0.1, max_
 
 
 def survival_regression(spark: SparkSession, folder: str) -> DataFrame:
-    """AFT survival model of hours from a user's first event to first purchase (censored if none)."""
-    ev = read_table(spark, folder, "events").select("user_id", "ts", "event_type").where(
+    """AFT survival model of hours from a user's first event to first purchase (censored if none).
+
+    The predictors are known when the time starts: the hour of the day (as a point on the
+    circle) and whether it is a weekend.
+    """
+    ev = read_table(spark, folder, "events").select("user_id", F.col("ts").cast("timestamp").alias("ts"), "event_type").where(
         F.col("user_id").isNotNull() & F.col("ts").isNotNull())
     per = ev.groupBy("user_id").agg(
         F.min("ts").alias("first"), F.max("ts").alias("last"),
-        F.min(F.when(F.col("event_type") == "purchase", F.col("ts"))).alias("purchase"),
-        F.count("*").alias("events"), F.count_if(F.col("event_type") == "view").alias("views"))
-    end = F.coalesce("purchase", "last")
-    hours = (F.unix_micros(end.cast("timestamp")) - F.unix_micros(F.col("first").cast("timestamp"))) / 3.6e9
+        F.min(F.when(F.col("event_type") == "purchase", F.col("ts"))).alias("purchase"))
+    hours = (F.unix_micros(F.coalesce("purchase", "last")) - F.unix_micros("first")) / 3.6e9
+    angle = (F.hour("first") + F.minute("first") / 60) * (math.pi / 12)
     data = per.select("user_id", (hours + 1.0).alias("label"), F.col("purchase").isNotNull().cast("double").alias("censor"),
-                      F.log1p("events").alias("log_events"), (F.col("views") / F.col("events")).alias("view_share"))
-    data = VectorAssembler(inputCols=["log_events", "view_share"], outputCol="features").transform(data)
+                      F.sin(angle).alias("hour_sin"), F.cos(angle).alias("hour_cos"),
+                      F.dayofweek("first").isin(1, 7).cast("double").alias("weekend"))
+    data = VectorAssembler(inputCols=["hour_sin", "hour_cos", "weekend"], outputCol="features").transform(data)
     model = AFTSurvivalRegression(censorCol="censor", maxIter=100).fit(data)
     return model.transform(data).select("user_id", "label", "censor", F.col("prediction").alias("predicted_hours"))
 

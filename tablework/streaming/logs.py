@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablework.functions.accesslog import PARSED_COLUMNS, event_time_utc, parse_access_log
+from tablework.plans.logs import report_sections, request_groups
 from tablework.streaming.common import finish, overwrite_each_batch, read_stream
 
 LOG_SCHEMA = "line string, received_at timestamp_ntz"
@@ -47,15 +48,23 @@ def _complete(spark: SparkSession, agg: DataFrame, out: str, checkpoint: str) ->
 
 def dashboard(spark: SparkSession, source: str, out: str, checkpoint: str, length: str = "30 seconds",
               slide: str = "5 seconds") -> DataFrame:
-    """Request and size figures per sliding window, plus all-time size totals kept in a second query."""
+    """Request and size figures per sliding window.
+
+    A second query keeps the report of all requests so far, with the sections of the batch
+    report, in ``<out>/all_time`` and renews it with every batch.
+    """
     parsed, _ = parsed_stream(spark, source)
     win = parsed.groupBy(F.window("event_time", length, slide).alias("w")).agg(
         F.count("*").alias("requests"), F.sum("content_size").alias("bytes_sum"),
         F.min("content_size").alias("bytes_min"), F.max("content_size").alias("bytes_max"),
         F.size(F.collect_set("ip")).alias("distinct_ips"))
-    totals = parsed.agg(F.count("*").alias("count"), F.sum("content_size").alias("sum"),
-                        F.min("content_size").alias("min"), F.max("content_size").alias("max"))
-    _complete(spark, totals, f"{out}/all_time", f"{checkpoint}/all_time")
+
+    def renew(groups: DataFrame, batch_id: int) -> None:
+        groups.write.mode("overwrite").parquet(f"{out}/all_time_groups")
+        report_sections(spark.read.parquet(f"{out}/all_time_groups")).write.mode("overwrite").parquet(f"{out}/all_time")
+
+    finish(request_groups(parsed).writeStream.outputMode("complete").foreachBatch(renew)
+           .option("checkpointLocation", f"{checkpoint}/all_time").trigger(availableNow=True).start())
     w = _complete(spark, win, f"{out}/windows", f"{checkpoint}/windows")
     return w.select(F.col("w.start").cast("timestamp_ntz").alias("window_start"),
                     F.col("w.end").cast("timestamp_ntz").alias("window_end"), "requests",

@@ -76,12 +76,18 @@ def streaming_kmeans(spark: SparkSession, source: str, params: str, assignments:
     assigned to it.  Per-batch sums are aggregated on the executors; only
     k centres travel to the driver.  Parameters are one small row per
     batch id in a Parquet folder.
+
+    The first k readings are the first centres.  Readings of earlier batches wait until there
+    are k of them and are then assigned together; with fewer in the whole stream there is no result.
     """
+    waiting = f"{assignments}-waiting"
     s = with_channels(read_stream(spark, source, SENSOR_SCHEMA)).select("reading_id", "c1", "c2", "c3")
 
     def step(batch: DataFrame, batch_id: int) -> None:
         prev = _params_upto(spark, params, batch_id)
         if prev is None:
+            batch.write.mode("overwrite").parquet(f"{waiting}/batch={batch_id}")
+            batch = spark.read.parquet(waiting).where(F.col("batch") <= batch_id).drop("batch")
             seeds = batch.orderBy("reading_id").limit(k).collect()
             if len(seeds) < k:
                 return
@@ -111,35 +117,37 @@ def streaming_kmeans(spark: SparkSession, source: str, params: str, assignments:
     final = _params_upto(spark, params)
     centres = spark.createDataFrame([(i, *c) for i, c in enumerate(final["centres"])] if final else [],
                                     "cluster int, x1 double, x2 double, x3 double")
+    if final is None:
+        return centres.select(F.lit(0).cast("long").alias("reading_id"), *centres.columns).select(
+            "cluster", "reading_id", "x1", "x2", "x3")
     return spark.read.parquet(assignments).select("reading_id", "cluster").join(centres, "cluster")
 
 
-def online_regression(spark: SparkSession, source: str, params: str, checkpoint: str, step_scale: float = 0.5,
-                      iterations: int = 50) -> DataFrame:
-    """Linear model c2 ~ c1 kept up to date with gradient steps on every batch (weights per batch id).
+def online_regression(spark: SparkSession, source: str, params: str, checkpoint: str) -> DataFrame:
+    """Least-squares line c2 ~ c1 over all readings so far, brought up to date with every batch.
 
-    The step is ``step_scale / (1 + mean(c1^2))`` so it stays stable whatever the scale of c1.
+    Each batch adds its count, means and centred products to those of the
+    batches before it, and the line follows from these sums; so after every batch it is the one that a fit over
+    all readings would give.  While all c1 are equal the slope is 0.
     """
     s = with_channels(read_stream(spark, source, SENSOR_SCHEMA)).select("c1", "c2")
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        prev = _params_upto(spark, params, batch_id) or {"w": 0.0, "b": 0.0, "n": 0}
-        w, b = prev["w"], prev["b"]
-        stats = batch.agg(F.count("*").alias("n"), F.avg("c1").alias("mx"), F.avg("c2").alias("my"),
-                          F.avg(F.col("c1") * F.col("c1")).alias("mxx"),
-                          F.avg(F.col("c1") * F.col("c2")).alias("mxy")).first()
-        if not stats["n"]:
+        old = _params_upto(spark, params, batch_id) or {"n": 0, "mx": 0.0, "my": 0.0, "xx": 0.0, "xy": 0.0}
+        new = batch.agg(F.count("*").alias("n"), F.avg("c1").alias("mx"), F.avg("c2").alias("my"),
+                        F.var_pop("c1").alias("xx"), F.covar_pop("c1", "c2").alias("xy")).first()
+        if not new["n"]:
             return
-        # The mean squared error's gradient needs only these batch moments.
-        step_size = step_scale / (1.0 + stats["mxx"])
-        for _ in range(iterations):
-            gw = 2 * (w * stats["mxx"] + b * stats["mx"] - stats["mxy"])
-            gb = 2 * (w * stats["mx"] + b - stats["my"])
-            w, b = w - step_size * gw, b - step_size * gb
-        _save_params(spark, params, batch_id, {"w": w, "b": b, "n": prev["n"] + stats["n"]})
+        n = old["n"] + new["n"]
+        dx, dy, both = new["mx"] - old["mx"], new["my"] - old["my"], old["n"] * new["n"] / n
+        mx, my = old["mx"] + dx * new["n"] / n, old["my"] + dy * new["n"] / n
+        xx = old["xx"] + new["xx"] * new["n"] + dx * dx * both
+        xy = old["xy"] + new["xy"] * new["n"] + dx * dy * both
+        slope = xy / xx if xx else 0.0
+        _save_params(spark, params, batch_id, {"n": n, "mx": mx, "my": my, "xx": xx, "xy": xy,
+                                               "slope": slope, "intercept": my - slope * mx})
 
     finish(s.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    stored = spark.read.parquet(params).select("batch_id", "params")
-    fields = F.from_json("params", "w double, b double, n long")
-    return stored.select(F.col("batch_id").cast("long"), fields.w.alias("slope"), fields.b.alias("intercept"),
-                         fields.n.alias("readings"))
+    fields = F.from_json("params", "slope double, intercept double, n long")
+    return spark.read.parquet(params).select(F.col("batch_id").cast("long"), fields.slope.alias("slope"),
+                                             fields.intercept.alias("intercept"), fields.n.alias("readings"))

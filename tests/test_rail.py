@@ -62,19 +62,20 @@ def _routes(stations, links):
             adj[g].add((s, 0))
     start = rail.ROUTE_START
     best = {}
-    # Exhaustive layered search over walks of at most 20 edges.
-    layer = {start: (0, names[start])}
+    # All cheapest walks of each number of edges up to 20, with every path they spell.
+    layer = {start: (0, {names[start]})}
     best[start] = (0, 0, names[start])
     for k in range(1, 21):
         nxt = {}
-        for u, (c, p) in layer.items():
+        for u, (c, paths) in layer.items():
             for v, w in adj[u]:
-                cand = (c + w, p + ("->" + names[v] if w else ""))
-                if v not in nxt or cand < nxt[v]:
-                    nxt[v] = cand
-        for v, (c, p) in nxt.items():
-            if v not in best or (c, k, p) < best[v]:
-                best[v] = (c, k, p)
+                cost, more = c + w, {p + ("->" + names[v] if w else "") for p in paths}
+                if v not in nxt or cost < nxt[v][0]:
+                    nxt[v] = (cost, more)
+                elif cost == nxt[v][0]:
+                    nxt[v] = (cost, nxt[v][1] | more)
+        for v, (c, paths) in nxt.items():
+            best[v] = min(best.get(v, (c, k, min(paths))), (c, k, min(paths)))
         layer = nxt
     return best
 
@@ -114,3 +115,15 @@ def test_route_search_on_built_network(spark):
     want = _routes(stations, links)
     assert got == want
     assert got[6] == (3, 4, "Start->C->D->F")
+
+
+def test_route_search_with_tied_names_that_differ_by_a_blank(spark):
+    s = rail.ROUTE_START
+    stations = [(s, s, "Start"), (2, 4, "Foo"), (3, 4, "Foo "), (4, 4, "Hub"), (5, 5, "X")]
+    links = [(28001, s, 2), (28001, s, 3), (28002, 4, 5)]
+    sdf = spark.createDataFrame(stations, "station_id long, group_id long, name string")
+    edges = rail.route_edges(sdf, spark.createDataFrame(links, "line_id int, src long, dst long"), rail.ROUTE_LINES)
+    got = {r["id"]: (r["cost"], r["steps"], r["path"]) for r in
+           rail.graph.cheapest_routes(s, edges, sdf.select(sdf.station_id.alias("id"), "name"), 20).collect()}
+    assert got == _routes(stations, links)
+    assert got[4][2] == "Start->Foo" and got[5][2] == "Start->Foo ->X"
