@@ -8,7 +8,6 @@ from a sorted table of three-character prefix upper bounds.
 
 from __future__ import annotations
 
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +16,9 @@ from pyspark.sql.functions import udtf
 from tablework.functions.geodesy import geodesic_distance
 from tablework.operators.relational import intersect_by_key, one_per_key, range_lookup
 from tablework.plans.charges import filter_within_sigma
+from tablework.session import run_folder, store_figures
 from tablework.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 # A whole token: optional digit, 1-2 letters, 1-4 digits, 1-3 letters.
 CALLSIGN_PATTERN = r"^[0-9]?[A-Za-z]{1,2}[0-9]{1,4}[A-Za-z]{1,3}$"
 # Java's "$" also matches before a trailing line break; \z does not.
@@ -61,7 +59,7 @@ def callsign_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Contacts per valid call sign, published only when the invalid share passes the gate."""
     lines = read_table(spark, folder, "callsign_lines")
     counts = token_counts(lines)
-    log.info("call-sign tokens: %s", counts)
+    store_figures(spark, "callsign-counts", counts)
     result = valid_sign_counts(lines)
     return result if gate_passes(counts) else result.limit(0)
 
@@ -85,12 +83,18 @@ def contacts_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """Contacts and distinct signs per country, behind the error-rate gate.
 
     Counts are aggregated per sign before the country lookup, so the lookup
-    probes distinct three-character prefixes only.
+    probes distinct three-character prefixes only.  If the gate passes, the counts per
+    sign are stored too, in this run's folder.
     """
     lines = read_table(spark, folder, "callsign_lines")
     counts = token_counts(lines)
-    log.info("call-sign tokens: %s", counts)
-    per_sign = valid_sign_counts(lines).withColumn("prefix", F.substring(F.upper("callsign"), 1, 3))
+    store_figures(spark, "contacts-by-country", counts)
+    signs = valid_sign_counts(lines)
+    if gate_passes(counts):
+        stored = f"{run_folder(spark, 'contacts-per-sign')}/signs"
+        signs.write.parquet(stored)
+        signs = spark.read.parquet(stored)
+    per_sign = signs.withColumn("prefix", F.substring(F.upper("callsign"), 1, 3))
     countries = country_of_prefix(per_sign.select("prefix"), read_table(spark, folder, "callsign_ranges"))
     joined = per_sign.join(countries, "prefix", "left")
     result = joined.groupBy("country").agg(F.sum("contacts").cast("bigint").alias("contacts"),

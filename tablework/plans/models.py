@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablework.operators.relational import hash_unit
+from tablework.session import store_figures
 from tablework.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -51,7 +52,7 @@ def lineitem_price_regression(spark: SparkSession, folder: str) -> DataFrame:
     data = lineitem_features(spark, folder)
     lr = LinearRegression(labelCol="l_extendedprice", solver="normal", regParam=0.0, standardization=False)
     model = lr.fit(data)
-    log.info("price regression: rmse=%s r2=%s", model.summary.rootMeanSquaredError, model.summary.r2)
+    store_figures(spark, "price-regression", {"rmse": model.summary.rootMeanSquaredError, "r2": model.summary.r2})
     return _terms(spark, PRICE_FEATURES, model.intercept, model.coefficients)
 
 
@@ -293,11 +294,12 @@ def sales_forecast(spark: SparkSession, folder: str, train_share: float = 0.6) -
     pred = model.transform(assembled)
     test = pred.where(~F.col("in_train"))
     rmse = test.agg(F.sqrt(F.avg((F.col("prediction") - F.col("revenue")) ** 2))).first()[0]
-    log.info("sales forecast test rmse %s", rmse)
+    figures = {} if rmse is None else {"test rmse": rmse}
     scenarios = spark.createDataFrame([(100, 0), (100, 1)], "orders long, weekend int")
     for r in model.transform(VectorAssembler(inputCols=["orders", "weekend"], outputCol="features")
                              .transform(scenarios)).collect():
-        log.info("scenario orders=%s weekend=%s -> %.2f", r["orders"], r["weekend"], r["prediction"])
+        figures[f"revenue for {r['orders']} orders, weekend {r['weekend']}"] = r["prediction"]
+    store_figures(spark, "sales-forecast", figures)
     return pred.select("day", F.col("revenue").cast("double"), "orders", "weekend", "in_train", "prediction")
 
 

@@ -23,11 +23,11 @@ def snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "movies")
 
 
-def requests_of(spark: SparkSession, folder: str, *ops: str) -> DataFrame:
-    """Requests with one of ``ops`` and a full key, one row per ``seq``."""
+def requests_of(spark: SparkSession, folder: str, *ops: str, columns: tuple[str, ...] = ()) -> DataFrame:
+    """Requests with one of ``ops`` and a full key, one row per ``seq``; only key, ``seq`` and ``columns`` if any are named."""
     r = read_table(spark, folder, "movie_requests").where(
         F.col("op").isin(*ops) & F.col("year").isNotNull() & F.col("title").isNotNull())
-    return one_per_key(r, ["seq"])
+    return one_per_key(r.select("seq", *KEY, *columns) if columns else r, ["seq"])
 
 
 def upsert(base: DataFrame, puts: DataFrame) -> DataFrame:
@@ -71,7 +71,7 @@ LEFT JOIN movies m ON k.year = m.year AND k.title = m.title
 
 def keyed_patch(spark: SparkSession, folder: str) -> DataFrame:
     """Rating, plot and actors of each patched item from its highest-``seq`` patch."""
-    patches = requests_of(spark, folder, "patch").join(snapshot(spark, folder).select(*KEY), KEY, "left_semi")
+    patches = requests_of(spark, folder, "patch", columns=("rating", "plot", "actors")).join(snapshot(spark, folder).select(*KEY), KEY, "left_semi")
     latest = latest_per_key(patches.select(*KEY, "seq", "rating", "plot", "actors"), KEY, [-F.col("seq")])
     return latest.select(*KEY, "rating", "plot", "actors")
 
@@ -87,7 +87,7 @@ SELECT year, title, rating, plot, actors FROM (
 
 def keyed_increment(spark: SparkSession, folder: str) -> DataFrame:
     """Old and new rating after adding every increment of the item (items with a rating only)."""
-    inc = requests_of(spark, folder, "increment").where(F.col("delta").isNotNull())
+    inc = requests_of(spark, folder, "increment", columns=("delta",)).where(F.col("delta").isNotNull())
     deltas = inc.groupBy(*KEY).agg(F.sum("delta").alias("d"))
     base = snapshot(spark, folder).select(*KEY, F.col("info.rating").alias("old_rating")).where(
         F.col("old_rating").isNotNull())
@@ -106,7 +106,7 @@ FROM movies m JOIN d ON m.year = d.year AND m.title = d.title WHERE m.info.ratin
 def keyed_update_if(spark: SparkSession, folder: str) -> DataFrame:
     """Guarded updates tested against the input snapshot; a key with several guarded requests is rejected."""
     g = one_per_key(read_table(spark, folder, "movie_requests").where(
-        F.col("op").isin("remove_first_actor", "set_rating_if")), ["seq"])
+        F.col("op").isin("remove_first_actor", "set_rating_if")).select("seq", *KEY, "op", "rating", "expected_rating"), ["seq"])
     per_key = g.groupBy(*KEY).agg(F.count("*").alias("_n"))
     base = snapshot(spark, folder).select(*KEY, F.col("info.actors").alias("_actors"),
                                           F.col("info.rating").alias("_rating"), F.lit(True).alias("_exists"))

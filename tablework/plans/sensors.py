@@ -8,7 +8,6 @@ optional exponent), which excludes ``NaN``, ``Infinity`` and ``n/a``.
 
 from __future__ import annotations
 
-import logging
 import math
 
 from pyspark.ml.feature import VectorAssembler
@@ -16,10 +15,9 @@ from pyspark.ml.stat import Correlation, KolmogorovSmirnovTest
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablework.session import store_figures
 from tablework.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 CHANNELS = 3
 
@@ -57,7 +55,7 @@ def sensor_quality_gate(spark: SparkSession, folder: str, max_ratio: float = 0.1
     r = read_table(spark, folder, "sensor_readings").select("device_id", "line")
     flagged = r.withColumn("_good", good_line(F.col("line")))
     counts = flagged.agg(F.count_if("_good").alias("good"), F.count_if(~F.col("_good")).alias("bad")).first()
-    log.info("sensor lines: good=%s bad=%s", counts["good"], counts["bad"])
+    store_figures(spark, "sensor-quality", counts.asDict())
     good = flagged.where("_good").select("device_id", F.get(line_tokens(F.col("line")), 0).cast("double").alias("v"))
     result = good.groupBy("device_id").agg(F.count("*").alias("readings"), F.sum("v").alias("channel1_sum"))
     passes = counts["good"] > 0 and counts["bad"] < max_ratio * counts["good"]

@@ -61,13 +61,21 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder under the checkpoint root for one run of one job."""
-    root = checkpoint_root(spark)
-    path = os.path.join(root.removeprefix("file:"), "runs", f"{purpose}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path:
+    path = os.path.join(checkpoint_root(spark), "runs", f"{purpose}-{uuid.uuid4().hex[:12]}")
+    if spark.sparkContext.master.startswith("local") and "://" not in path:
+        path = path.removeprefix("file:")
         os.makedirs(path, exist_ok=True)
     return path
 
 
+def store_figures(spark: SparkSession, job: str, figures: dict[str, float]) -> str:
+    """Writes what a job reports beside its result as a table ``(name, value)``; returns the table's path."""
+    path = f"{run_folder(spark, job)}/figures"
+    rows = [(name, float(value)) for name, value in figures.items()]
+    spark.createDataFrame(rows, "name string, value double").coalesce(1).write.parquet(path)
+    return path
+
+
 def cut_lineage(df):
     """Write ``df`` to the checkpoint folder and continue from the written copy.
 
