@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 import tiktoken
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablework.llm.storage import free_name
@@ -99,18 +99,24 @@ def vocabulary_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
-def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
-    """For every document the number of findings per pattern, a digest of them, and all spans as text."""
+def secret_digests(found: DataFrame) -> DataFrame:
+    """``doc_id``, the number of findings per pattern, a digest of their spans, and all spans as text."""
     spans = F.transform("secrets", lambda s: F.struct(s["kind"].alias("kind"), F.concat_ws(
         ":", s["kind"], s["start"].cast("string"), s["end"].cast("string")).alias("span")))
-    found = (with_secrets(read_table(spark, folder, "documents").select("doc_id", "text"), vocabulary_path())
-             .select("doc_id", spans.alias("spans")))
-    number = {f"n_{kind}": F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long")
-              for kind in KINDS[:3]}
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     base = F.filter("spans", lambda s: s["kind"] != "random")
-    return found.select("doc_id", *(c.alias(name) for name, c in number.items()),
-                        F.sha2(F.concat_ws(",", base["span"]), 256).alias("base_sha256"),
-                        F.concat_ws(",", F.col("spans.span")).alias("spans"))
+    return found.select("doc_id", spans.alias("spans")).select(
+        "doc_id", *map(number, KINDS[:3]), F.sha2(F.concat_ws(",", base["span"]), 256).alias("base_sha256"),
+        F.concat_ws(",", F.col("spans.span")).alias("spans"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """The secrets of every document, as counts, digest and spans."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return secret_digests(with_secrets(docs, vocabulary_path()))
 
 
 def drop_documents_with_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

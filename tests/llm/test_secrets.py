@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,3 +47,15 @@ def test_rows_stay_as_they_are(spark):
     kept = secrets.drop_documents_with_secrets(spark, docs, "")
     assert kept.columns == docs.columns and sorted(kept.collect(), key=str) == sorted(docs.collect()[2:], key=str)
     assert secrets.with_secrets(docs.limit(0), secrets.vocabulary_path()).count() == 0
+
+
+def test_digests_of_each_document(spark):
+    rows = [(1, f"token={RANDOM} {KEY}, {DIGEST} and {DIGEST}"), (2, f"see {RANDOM}"), (3, "clean"), (4, None), (None, f"a {KEY}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["doc_id"]: tuple(r)[1:] for r in secrets.secret_digests(secrets.with_secrets(docs, secrets.vocabulary_path())).collect()}
+
+    def want(assign, access, hexadecimal, base, spans=None):
+        return assign, access, hexadecimal, hashlib.sha256(base.encode()).hexdigest(), base if spans is None else spans
+
+    assert got == {1: want(1, 1, 2, "assign:0:30,access:31:51,hex:53:85,hex:90:122"), 2: want(0, 0, 0, "", "random:4:28"),
+                   3: want(0, 0, 0, ""), 4: want(0, 0, 0, ""), None: want(0, 1, 0, "access:2:22")}
