@@ -102,8 +102,44 @@ def test_brand_itemsets_brute_force(spark, sf0001):
 
 @pytest.mark.parametrize("query", [models.tree_regressors, models.embedding_svm, models.embedding_kmeans,
                                    models.embedding_mixture, models.tree_classifiers, models.perceptron_classifier,
-                                   models.part_recommendations, models.sales_forecast, models.sales_model_search,
-                                   models.event_sequences, models.survival_regression])
+                                   models.part_recommendations, models.sales_model_search,
+                                   models.survival_regression])
 def test_model_jobs_run(spark, sf0001, query):
     out = query(spark, sf0001)
     assert out.count() > 0
+
+
+def test_sales_forecast_is_least_squares_on_training_days(spark, sf001):
+    rows = models.sales_forecast(spark, sf001).collect()
+    days = duck_for(sf001).execute("SELECT CAST(o_orderdate AS DATE), SUM(o_totalprice), COUNT(*) FROM orders "
+                                   "WHERE o_orderdate IS NOT NULL GROUP BY 1").fetchall()
+    want = {day: (float(revenue), orders, int(day.weekday() >= 5)) for day, revenue, orders in days}
+    assert len(rows) == len(want)
+    got = np.array([(r["revenue"], r["orders"], r["weekend"]) for r in rows], dtype=float)
+    assert np.allclose(got, [want[r["day"]] for r in rows])
+    train = np.array([r["in_train"] for r in rows])
+    assert 0.5 <= train.mean() <= 0.7
+    design = np.column_stack([np.ones(len(rows)), got[:, 1:]])
+    fit = np.linalg.lstsq(design[train], got[train, 0], rcond=None)[0]
+    assert np.allclose([r["prediction"] for r in rows], design @ fit, rtol=1e-6)
+
+
+def test_event_sequences_brute_force(spark, sf0001):
+    days = {}
+    for user, day, kind in duck_for(sf0001).execute(
+            "SELECT DISTINCT user_id, CAST(ts AS DATE), event_type FROM events "
+            "WHERE user_id IS NOT NULL AND ts IS NOT NULL AND event_type IS NOT NULL").fetchall():
+        days.setdefault(user, {}).setdefault(day, set()).add(kind)
+    kinds = sorted({k for sets in days.values() for s in sets.values() for k in s})
+    sets = [c for size in (1, 2, 3) for c in itertools.combinations(kinds, size)]
+    patterns = [p for length in (1, 2, 3) for p in itertools.product(sets, repeat=length) if sum(map(len, p)) <= 3]
+
+    def holds(sequence, pattern):
+        later = iter(sequence)
+        return all(any(day.issuperset(part) for day in later) for part in pattern)
+
+    sequences = [[by_day[d] for d in sorted(by_day)] for by_day in days.values()]
+    counts = {p: sum(holds(s, p) for s in sequences) for p in patterns}
+    want = {p: n for p, n in counts.items() if n >= 0.1 * len(sequences)}
+    got = {tuple(map(tuple, r["pattern"])): r["freq"] for r in models.event_sequences(spark, sf0001).collect()}
+    assert got == want
