@@ -1,9 +1,9 @@
 """Finds passages of benchmark items in documents, also edited ones.
 
-An item and a document that share some of the item's rarer word 3-grams are compared around that
-place by Smith-Waterman alignment of their words, which bridges changed, added and missing
-words.  How rare a 3-gram is, all documents tell; an item always keeps the rarer half of
-its own, so an item that has leaked into very many documents is still found.
+An item and a document that share a word 3-gram are compared around that place by
+Smith-Waterman alignment of their words, which bridges changed, added and missing words.
+Every 3-gram of an item is looked up, however common it is, because an edited copy may keep
+only common ones.  Places that hold too few of the item's words for a copy are not aligned.
 """
 
 from __future__ import annotations
@@ -44,12 +44,6 @@ class Items:
         order = np.argsort(seeds, kind="stable")
         return cls(ids.to_numpy(), words, seeds[order], item[order], place[order])
 
-    def rarer_half(self, frequency: np.ndarray) -> Items:
-        """Only the seeds that are in no more documents than the item's median seed; one entry per seed in ``frequency``."""
-        median = pd.Series(frequency).groupby(self.item).transform("median").to_numpy()
-        rare = frequency <= median
-        return Items(self.ids, self.words, self.seeds[rare], self.item[rare], self.place[rare])
-
     def hits(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Places in a text whose seed some item has, each with the entry of that seed; one row per pair."""
         low, high = np.searchsorted(self.seeds, grams, "left"), np.searchsorted(self.seeds, grams, "right")
@@ -85,9 +79,9 @@ def find_items(words: np.ndarray, grams: np.ndarray, items: Items) -> list[tuple
     found: dict[int, float] = {}
     for low, high in zip(starts, np.append(starts[1:], len(item))):
         own = items.words[item[low]]
-        slack = len(own) // 4 + 1
-        if high - low >= min(2, len(own) - SEED_WORDS + 1):
-            passage = words[max(offset[low] - slack, 0):offset[high - 1] + len(own) + slack]
+        slack = int(MATCH * (1 - LEAST_SHARE) * len(own)) + 1  # a copy with more added words scores too low
+        passage = words[max(offset[low] - slack, 0):offset[high - 1] + len(own) + slack]
+        if np.isin(own, passage).mean() >= LEAST_SHARE:  # only words that are in both add to a score
             share = alignment_score(own, passage) / (MATCH * len(own))
             if share >= LEAST_SHARE:
                 found[int(item[low])] = max(share, found.get(int(item[low]), 0))
@@ -104,26 +98,6 @@ def _item_blocks(items: DataFrame) -> Iterator[Items]:
             yield Items.of(rows["item_id"], rows["text"])
 
 
-def seed_frequency(docs: DataFrame, items: Items) -> np.ndarray:
-    """The number of documents that hold each seed of ``items``, in the order of its entries."""
-    shared = docs.sparkSession.sparkContext.broadcast(items.seeds)
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seeds = np.unique(shared.value)
-        total = np.zeros(len(seeds) + 1, np.int64)
-        for batch in batches:
-            for _, grams in text_hashes(batch["text"], SEED_WORDS):
-                place = np.searchsorted(seeds, grams)
-                total[np.unique(place[seeds[np.minimum(place, len(seeds) - 1)] == grams])] += 1
-        yield pd.DataFrame({"seed": np.flatnonzero(total), "n": total[total > 0]})
-
-    counted = docs.select("text").mapInPandas(count, "seed long, n long").groupBy("seed").agg(F.sum("n")).toPandas()
-    seeds, entry = np.unique(items.seeds, return_inverse=True)
-    total = np.zeros(len(seeds), np.int64)
-    total[counted.iloc[:, 0]] = counted.iloc[:, 1]
-    return total[entry]
-
-
 def _leaks_column(items: Items, docs: DataFrame):
     """Column function: the items of one block of which a text holds a copy."""
     shared = docs.sparkSession.sparkContext.broadcast(items)
@@ -144,7 +118,7 @@ def with_leaks(docs: DataFrame, items: DataFrame, into: str = "leaks") -> DataFr
     reported.  Null and empty texts hold none.  Items without text or with fewer than three words are not looked for,
     and repeated items are one.  Rows of ``docs`` stay as they are; a column named ``into`` is replaced.
     """
-    found = [_leaks_column(block.rarer_half(seed_frequency(docs, block)), docs)("text") for block in _item_blocks(items)]
+    found = [_leaks_column(block, docs)("text") for block in _item_blocks(items)]
     empty = F.array().cast("array<struct<item_id long, share double>>")
     return docs.withColumn(into, F.concat(*found) if found else empty)
 

@@ -36,3 +36,17 @@ def test_finds_copies_and_leaves_others(spark):
     assert got[1, 0] == 1 and 0.7 < got[2, 1] < 1
     assert benchmarks.with_leaks(table, asked.limit(0)).where("size(leaks) > 0").count() == 0
     assert benchmarks.with_leaks(table.limit(0), asked).count() == 0
+
+
+def test_finds_copies_that_keep_few_seeds(spark):
+    pick = random.Random(8)
+    words = lambda n: [f"w{pick.randrange(5000)}" for _ in range(n)]
+    alone, beside, short, longer = words(40), words(40), words(5), words(40)
+    every_fifth = lambda item: [f"new{i}" if i % 5 == 4 else w for i, w in enumerate(item)]
+    added = longer[:6] + [w for pair in zip(longer[6:], words(34)) for w in pair][:50] + longer[31:]
+    docs = [(1, words(30) + every_fifth(alone) + words(30)), (2, words(9) + every_fifth(beside)), (3, beside),
+            (4, words(20) + short[:3] + ["new"] + short[4:] + words(20)), (5, words(20) + added + words(20))]
+    table = spark.createDataFrame([(i, " ".join(w)) for i, w in docs], "doc_id long, text string")
+    asked = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate([alone, beside, short, longer])], "item_id long, text string")
+    got = {(r["doc_id"], x["item_id"]): x["share"] for r in benchmarks.with_leaks(table, asked).collect() for x in r["leaks"]}
+    assert got == {(1, 0): 57 / 80, (2, 1): 57 / 80, (3, 1): 1, (4, 2): 0.7, (5, 3): 55 / 80}
