@@ -5,7 +5,8 @@ positions with the smallest hashes form a Cartesian tree, and each of its nodes
 stretches that lie in the node's subtree and hold the node's position: a compact window
 ``(low, at, high)``.  So few windows cover every stretch of a text.  Stretches with the
 same signature under two hash functions lie in windows that overlap, which an interval join finds.
-Documents that share such a pair are compared with the first of them, word run by word run.
+Documents that share such a pair are compared with the first of them by chains of equal n-grams,
+which bridge changed, added and missing words.
 """
 
 from __future__ import annotations
@@ -103,10 +104,10 @@ def _in_several(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def candidate_passages(windows: DataFrame) -> DataFrame:
-    """``(doc_id, low, high, first_id, shift)``: places that may repeat the first document with the same two signatures.
+    """``(doc_id, first_id, low, high, first_low, first_high, places)``: where a document may repeat the first with the same two signatures.
 
-    ``shift`` is the way from a place in the document to that in the first one.  Windows of neighbouring
-    signatures with one shift are joined to one place.
+    The bounds hold all such places of the two documents.  ``places`` are ``(low, shift)``, and ``shift`` is the way from
+    a place in the document to that in the first one.
     """
     shared = written(_in_several(windows, "hash", "signature").drop("first"), "shared-windows")
     one, two = (shared.where(F.col("hash") % 2 == part).select(
@@ -117,36 +118,64 @@ def candidate_passages(windows: DataFrame) -> DataFrame:
             .where((low <= F.least("at0", "at1")) & (high >= F.greatest("at0", "at1")) & (high - low + 1 >= WIDTH))
             .select("doc_id", "band", "signature0", "signature1", F.col("at0").alias("at"), low.alias("low"), high.alias("high")))
     pairs = _in_several(both, "band", "signature0", "signature1").where("doc_id > first.doc_id")
-    shift = F.col("first.at") - F.col("at")
-    low, high = F.greatest(F.col("low"), F.col("first.low") - shift), F.least(F.col("high"), F.col("first.high") - shift)
-    return (pairs.select("doc_id", F.col("first.doc_id").alias("first_id"), shift.alias("shift"), low.alias("low"), high.alias("high"))
-            .where(F.col("high") - F.col("low") + 1 >= WIDTH)
-            .groupBy("doc_id", "first_id", "shift").agg(F.min("low").alias("low"), F.max("high").alias("high")))
+    return pairs.groupBy("doc_id", F.col("first.doc_id").alias("first_id")).agg(
+        F.min("low").alias("low"), F.max("high").alias("high"), F.min("first.low").alias("first_low"), F.max("first.high").alias("first_high"),
+        F.sort_array(F.collect_set(F.struct("low", (F.col("first.at") - F.col("at")).alias("shift")))).alias("places"))
 
 
-def matching_parts(same: np.ndarray, least: int = WIDTH) -> list[tuple[int, int]]:
-    """Parts ``(start, end)`` of ``least`` or more places in which at least six of seven places are true.
+def equal_runs(own: np.ndarray, first: np.ndarray, lows: np.ndarray, shifts: np.ndarray) -> list[tuple[int, int, int]]:
+    """``(start, first_start, length)`` of the runs of n-grams that both texts hold in the same order.
 
-    With six of seven n-grams alike, two aligned passages have a Jaccard index of 0.75.  An agreement counts 1 and a
-    difference -6; a part runs from where the sum leaves 0 to where it is highest.
+    Of several equal n-grams in ``first``, the one nearest to the shift that holds from the last of ``lows`` on is taken.
     """
-    parts, total, best, start, end = [], 0, 0, 0, 0
-    cuts = [0, *(np.flatnonzero(np.diff(same)) + 1).tolist(), len(same)]
-    for low, high in zip(cuts[:-1], cuts[1:]):
-        if high > low and same[low]:
-            if total <= 0:
-                total = best = 0
-                start = low
-            total += high - low
-            if total > best:
-                best, end = total, high
-        else:
-            total -= 6 * (high - low)
-            if total <= 0:
-                parts.append((start, end))
-    if total > 0:
-        parts.append((start, end))
-    return [(a, b) for a, b in dict.fromkeys(parts) if b - a >= least]
+    order = np.argsort(first, kind="stable")
+    values = first[order]
+    low, high = np.searchsorted(values, own, "left"), np.searchsorted(values, own, "right")
+    at = np.flatnonzero(high > low)
+    if not len(at):
+        return []
+    low, high = low[at], high[at]
+    target = at + shifts[np.maximum(np.searchsorted(lows, at, "right") - 1, 0)]
+    keys = np.searchsorted(values, values, "left") * len(first) + order
+    near = np.searchsorted(keys, low * len(first) + np.clip(target, 0, len(first) - 1))
+    before, behind = order[np.maximum(near - 1, low)], order[np.minimum(near, high - 1)]
+    to = np.where(np.abs(before - target) < np.abs(behind - target), before, behind)
+    cuts = np.flatnonzero(np.append(True, (np.diff(at) != 1) | (np.diff(to) != 1)))
+    return list(zip(at[cuts].tolist(), to[cuts].tolist(), np.diff(np.append(cuts, len(at))).tolist()))
+
+
+def matching_parts(runs: list[tuple[int, int, int]], least: int = WIDTH) -> list[tuple[int, int, int]]:
+    """Parts ``(start, end, first_start)`` of ``least`` or more places that share 0.75 of their n-grams with the first text.
+
+    Of a and b n-grams, s shared ones are a Jaccard index of 0.75 if 7s = 3(a + b).  So a shared n-gram counts 7 and
+    every place passed in either text -3.  Runs are chained while the sum gains by it, and a part ends where its sum is
+    highest; what follows there is searched again.
+    """
+    parts = []
+    while runs:
+        totals, origins, live, peaks = [], [], [], {}
+        for k, (start, to, length) in enumerate(runs):
+            total, origin, reached = length, k, []
+            for p in live:
+                own_step = start - runs[p][0] - runs[p][2] + 1
+                if totals[p] + 4 - 3 * own_step > 0:
+                    reached.append(p)
+                    step = to - runs[p][1] - runs[p][2] + 1
+                    cut = max(1 - step, 0)  # places of the first text that the run before has taken
+                    joined = totals[p] + 6 - 3 * (own_step + step + 2 * cut) + length - cut
+                    if cut < length and joined > total:
+                        total, origin = joined, origins[p]
+            totals.append(total)
+            origins.append(origin)
+            live = [*reached, k]
+            if origin not in peaks or total > totals[peaks[origin]]:
+                peaks[origin] = k
+        for origin, peak in peaks.items():
+            start, end = runs[origin][0], runs[peak][0] + runs[peak][2]
+            if end - start >= least:
+                parts.append((start, end, runs[origin][1]))
+        runs = [run for k, run in enumerate(runs) if k > peaks[origins[k]]]
+    return parts
 
 
 def find_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -169,21 +198,25 @@ def find_repeated_passages(docs: DataFrame) -> DataFrame:
     texts = written(docs.select("doc_id", "text").join(wanted, "doc_id").mapInPandas(ngrams, "doc_id long, ngrams array<long>")
                     .dropDuplicates(["doc_id"]), "passage-ngrams")
 
-    @F.pandas_udf("array<struct<start int, end int>>")
-    def compare(own: pd.Series, first: pd.Series) -> pd.Series:
-        return pd.Series([[{"start": a, "end": b} for a, b in matching_parts(x[:len(y)] == y[:len(x)])]
-                          for x, y in zip(own, first)])
+    @F.pandas_udf("array<struct<start int, end int, first_start int>>")
+    def compare(own: pd.Series, first: pd.Series, lows: pd.Series, shifts: pd.Series) -> pd.Series:
+        return pd.Series([[{"start": a, "end": b, "first_start": c} for a, b, c in matching_parts(equal_runs(*pair))]
+                          for pair in zip(own, first, lows, shifts)])
+
+    def part_of(low: str, high: str):
+        return F.slice("ngrams", F.col(low) + 1, F.col(high) - F.col(low) + 1)
 
-    length = F.col("high") - F.col("low") + 1
-    both = (places.join(texts, "doc_id").withColumn("own", F.slice("ngrams", F.col("low") + 1, length)).drop("ngrams")
+    both = (places.join(texts, "doc_id").withColumn("own", part_of("low", "high")).drop("ngrams")
             .join(texts.withColumnRenamed("doc_id", "first_id"), "first_id")
-            .withColumn("other", F.slice("ngrams", F.col("low") + F.col("shift") + 1, length)).drop("ngrams"))
-    start = F.col("low") + F.col("part.start")
+            .withColumn("other", part_of("first_low", "first_high")).drop("ngrams"))
+    lows = F.transform("places", lambda x: x["low"] - F.col("low"))
+    shifts = F.transform("places", lambda x: x["shift"] + F.col("low") - F.col("first_low"))
     before = Window.partitionBy("doc_id", "first_id").orderBy("start", F.desc("end"), "first_start").rowsBetween(
         Window.unboundedPreceding, -1)
-    return (both.select("doc_id", "first_id", "shift", "low", F.explode(compare("own", "other")).alias("part"))
-            .select("doc_id", start.alias("start"), (F.col("low") + F.col("part.end") + SHINGLE_WORDS - 1).alias("end"), "first_id",
-                    (start + F.col("shift")).alias("first_start"))
+    return (both.select("doc_id", "first_id", "low", "first_low", F.explode(compare("own", "other", lows, shifts)).alias("part"))
+            .select("doc_id", (F.col("low") + F.col("part.start")).alias("start"),
+                    (F.col("low") + F.col("part.end") + SHINGLE_WORDS - 1).alias("end"), "first_id",
+                    (F.col("first_low") + F.col("part.first_start")).alias("first_start"))
             .withColumn("reached", F.coalesce(F.max("end").over(before), F.lit(0))).where("end > reached").drop("reached"))
 
 

@@ -20,10 +20,29 @@ def test_windows_cover_every_stretch_once():
                 assert len(at) == 1 and values[at[0][1]] == values[i:j + 1].min()
 
 
+def _parts(own, first):
+    return passages.matching_parts(passages.equal_runs(own, first, np.array([0]), np.array([0])))
+
+
 def test_matching_parts():
     same = np.array([True] * 60 + [False] * 5 + [True] * 60 + [False] * 80 + [True] * 30)
-    assert passages.matching_parts(same) == [(0, 125)]
-    assert passages.matching_parts(np.zeros(80, bool)) == [] == passages.matching_parts(np.zeros(0, bool))
+    own = np.arange(len(same))
+    assert _parts(own, np.where(same, own, -1)) == [(0, 125, 0)]
+    assert _parts(np.arange(80), np.full(80, -1)) == [] == _parts(own[:0], own[:0])
+    same = np.array([True] * 300 + [False] * 40 + [True] * 55)  # the long part does not hide the short one
+    own = np.arange(len(same))
+    assert _parts(own, np.where(same, own, -1)) == [(0, 300, 0), (340, 395, 340)]
+
+
+def test_added_and_missing_words(spark):
+    pick = random.Random(3)
+    words = lambda n: [f"w{pick.randrange(10**6)}" for _ in range(n)]
+    one, two, three = words(90), words(90), words(450)
+    added = [w for i in range(0, 450, 45) for w in [*three[i:i + 45], f"new{i}"]][:-1]
+    rows = [(1, one), (2, words(20) + one[:45] + ["new"] + one[45:] + words(9)), (3, two), (4, words(7) + two[:45] + two[46:]),
+            (5, words(30) + three), (6, words(3) + added + words(3))]
+    found = passages.find_repeated_passages(spark.createDataFrame([(i, " ".join(w)) for i, w in rows], "doc_id long, text string"))
+    assert sorted(map(tuple, found.collect())) == [(2, 20, 111, 1, 0), (4, 7, 96, 3, 0), (6, 3, 462, 5, 30)]
 
 
 def test_planted_passages(spark):
