@@ -86,10 +86,11 @@ class Best:
 
 
 def search_batch(batch: pd.DataFrame, ids: np.ndarray, queries: np.ndarray, to_pivots: np.ndarray, best: Best) -> int:
-    """Searches one sorted piece of the index; returns the number of products taken."""
+    """Searches a batch of one or more sorted pieces of the index; returns the number of products taken."""
     vectors, pivot, distance = _matrix(batch["v"]), batch["pivot"].to_numpy(), batch["distance"].to_numpy()
     names, norms, own = batch["vec_id"].to_numpy(), (vectors.astype(float)**2).sum(1), (queries.astype(float)**2).sum(1)
-    cuts = np.unique(np.concatenate([np.flatnonzero(np.diff(pivot)) + 1, np.arange(0, len(batch), ANNULUS)]))
+    seams = (np.diff(pivot) != 0) | (np.diff(distance) < 0)  # a batch may join files of the index in any order
+    cuts = np.unique(np.concatenate([np.flatnonzero(seams) + 1, np.arange(0, len(batch), ANNULUS)]))
     annuli = list(zip(cuts, np.append(cuts[1:], len(batch))))
     bounds = []
     for low, high in annuli:

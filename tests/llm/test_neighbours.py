@@ -51,6 +51,18 @@ def test_bounds_spare_far_annuli():
     assert best.scores[0].tolist() == sorted(scores.tolist(), reverse=True)[:10]
 
 
+def test_pieces_of_the_index_in_any_order():
+    import pandas as pd
+
+    points = np.random.default_rng(5).normal(size=(1400, 8))
+    points = np.rint(1000 * points / np.linalg.norm(points, axis=1)[:, None]).astype(np.int64)
+    to = neighbours._distances(points, points[:1])
+    index = pd.DataFrame({"vec_id": range(1400), "v": list(points), "pivot": 0, "distance": to[:, 0]}).sort_values("distance")
+    best = neighbours.Best(1, 10)
+    neighbours.search_batch(pd.concat([index[700:], index[:700]]), np.array([0]), points[:1], to[:1], best)
+    assert best.scores[0].tolist() == sorted((points[1:] @ points[0]).tolist(), reverse=True)[:10]
+
+
 def test_empty(spark):
     vectors = neighbours.quantized(spark.createDataFrame([], SCHEMA))
     assert neighbours.nearest(vectors, vectors).count() == 0
