@@ -1,8 +1,8 @@
 """Main text of web pages, without the parts that a site repeats on its pages.
 
 Each page is parsed into elements, and every structural element gets a hash of what it
-holds.  Spark counts the hashes per host.  An element whose content recurs on
-several different pages of its host belongs to the site's template and is deleted,
+holds.  Spark counts the hashes per host.  An element whose content recurs beside
+many different articles of its host belongs to the site's template and is deleted,
 as are elements that say themselves that they are no part of the article.
 """
 
@@ -21,6 +21,7 @@ from tablework.llm.storage import written
 from tablework.sources.tables import read_table
 
 LEAST_PAGES = 5
+LEAST_SHARE = 0.01
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|</[^a-zA-Z][^>]*>
     |<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+>|[^>]*+>)""", re.S | re.X)
@@ -135,18 +136,49 @@ class Page:
             holds[self.parents[number]] |= holds[number]
         return {d for d, tag, article in zip(self.digests, self.tags, holds) if tag in STRUCTURE and not article}
 
-    def article(self, repeated: set[int]) -> str:
-        """The text without ``repeated`` elements and those set apart; of the article only, if the page marks one."""
+    def _kept(self, template: set[int]) -> list[bool]:
+        """For each element whether its own text belongs to the article, without the elements ``template`` and those set apart."""
         kept, inside = [True], [False]
         for number in range(1, len(self.tags)):
             parent, tag = self.parents[number], self.tags[number]
             page_header = tag == "header" and not inside[parent]
-            template = tag in STRUCTURE and self.digests[number] in repeated
-            kept.append(kept[parent] and not (self.apart[number] or page_header or template))
+            kept.append(kept[parent] and not (self.apart[number] or page_header or number in template))
             inside.append(inside[parent] or kept[number] and tag in ARTICLE)
-        marked = any(inside)
-        return " ".join("".join(text for number, text in self.texts
-                                if kept[number] and (inside[number] or not marked)).split())
+        return [k and i for k, i in zip(kept, inside)] if any(inside) else kept
+
+    def _main(self, kept: list[bool]) -> list[int]:
+        """The elements that hold more than half of the kept text, from the outermost to the innermost."""
+        size = [0] * len(kept)
+        for number, text in self.texts:
+            if kept[number]:
+                size[number] += len(text.strip())
+        for number in range(len(size) - 1, 0, -1):
+            size[self.parents[number]] += size[number]
+        return [number for number, own in enumerate(size) if 2 * own > size[0]]
+
+    def main_text(self) -> str:
+        """The text of the innermost element that holds most of the article; the same on pages that differ around it."""
+        kept = self._kept(set())
+        main = self._main(kept)
+        within = [not main or main[-1] == 0]
+        for number in range(1, len(kept)):
+            within.append(within[self.parents[number]] or number == main[-1])
+        return " ".join("".join(text for number, text in self.texts if kept[number] and within[number]).split())
+
+    def article(self, repeated: set[int]) -> str:
+        """The text without ``repeated`` elements and those set apart; of the article only, if the page marks one.
+
+        A repeated element that holds most of the article stays with all that is in it, which recurs with it.
+        """
+        template = {n for n, (tag, digest) in enumerate(zip(self.tags, self.digests)) if tag in STRUCTURE and digest in repeated}
+        kept = self._kept(set())
+        if template:
+            stays = template.intersection(self._main(kept))
+            for number in range(min(stays, default=len(kept)), len(kept)):
+                if self.parents[number] in stays:
+                    stays.add(number)
+            kept = self._kept(template - stays)
+        return " ".join("".join(text for number, text in self.texts if kept[number]).split())
 
 
 def host(url):
@@ -158,8 +190,10 @@ def extract_articles(pages: DataFrame, least_pages: int = LEAST_PAGES) -> DataFr
     """``(page_id, url, text)`` for every row of ``pages (page_id, url, html)``.
 
     The text has its character references decoded and every run of white space, also between blocks, made
-    one space.  An element is deleted as part of the template if pages with at least ``least_pages``
-    different contents of one host hold it; paragraphs and headings are only deleted with such an element.
+    one space.  An element is deleted as part of the template if it stands on pages with at least ``least_pages``
+    different articles of one host, and with ``LEAST_SHARE`` of all its articles, so that lists and tables that recur
+    by chance on a large host stay.  An element that holds most of a page's article always stays.  Paragraphs and
+    headings are only deleted with an element of the template.
     Null and empty pages have an empty text; pages without a host count as one host's.  Repeated rows
     and repeated ids stay, and other columns are left out.
     """
@@ -167,15 +201,21 @@ def extract_articles(pages: DataFrame, least_pages: int = LEAST_PAGES) -> DataFr
 
     def structure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [(h, p, xxhash.xxh3_64_intdigest((s or "").encode("utf-8", "surrogatepass")) - (1 << 63), d)
-                     for h, p, s in zip(batch["host"], batch["page"], batch["html"]) for d in Page(s).structure()]
-            yield pd.DataFrame(found, columns=["host", "page", "content", "element"])
+            found = []
+            for h, p, s in zip(batch["host"], batch["page"], batch["html"]):
+                page = Page(s)
+                content = xxhash.xxh3_64_intdigest(page.main_text().encode("utf-8", "surrogatepass")) - (1 << 63)
+                found += [(h, p, content, d) for d in [None, *page.structure()]]  # None counts the host's articles
+            yield pd.DataFrame({name: pd.Series([row[k] for row in found], dtype=object if name in ("host", "element") else "int64")
+                                for k, name in enumerate(["host", "page", "content", "element"])})
 
     elements = written(
         pages.select(F.coalesce(host("url"), F.lit("")).alias("host"), "page", "html")
         .mapInPandas(structure, "host string, page long, content long, element long"), "page-elements")
-    template = (elements.select("host", "element", "content").distinct()
-                .groupBy("host", "element").count().where(F.col("count") >= least_pages).select("host", "element"))
+    counts = elements.select("host", "element", "content").distinct().groupBy("host", "element").count()
+    articles = counts.where("element is null").select("host", F.col("count").alias("articles"))
+    template = (counts.where(F.col("element").isNotNull() & (F.col("count") >= least_pages)).join(articles, "host")
+                .where(F.col("count") >= LEAST_SHARE * F.col("articles")).select("host", "element"))
     repeated = (elements.select("host", "element", "page").join(template, ["host", "element"])
                 .groupBy("page").agg(F.collect_set("element").alias("repeated")))
 

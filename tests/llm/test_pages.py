@@ -37,6 +37,19 @@ def test_repeated_elements_go(spark):
     assert extract_articles(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+def test_repeated_parts_of_articles_stay(spark):
+    body = "<div><p>A long story that is told in full here.</p><ul><li>Yes</li></ul></div>"
+    rows = [(i, f"http://a.example/{i}", f"<div>menu {i}</div>{body}") for i in range(6)]  # one article, six addresses
+    listed = "<article><p>own text {0}</p><table><tr><td>Yes</td></tr></table></article>"
+    plain = "<article><p>own text {0}</p></article>"
+    rows += [(100 + i, f"http://b.example/{i}", (listed if i < 6 else plain).format(i)) for i in range(700)]
+    posts = "<div>first {0} has very many words of its own, {0} and {0}, and goes on for longer than the story does</div>"
+    rows += [(1000 + i, f"http://c.example/{i}", body + posts.format(i)) for i in range(6)] + [(1010, "http://c.example/story", body)]
+    text = {r["page_id"]: r["text"] for r in extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    story = "A long story that is told in full here. Yes"
+    assert text[3] == f"menu 3 {story}" and text[102] == "own text 2 Yes" and text[1010] == story
+
+
 def test_deep_and_long_page():
     source = "<div>" * 20_000 + "x" + "</div>" * 20_000 + "<p>word</p>" * 20_000
     assert Page(source).article(set()).startswith("x word word")
