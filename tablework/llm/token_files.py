@@ -8,6 +8,7 @@ documents in it.  Those columns are the index: they find a document or a range o
 
 from __future__ import annotations
 
+import functools
 import os
 from collections.abc import Callable, Iterable, Iterator
 
@@ -23,7 +24,7 @@ from tablework.sources.tables import read_table
 
 BLOCK_IDS = 1 << 16
 END_ID = 1
-_KNOWN_WORDS = 1 << 20
+_KNOWN_WORDS = 1 << 21
 _BLOCK_SCHEMA = ("shard int, block int, first long, n_ids int, planes array<binary>, "
                  "pieces array<struct<doc_id: long, document: long, part: int, ends: boolean, n_ids: int>>")
 _ARROW_SCHEMA = pa.schema([
@@ -37,11 +38,12 @@ def word_vocabulary_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+@functools.cache
 def word_encoder(path: str) -> Callable[[str], bytes]:
     """A function from a text to its ids as little-endian 32-bit integers.
 
-    The tokenizer must drop white space and so encode each word for itself; each word
-    is then encoded once and looked up afterwards.
+    The tokenizer must drop white space and capitals, and so encode each word for itself.  Each word
+    is then encoded once and looked up afterwards, also by later tasks of the same Python process.
     """
     from tokenizers import Tokenizer
 
@@ -50,19 +52,25 @@ def word_encoder(path: str) -> Callable[[str], bytes]:
     def ids(text: str) -> bytes:
         return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    if ids("a b\nc ") != ids("a") + ids("b") + ids("c"):
-        raise ValueError(f"{path} encodes white space, so words can't be encoded one by one")
+    if ids("a B.\nc ") != ids("a") + ids("b") + ids(".") + ids("c"):
+        raise ValueError(f"{path} keeps white space or capitals, so words can't be encoded one by one")
 
     class Words(dict):
         def __missing__(self, word: str) -> bytes:
             if len(self) >= _KNOWN_WORDS:
                 self.clear()
-            found = ids(word)
+                self[""] = b""
+            if word[-1] in ".,!?" and word[-2:-1].isalpha():
+                found = self[word[:-1]] + self[word[-1]]
+            elif word.isascii() and word.isalpha() and not word.islower():
+                found = self[word.lower()]
+            else:
+                found = ids(word)
             if len(word) < 64:
                 self[word] = found
             return found
 
-    words = Words()
+    words = Words({"": b""})
     return lambda text: b"".join(map(words.__getitem__, text.replace("\n", " ").split(" ")))
 
 
@@ -88,7 +96,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int =
     """Encodes ``docs (doc_id, text)`` and writes the blocks to ``path``, a Parquet folder.
 
     Every document ends with ``end_id``; a null or empty text is that id alone.  Documents with equal ids (or without one;
-    these come first) are ordered by text.  Repeated rows are repeated documents, other columns are ignored, and an
+    these come first) are ordered by their texts' hashes.  Repeated rows are repeated documents, other columns are ignored, and an
     empty table gives no blocks.  A text of any length is cut at block borders.
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,7 +127,8 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int =
         if held:
             yield packed()
 
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id", "text").sortWithinPartitions("doc_id", "text")
+    place = ["doc_id", F.xxhash64("text")]
+    ordered = docs.select("doc_id", "text").repartitionByRange(*place).sortWithinPartitions(*place)
     # The planes are compressed already.
     ordered.mapInArrow(pack, _BLOCK_SCHEMA).write.option("compression", "none").parquet(path)
 
@@ -133,8 +142,8 @@ def _shards(blocks: DataFrame) -> DataFrame:
 
 
 def _placed(blocks: DataFrame, shards: DataFrame) -> DataFrame:
-    """The blocks with ``start``, the place of their first id in the whole run."""
-    return blocks.join(shards, "shard").withColumn("start", F.col("first") + F.col("offset"))
+    """The blocks with ``start``, the place of their first id in the whole run.  There is one shard per written file."""
+    return blocks.join(F.broadcast(shards), "shard").withColumn("start", F.col("first") + F.col("offset"))
 
 
 def read_ids(spark: SparkSession, path: str, low: int, high: int) -> DataFrame:
