@@ -9,6 +9,8 @@ a pandas UDF, so Python runs once per batch, not once per row.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column
@@ -72,3 +74,15 @@ def geodesic_distance(lat1: Column, lon1: Column, lat2: Column, lon2: Column) ->
     """Column of WGS-84 distances in metres; null where a coordinate is null or it does not converge."""
     d = _vincenty_udf(lat1, lon1, lat2, lon2)
     return F.when(F.isnan(d), F.lit(None).cast("double")).otherwise(d)
+
+
+def initial_heading(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
+    """Degrees clockwise from north, to 4 decimals, in which the great circle to the second point starts.
+
+    Null where a coordinate is null or the points are equal or opposite to within a millionth of a degree.
+    """
+    a, b, d = F.radians(lat1), F.radians(lat2), F.radians(lon2 - lon1)
+    east, north = F.sin(d) * F.cos(b), F.cos(a) * F.sin(b) - F.sin(a) * F.cos(b) * F.cos(d)
+    turn = F.degrees(F.atan2(east, north))
+    # The two parts together are the sine of the distance.
+    return F.when(F.hypot(east, north) > math.radians(1e-6), F.round(F.when(turn < 0, turn + 360).otherwise(turn), 4) % 360)

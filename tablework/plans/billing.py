@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablework.operators.ordered import latest_before
 from tablework.operators.relational import latest_per_key, ntz_micros, one_per_key, remove_matching_rows
 from tablework.sources.tables import read_table
 from tablework.session import run_folder
@@ -331,3 +332,26 @@ SELECT imsi, CASE WHEN operator_id IS NULL THEN 'UNKNOWN' WHEN operator_id = 'OP
                   ELSE operator_id END AS operator_id, activated_at
 FROM subscribers WHERE imsi IS NOT NULL
 """
+
+
+def operator_settlement(spark: SparkSession, folder: str) -> DataFrame:
+    """Charges, amount and SIMs per month and operator that held the SIM when it was used.
+
+    Charges of SIMs that nobody held at the time form a group with a null operator.
+    """
+    used = one_per_key(read_table(spark, folder, "charges").select("charge_id", "imsi", "amount", "charged_at"), ["charge_id"]).dropna(
+        subset=["imsi", "amount"])
+    holders = (read_table(spark, folder, "subscribers").where(F.col("operator_id").isNotNull())
+               .groupBy("imsi", "activated_at").agg(F.min("operator_id").alias("operator_id")))
+    settled = latest_before(used, holders, ["imsi"], "charged_at", "activated_at", "holder", F.to_date)
+    return settled.groupBy(F.col("holder.operator_id").alias("operator_id"), F.trunc("charged_at", "month").alias("month")).agg(
+        F.count("*").alias("charges"), F.sum("amount").alias("total_amount"), F.count_distinct("imsi").alias("sims"))
+
+
+OPERATOR_SETTLEMENT_SQL = """
+WITH c AS (SELECT DISTINCT charge_id, imsi, amount, charged_at FROM charges WHERE imsi IS NOT NULL AND amount IS NOT NULL),
+     h AS (SELECT imsi, activated_at, MIN(operator_id) AS operator_id FROM subscribers WHERE operator_id IS NOT NULL GROUP BY 1, 2)
+SELECT h.operator_id, CAST(date_trunc('month', charged_at) AS DATE) AS month, COUNT(*) AS charges,
+       CAST(SUM(amount) AS BIGINT) AS total_amount, COUNT(DISTINCT c.imsi) AS sims
+FROM c ASOF LEFT JOIN h ON c.imsi = h.imsi AND c.charged_at >= h.activated_at GROUP BY 1, 2
+"""

@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import udtf
 
-from tablework.functions.geodesy import geodesic_distance
+from tablework.functions.geodesy import geodesic_distance, initial_heading
 from tablework.operators.relational import intersect_by_key, one_per_key, range_lookup
+from tablework.operators.similar import closest_strings
 from tablework.plans.charges import filter_within_sigma
-from tablework.session import run_folder, store_figures
+from tablework.session import cut_lineage, run_folder, store_figures
 from tablework.sources.tables import read_table
 
 # A whole token: optional digit, 1-2 letters, 1-4 digits, 1-3 letters.
@@ -309,3 +310,30 @@ WITH s AS (SELECT DISTINCT callsign FROM qso_records WHERE callsign IS NOT NULL)
 SELECT p.callsign, p.prefix, r.country FROM p
 JOIN r ON p.prefix <= r.upper_bound AND (r.lo IS NULL OR p.prefix > r.lo)
 """
+
+
+def callsign_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """For every token that is no recorded call sign, the closest recorded one within two edits."""
+    recorded = read_table(spark, folder, "qso_records").select(F.upper("callsign").alias("sign")).where(F.col("sign").isNotNull()).distinct()
+    tokens = cut_lineage(sign_tokens(read_table(spark, folder, "callsign_lines")).groupBy(F.upper("token").alias("token"))
+                         .agg(F.count("*").alias("occurrences")).join(recorded, F.col("token") == F.col("sign"), "left_anti"))
+    found = closest_strings(tokens, "token", cut_lineage(recorded), "sign")
+    return tokens.join(found, "token", "left").select("token", "occurrences", "suggestion", "distance")
+
+
+def contact_headings(spark: SparkSession, folder: str) -> DataFrame:
+    """Compass heading from each station to its contact along the great circle."""
+    q = one_per_key(read_table(spark, folder, "qso_records").select(
+        "qso_id", "callsign", "contactlat", "contactlong", "mylat", "mylong"), ["qso_id"]).dropna(
+        subset=["contactlat", "contactlong", "mylat", "mylong"])
+    return q.select("qso_id", "callsign", initial_heading(*map(F.col, ("mylat", "mylong", "contactlat", "contactlong"))).alias("heading"))
+
+
+CONTACT_HEADINGS_SQL = """
+WITH q AS (SELECT DISTINCT qso_id, callsign, radians(mylat) AS a, radians(contactlat) AS b, radians(contactlong - mylong) AS d
+           FROM qso_records WHERE mylat + mylong + contactlat + contactlong IS NOT NULL),
+     v AS (SELECT qso_id, callsign, sin(d) * cos(b) AS y, cos(a) * sin(b) - sin(a) * cos(b) * cos(d) AS x FROM q)
+SELECT qso_id, callsign, CASE WHEN sqrt(x * x + y * y) > radians(0.000001)
+                              THEN round(degrees(atan2(y, x)) + CASE WHEN y < 0 THEN 360 ELSE 0 END, 4) % 360 END AS heading
+FROM v
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablework.operators.ordered import previous_in_order, top_k_per_key, trailing_sums
@@ -237,37 +237,37 @@ def daily_unique_sims_approx(spark: SparkSession, folder: str, rsd: float = 0.05
             .agg(F.approx_count_distinct("imsi", rsd).cast("bigint").alias("sims")))
 
 
-def estimate_totals(df: DataFrame, id_col: str, value: str, fraction: float, seed: str = "estimate"):
-    """Count, sum and mean of ``value`` from a repeatable Bernoulli sample, with 95 % normal bounds.
+CERTAIN_AMOUNT = 10_000
 
-    Each row is sampled with probability ``fraction``, decided by a hash of
-    its id.  Totals use the Horvitz-Thompson estimator with its unbiased
-    variance estimate; the mean is the sample mean with a finite-population
-    correction.  Returns a list of ``(measure, estimate, low, high)``.
+
+def estimate_totals(df: DataFrame, id_col: str, value: str, fraction: float, seed: str = "estimate", certain: Column | None = None):
+    """Count, sum and mean of ``value`` from a repeatable sample, with 95 % normal bounds.
+
+    Rows for which ``certain`` is true are all held and stand for themselves.  Each other row is sampled with
+    probability ``fraction``, decided by a hash of its id.  Totals use the Horvitz-Thompson estimator with its
+    unbiased variance estimate; the mean is the quotient of both, its error taken from the residuals.
+    Returns a list of ``(measure, estimate, low, high)``.
     """
-    s = df.where(hash_unit(id_col, seed=seed) < fraction)
+    held = certain if certain is not None else F.lit(False)
     a = F.col(value).cast("double")
-    r = s.agg(F.count("*").alias("n"), F.sum(a).alias("sy"), F.sum(a * a).alias("syy")).first()
+    r = df.where(held | (hash_unit(id_col, seed=seed) < fraction)).agg(
+        F.count_if(held).alias("nc"), F.sum(F.when(held, a)).alias("sc"), F.count_if(~held).alias("n"),
+        F.sum(F.when(~held, a)).alias("sy"), F.sum(F.when(~held, a * a)).alias("syy")).first()
     n, sy, syy = r["n"], r["sy"] or 0.0, r["syy"] or 0.0
-    p, z = fraction, 1.959963984540054
-    scale = (1 - p) / (p * p)
-    count_est, count_se = n / p, math.sqrt(n * scale)
-    sum_est, sum_se = sy / p, math.sqrt(syy * scale)
-    if n > 1:
-        mean = sy / n
-        var = max((syy - n * mean * mean) / (n - 1), 0.0)
-        mean_se = math.sqrt(var / n * (1 - p))
-    else:
-        mean, mean_se = (sy / n if n else float("nan")), float("nan")
-    return [("count", count_est, count_est - z * count_se, count_est + z * count_se),
-            ("sum", sum_est, sum_est - z * sum_se, sum_est + z * sum_se),
-            ("mean", mean, mean - z * mean_se, mean + z * mean_se)]
+    z, scale = 1.959963984540054, (1 - fraction) / (fraction * fraction)
+    count, total = r["nc"] + n / fraction, (r["sc"] or 0.0) + sy / fraction
+    mean = total / count if count else float("nan")
+    residuals = max(syy - 2 * mean * sy + n * mean * mean, 0.0) if count else 0.0
+    return [(name, estimate, estimate - z * error, estimate + z * error) for name, estimate, error in (
+        ("count", count, math.sqrt(n * scale)), ("sum", total, math.sqrt(syy * scale)),
+        ("mean", mean, math.sqrt(residuals * scale) / count if count else float("nan")))]
 
 
 def charge_total_estimate(spark: SparkSession, folder: str, fraction: float = 0.1) -> DataFrame:
-    """Charge count, amount sum and mean estimated from a ten percent hash sample."""
+    """Charge count, amount sum and mean from all large charges and a ten percent sample of the others."""
     d = distinct_charges(spark, folder, "amount").where(F.col("amount").isNotNull())
-    rows = estimate_totals(d, "charge_id", "amount", fraction)
+    large = (F.col("amount") >= CERTAIN_AMOUNT) | (F.col("amount") <= -CERTAIN_AMOUNT)
+    rows = estimate_totals(d, "charge_id", "amount", fraction, certain=large)
     return spark.createDataFrame(rows, "measure string, estimate double, low double, high double")
 
 
@@ -441,3 +441,45 @@ def charge_mean_bootstrap(spark: SparkSession, folder: str, replicates: int = 50
     per = weighted.groupBy("replicate").agg(F.sum(F.col("w") * F.col("amount")).alias("s"), F.sum("w").alias("n"))
     rows = [(r["replicate"], (r["s"] / r["n"]) if r["n"] else None) for r in per.collect()]
     return spark.createDataFrame(rows, "replicate int, mean double")
+
+
+def charge_audit_sample(spark: SparkSession, folder: str, size: int = 1000) -> DataFrame:
+    """Exactly ``size`` charges, or all if there are fewer, each with the same chance.
+
+    These are the charges whose ids have the smallest hashes, so the order of the table doesn't matter.  Each task sends on its own
+    ``size`` smallest; the ids found pick their rows from the table.
+    """
+    source = read_table(spark, folder, "charges").select("charge_id", "imsi", "item", "amount", "charged_at")
+    drawn = source.select("charge_id").distinct().orderBy(hash_unit("charge_id", seed="audit"), "charge_id").limit(size)
+    return one_per_key(source.join(F.broadcast(drawn), "charge_id", "left_semi"), ["charge_id"])
+
+
+def chi_square_tail(statistic: Column, half_freedom: int) -> Column:
+    """Chance of a chi-square value above ``statistic`` with ``2 * half_freedom`` degrees of freedom."""
+    half = statistic / 2
+    terms = [half ** k / math.factorial(k) for k in range(half_freedom)]
+    return F.exp(-half) * sum(terms[1:], F.lit(terms[0]) if half_freedom == 1 else terms[0])
+
+
+def charge_first_digit_test(spark: SparkSession, folder: str) -> DataFrame:
+    """First digits of charge amounts against Benford's law, with a chi-square test."""
+    amounts = distinct_charges(spark, folder, "amount").where("amount <> 0")
+    digit = F.left(F.ltrim(F.col("amount").cast("string"), F.lit("-")), F.lit(1)).cast("int")
+    found = amounts.groupBy(digit.alias("digit")).agg(F.count("*").alias("observed"))
+    # Nine rows.
+    everything = Window.partitionBy()
+    law = spark.range(1, 10).select(F.col("id").cast("int").alias("digit")).join(found, "digit", "left").select(
+        "digit", F.coalesce("observed", F.lit(0)).alias("observed"),
+        (F.sum("observed").over(everything) * F.log10(1 + 1 / F.col("digit"))).alias("expected"))
+    tested = law.withColumn("statistic", F.sum((F.col("observed") - F.col("expected")) ** 2 / F.col("expected")).over(everything))
+    return tested.where("expected > 0").withColumn("p_value", F.round(chi_square_tail(F.col("statistic"), 4), 6))
+
+
+CHARGE_FIRST_DIGIT_TEST_SQL = """
+WITH a AS (SELECT DISTINCT charge_id, amount FROM charges WHERE amount <> 0),
+     f AS (SELECT CAST(left(ltrim(CAST(amount AS VARCHAR), '-'), 1) AS INTEGER) AS digit FROM a),
+     e AS (SELECT CAST(d AS INTEGER) AS digit, (SELECT COUNT(*) FROM f WHERE f.digit = d) AS observed,
+                  (SELECT COUNT(*) FROM f) * log10(1 + 1 / d) AS expected FROM range(1, 10) r(d)),
+     s AS (SELECT *, SUM((observed - expected) * (observed - expected) / expected) OVER () AS statistic FROM e WHERE expected > 0)
+SELECT *, round(exp(-statistic / 2) * (1 + statistic / 2 + statistic ** 2 / 8 + statistic ** 3 / 48), 6) AS p_value FROM s
+"""

@@ -11,7 +11,8 @@ from pyspark.ml.stat import ChiSquareTest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablework.functions.accesslog import USAGE_LOG_PATTERN, parse_access_log
+from tablework.functions.accesslog import USAGE_LOG_PATTERN, event_time_utc, parse_access_log
+from tablework.operators.ordered import latest_before, previous_in_order
 from tablework.sources.tables import read_table
 from tablework.session import cut_lineage, run_folder
 
@@ -208,3 +209,39 @@ def short_lines_by_first_word(spark: SparkSession, folder: str, max_length: int
 SHORT_LINES_BY_FIRST_WORD_SQL = """
 SELECT split_part(line, ' ', 1) AS key, line FROM access_log WHERE length(line) < 20
 """
+
+
+VISIT_GAP = "30 minutes"
+
+
+def log_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits: requests of one client with at most half an hour between them.
+
+    Requests of one second are summed up first.  The gaps are then found inside ``(ip, hour)``, and each request takes the
+    latest visit start before it, so a crawler's requests are spread over tasks and a visit may cross any border.
+    """
+    rows = parsed_log(spark, folder).withColumn("at", event_time_utc(F.col("date_time"))).where(F.col("at").isNotNull())
+    moments = rows.groupBy("ip", "at").agg(
+        F.count("*").alias("requests"), F.sum("content_size").alias("bytes"), F.count_if(F.col("response_code") >= 400).alias("errors"),
+        F.min("endpoint").alias("endpoint"))
+    hour = lambda t: F.date_trunc("hour", t)
+    spaced = cut_lineage(previous_in_order(moments, "ip", ["at"], "at", "before", hour(F.col("at"))))
+    starts = spaced.where(F.col("before").isNull() | (F.col("at") - F.expr(f"INTERVAL {VISIT_GAP}") > F.col("before"))).select(
+        "ip", F.col("at").alias("visit_start"))
+    placed = latest_before(spaced.drop("before"), starts, ["ip"], "at", "visit_start", "visit", hour)
+    edge = F.struct("at", "endpoint")
+    return placed.groupBy("ip", F.col("visit.visit_start").alias("visit_start")).agg(
+        F.max("at").alias("visit_end"), F.sum("requests").alias("requests"), F.sum("bytes").alias("bytes"), F.sum("errors").alias("errors"),
+        F.min(edge)["endpoint"].alias("entry_endpoint"), F.max(edge)["endpoint"].alias("exit_endpoint"))
+
+
+LOG_VISITS_SQL = f"""
+WITH p AS (SELECT *, CAST(try_strptime(date_time, '%d/%b/%Y:%H:%M:%S %z') AT TIME ZONE 'UTC' AS TIMESTAMP) AS t FROM ({PARSED_LOG_SQL})),
+     g AS (SELECT *, CASE WHEN t - LAG(t) OVER (PARTITION BY ip ORDER BY t) <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS starts
+           FROM p WHERE t IS NOT NULL),
+     v AS (SELECT *, SUM(starts) OVER (PARTITION BY ip ORDER BY t) AS visit FROM g)
+SELECT ip, MIN(t) AS visit_start, MAX(t) AS visit_end, COUNT(*) AS requests, CAST(SUM(content_size) AS BIGINT) AS bytes,
+       COUNT(*) FILTER (WHERE response_code >= 400) AS errors, MIN({{'t': t, 'e': endpoint}}).e AS entry_endpoint,
+       MIN({{'t': -epoch_us(t), 'e': endpoint}}).e AS exit_endpoint
+FROM v GROUP BY ip, visit
+"""

@@ -13,7 +13,7 @@ import math
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LinearSVC, LogisticRegression,
-                                       MultilayerPerceptronClassifier, RandomForestClassifier)
+                                       MultilayerPerceptronClassifier, OneVsRest, RandomForestClassifier)
 from pyspark.ml.clustering import BisectingKMeans, GaussianMixture, KMeans
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator, RegressionEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -28,8 +28,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablework.operators.relational import hash_unit
-from tablework.session import store_figures
+from tablework.operators.ordered import top_k_per_key
+from tablework.operators.relational import consecutive_index, hash_unit
+from tablework.session import cut_lineage, store_figures
 from tablework.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -413,3 +414,115 @@ WITH c AS (SELECT operator_id, COUNT(*) AS rows FROM subscribers WHERE operator_
 SELECT operator_id, rows, ix AS index,
        list_transform(range(k - 1), lambda j: CAST(CASE WHEN j = ix THEN 1 ELSE 0 END AS DOUBLE)) AS onehot FROM i
 """
+
+
+def embedding_one_vs_rest(spark: SparkSession, folder: str, penalty: float = 0.005) -> DataFrame:
+    """One two-class logistic model per label, minimising mean log-loss + penalty * |w|^2; the surest one names the class."""
+    e = read_table(spark, folder, "embeddings").where(F.col("embedding").isNotNull()).select(
+        "vec_id", "label", array_to_vector(F.col("embedding").cast("array<double>")).alias("features"))
+    classes = [r["label"] for r in e.select("label").dropna().distinct().orderBy("label").collect()]
+    if not classes:
+        return e.select("vec_id", "label", F.lit(None).cast("int").alias("prediction"), F.lit(None).cast("double").alias("probability"))
+    names = F.array(*[F.lit(c) for c in classes])
+    training = e.dropna(subset=["label"]).withColumn("y", (F.array_position(names, F.col("label")) - 1).cast("double"))
+    one = LogisticRegression(regParam=2 * penalty, elasticNetParam=0.0, standardization=False, maxIter=500, tol=1e-9)
+    model = OneVsRest(classifier=one, labelCol="y", parallelism=4).fit(training)
+    return model.transform(e).select(
+        "vec_id", "label", names[F.col("prediction").cast("int")].alias("prediction"),
+        (1 / (1 + F.exp(-F.array_max(vector_to_array("rawPrediction"))))).alias("probability"))
+
+
+DRIVERS = ["orders", "urgent", "finished", "weekend"]
+PENALTIES = {"ridge": 0.0, "lasso": 1.0, "elastic_net": 0.8}
+
+
+def penalised_coefficients(df: DataFrame, target: str, predictors: list[str], strength: float, absolute_share: float) -> list[float]:
+    """Coefficients of standardised columns that minimise squared error / 2n + ``strength`` * (mix of absolute and squared size).
+
+    Columns without spread get 0.  The fit needs one pass, which adds up the columns' products.
+    """
+    names = [target, *predictors]
+    moments = df.agg(F.count("*").alias("n"), *[f(c).alias(f"{kind}_{c}") for c in names
+                                                for kind, f in (("mean", F.avg), ("sd", F.stddev_samp))]).first()
+    if not moments[f"sd_{target}"]:
+        return [0.0] * len(predictors)
+    # The estimator scales penalties by the target's population deviation, so squared and absolute ones are weighted apart.
+    spread = math.sqrt((moments["n"] - 1) / moments["n"])
+    absolute, squared = strength * absolute_share, strength * (1 - absolute_share) * spread
+    scaled = df.select(*[((F.col(c) - moments[f"mean_{c}"]) / (moments[f"sd_{c}"] or 1.0)).alias(c) for c in names])
+    rows = VectorAssembler(inputCols=predictors, outputCol="features").transform(scaled)
+    model = LinearRegression(labelCol=target, solver="normal", regParam=absolute + squared, standardization=False,
+                             elasticNetParam=absolute / ((absolute + squared) or 1.0), maxIter=1000, tol=1e-12).fit(rows)
+    return [0.0 if abs(c) < 1e-6 else float(c) for c in model.coefficients]
+
+
+def sales_drivers(spark: SparkSession, folder: str, strength: float = 0.3) -> DataFrame:
+    """Ridge, lasso and elastic-net regression of daily revenue on what may drive it, in standardised units."""
+    o = read_table(spark, folder, "orders").where(F.col("o_orderdate").isNotNull())
+    day = F.to_date("o_orderdate").alias("day")
+    days = cut_lineage(o.groupBy(day).agg(
+        F.sum(F.coalesce("o_totalprice", F.lit(0.0))).alias("revenue"), F.count("*").alias("orders"),
+        F.count_if(F.col("o_orderpriority") == "1-URGENT").alias("urgent"), F.count_if(F.col("o_orderstatus") == "F").alias("finished"))
+        .withColumn("weekend", F.dayofweek("day").isin(1, 7).cast("int")))
+    rows = [(penalty, name, c) for penalty, share in PENALTIES.items()
+            for name, c in zip(DRIVERS, penalised_coefficients(days, "revenue", DRIVERS, strength, share))]
+    return spark.createDataFrame(rows, "penalty string, predictor string, coefficient double")
+
+
+def service_offers(spark: SparkSession, folder: str, k: int = 10, test_share: float = 0.2) -> DataFrame:
+    """How much each SIM would use a service, from factors of explicit ratings; and the ``k`` likeliest new users of every service.
+
+    A rating is log(1 + charges).  Rows with a rating are held-out tests, rows with a place are offers.  SIMs are numbered, because the factors' keys are
+    32-bit integers.  Candidates are each SIM's unused services, so there are at most as many as SIMs times services; a SIM's services must fit in one row.
+    """
+    used = read_table(spark, folder, "charges").select("imsi", "item", "charge_id").dropna(subset=["imsi", "item"]).distinct()
+    ratings = used.groupBy("imsi", "item").agg(F.log1p(F.count("*")).alias("rating"))
+    numbered = ratings
+    for name in ("imsi", "item"):
+        numbered = numbered.join(consecutive_index(ratings.select(name).distinct(), [name], f"{name}_no"), name)
+    numbered = cut_lineage(numbered.withColumn("test", hash_unit("imsi", "item", seed="offers") < test_share))
+    training = numbered.where(~F.col("test"))
+    mean = training.agg(F.avg("rating")).first()[0]
+    if mean is None:
+        return ratings.select("item", "imsi", "rating", F.col("rating").alias("predicted"), F.lit(None).cast("int").alias("place")).limit(0)
+    als = ALS(userCol="imsi_no", itemCol="item_no", ratingCol="centred", rank=4, maxIter=15, regParam=0.05, seed=5, coldStartStrategy="drop")
+    model = als.fit(training.withColumn("centred", F.col("rating") - mean))
+    guessed = lambda rows: model.transform(rows).withColumn("predicted", F.col("prediction").cast("double") + mean)
+    tests = cut_lineage(guessed(numbered.where("test")))
+    error = tests.agg(F.sqrt(F.avg((F.col("predicted") - F.col("rating")) ** 2)), F.stddev_pop("rating")).first()
+    store_figures(spark, "service-offers", {"test rmse": error[0] or 0.0, "rmse of the mean": error[1] or 0.0})
+    services = training.groupBy("item", "item_no").agg(F.count("*").alias("users"))
+    taken = numbered.groupBy("imsi", "imsi_no").agg(F.collect_set("item").alias("taken"), F.bool_or(~F.col("test")).alias("known")).where("known")
+    catalogue = services.agg(F.collect_list(F.struct("item", "item_no")).alias("catalogue"))
+    unused = taken.crossJoin(F.broadcast(catalogue)).select("imsi", "imsi_no", F.explode(F.filter(
+        "catalogue", lambda s: ~F.array_contains(F.col("taken"), s["item"]))).alias("service")).select("imsi", "imsi_no", "service.*")
+    offers = top_k_per_key(guessed(unused), "item", [F.desc("predicted"), F.asc("imsi")], k, F.pmod(F.hash("imsi"), F.lit(32)), "place")
+    return tests.select("item", "imsi", "rating", "predicted", F.lit(None).cast("int").alias("place")).unionByName(
+        offers.select("item", "imsi", F.lit(None).cast("double").alias("rating"), "predicted", F.col("place").cast("int")))
+
+
+def event_label_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Precision, recall and F1 per event type if a user's types of a day are taken from the day before."""
+    types = read_table(spark, folder, "events").select("user_id", F.to_date("ts").alias("day"), "event_type").dropna().distinct()
+    days = types.select("user_id", "day").distinct()
+    guess = types.withColumn("day", F.date_add("day", 1)).join(days, ["user_id", "day"], "left_semi")
+    both = types.withColumn("true", F.lit(1)).unionByName(guess.withColumn("guessed", F.lit(1)), allowMissingColumns=True)
+    scored = both.groupBy("user_id", "day", "event_type").agg(F.count("true").alias("true"), F.count("guessed").alias("guessed"))
+    counts = scored.groupBy("event_type").agg(F.sum("true").alias("support"), F.sum("guessed").alias("predicted"),
+                                              F.sum(F.col("true") * F.col("guessed")).alias("hits"))
+    share = lambda part, whole: F.when(whole == 0, 0.0).otherwise(part / whole)
+    return counts.select(
+        "event_type", "support", "predicted", "hits", share(F.col("hits"), F.col("predicted")).alias("precision"),
+        share(F.col("hits"), F.col("support")).alias("recall"), share(2 * F.col("hits"), F.col("support") + F.col("predicted")).alias("f1"))
+
+
+EVENT_LABEL_SCORES_SQL = """
+WITH t AS (SELECT DISTINCT user_id, CAST(ts AS DATE) AS day, event_type FROM events
+           WHERE user_id IS NOT NULL AND ts IS NOT NULL AND event_type IS NOT NULL),
+     g AS (SELECT user_id, day + 1 AS day, event_type FROM t WHERE (user_id, day + 1) IN (SELECT (user_id, day) FROM t)),
+     c AS (SELECT COALESCE(t.event_type, g.event_type) AS event_type, COUNT(t.day) AS support, COUNT(g.day) AS predicted,
+                  COUNT(*) FILTER (WHERE t.day IS NOT NULL AND g.day IS NOT NULL) AS hits
+           FROM t FULL JOIN g ON t.user_id = g.user_id AND t.day = g.day AND t.event_type = g.event_type GROUP BY 1)
+SELECT *, CASE WHEN predicted = 0 THEN 0 ELSE hits / predicted END AS precision, CASE WHEN support = 0 THEN 0 ELSE hits / support END AS recall,
+       2 * hits / (support + predicted) AS f1 FROM c
+"""

@@ -11,9 +11,12 @@ own earlier output instead of adding to it.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 
 def read_stream(spark: SparkSession, source: str, schema: str, files_per_trigger: int = 1,
@@ -56,3 +59,21 @@ def batch_folder_writer(path: str, transform=None):
         out = transform(batch, batch_id) if transform else batch
         out.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
     return write
+
+
+def params_upto(spark: SparkSession, path: str, before: int | None = None) -> dict | None:
+    """Parameters stored by the latest batch (strictly before ``before`` when given)."""
+    try:
+        stored = spark.read.parquet(path).select("batch_id", "params")
+    except AnalysisException:
+        return None
+    if before is not None:
+        stored = stored.where(F.col("batch_id") < before)
+    row = stored.orderBy(F.col("batch_id").desc()).limit(1).collect()
+    return json.loads(row[0]["params"]) if row else None
+
+
+def save_params(spark: SparkSession, path: str, batch_id: int, params: dict) -> None:
+    """One small row per batch id; a replayed batch overwrites its own row."""
+    (spark.createDataFrame([(batch_id, json.dumps(params))], "batch_id long, params string")
+     .write.mode("overwrite").parquet(f"{path}/batch={batch_id}"))

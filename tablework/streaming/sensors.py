@@ -10,15 +10,12 @@ id, so a replayed batch recomputes from the previous batch's parameters.
 
 from __future__ import annotations
 
-import json
-
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from tablework.plans.sensors import with_channels
-from tablework.streaming.common import batch_folder_writer, finish, read_stream
+from tablework.streaming.common import batch_folder_writer, finish, params_upto, read_stream, save_params
 
 SENSOR_SCHEMA = "reading_id bigint, device_id string, read_at timestamp_ntz, arrived_at timestamp_ntz, line string"
 
@@ -49,24 +46,6 @@ def outliers(spark: SparkSession, source: str, staging: str, checkpoint: str) ->
     return window_outliers(staged)
 
 
-def _params_upto(spark: SparkSession, path: str, before: int | None = None) -> dict | None:
-    """Parameters stored by the latest batch (strictly before ``before`` when given)."""
-    try:
-        stored = spark.read.parquet(path).select("batch_id", "params")
-    except AnalysisException:
-        return None
-    if before is not None:
-        stored = stored.where(F.col("batch_id") < before)
-    row = stored.orderBy(F.col("batch_id").desc()).limit(1).collect()
-    return json.loads(row[0]["params"]) if row else None
-
-
-def _save_params(spark: SparkSession, path: str, batch_id: int, params: dict) -> None:
-    """One small row per batch id; a replayed batch overwrites its own row."""
-    (spark.createDataFrame([(batch_id, json.dumps(params))], "batch_id long, params string")
-     .write.mode("overwrite").parquet(f"{path}/batch={batch_id}"))
-
-
 def streaming_kmeans(spark: SparkSession, source: str, params: str, assignments: str, checkpoint: str,
                      k: int = 3, decay: float = 0.9) -> DataFrame:
     """k-means centres updated per batch with forgetting factor ``decay``; readings assigned per batch.
@@ -84,7 +63,7 @@ def streaming_kmeans(spark: SparkSession, source: str, params: str, assignments:
     s = with_channels(read_stream(spark, source, SENSOR_SCHEMA)).select("reading_id", "c1", "c2", "c3")
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        prev = _params_upto(spark, params, batch_id)
+        prev = params_upto(spark, params, batch_id)
         if prev is None:
             batch.write.mode("overwrite").parquet(f"{waiting}/batch={batch_id}")
             batch = spark.read.parquet(waiting).where(F.col("batch") <= batch_id).drop("batch")
@@ -111,10 +90,10 @@ def streaming_kmeans(spark: SparkSession, source: str, params: str, assignments:
             new_w.append(total)
         assigned.select("reading_id", "cluster", F.lit(batch_id).alias("batch_id")).write.mode("overwrite").parquet(
             f"{assignments}/batch={batch_id}")
-        _save_params(spark, params, batch_id, {"centres": new_c, "weights": new_w})
+        save_params(spark, params, batch_id, {"centres": new_c, "weights": new_w})
 
     finish(s.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    final = _params_upto(spark, params)
+    final = params_upto(spark, params)
     centres = spark.createDataFrame([(i, *c) for i, c in enumerate(final["centres"])] if final else [],
                                     "cluster int, x1 double, x2 double, x3 double")
     if final is None:
@@ -133,7 +112,7 @@ def online_regression(spark: SparkSession, source: str, params: str, checkpoint:
     s = with_channels(read_stream(spark, source, SENSOR_SCHEMA)).select("c1", "c2")
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        old = _params_upto(spark, params, batch_id) or {"n": 0, "mx": 0.0, "my": 0.0, "xx": 0.0, "xy": 0.0}
+        old = params_upto(spark, params, batch_id) or {"n": 0, "mx": 0.0, "my": 0.0, "xx": 0.0, "xy": 0.0}
         new = batch.agg(F.count("*").alias("n"), F.avg("c1").alias("mx"), F.avg("c2").alias("my"),
                         F.var_pop("c1").alias("xx"), F.covar_pop("c1", "c2").alias("xy")).first()
         if not new["n"]:
@@ -144,7 +123,7 @@ def online_regression(spark: SparkSession, source: str, params: str, checkpoint:
         xx = old["xx"] + new["xx"] * new["n"] + dx * dx * both
         xy = old["xy"] + new["xy"] * new["n"] + dx * dy * both
         slope = xy / xx if xx else 0.0
-        _save_params(spark, params, batch_id, {"n": n, "mx": mx, "my": my, "xx": xx, "xy": xy,
+        save_params(spark, params, batch_id, {"n": n, "mx": mx, "my": my, "xx": xx, "xy": xy,
                                                "slope": slope, "intercept": my - slope * mx})
 
     finish(s.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
