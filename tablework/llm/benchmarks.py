@@ -2,8 +2,9 @@
 
 An item and a document that share a word 3-gram are compared around that place by
 Smith-Waterman alignment of their words, which bridges changed, added and missing words.
-Every 3-gram of an item is looked up, however common it is, because an edited copy may keep
-only common ones.  Places that hold too few of the item's words for a copy are not aligned.
+Of the seeds that both hold, the rarest lead: places with a 3-gram that few items have are aligned first.
+Places with common ones only follow, because an edited copy may have lost its rare ones, but only where they hold enough
+of the item's words to beat what is found by then.
 """
 
 from __future__ import annotations
@@ -23,17 +24,19 @@ from tablework.sources.tables import read_table
 SEED_WORDS = 3
 LEAST_SHARE = 0.6
 ITEM_BLOCK = 10_000
+BLOCK_CHARS = 20_000_000
 MATCH, MISMATCH, GAP = 2, -1, -1
 
 
 @dataclass
 class Items:
-    """A block of items: their words, and all seeds as sorted arrays (hash, item, place in the item)."""
+    """A block of items: their words, and all seeds as sorted arrays (hash, item, place in the item, number of places with this hash)."""
     ids: np.ndarray
     words: list[np.ndarray]
     seeds: np.ndarray
     item: np.ndarray
     place: np.ndarray
+    spread: np.ndarray
 
     @classmethod
     def of(cls, ids: pd.Series, texts: pd.Series) -> Items:
@@ -42,7 +45,9 @@ class Items:
         place = np.concatenate([np.arange(len(g)) for g in grams])
         seeds = np.concatenate(grams)
         order = np.argsort(seeds, kind="stable")
-        return cls(ids.to_numpy(), words, seeds[order], item[order], place[order])
+        seeds = seeds[order]
+        spread = np.searchsorted(seeds, seeds, "right") - np.searchsorted(seeds, seeds, "left")
+        return cls(ids.to_numpy(), words, seeds, item[order], place[order], spread)
 
     def hits(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Places in a text whose seed some item has, each with the entry of that seed; one row per pair."""
@@ -72,16 +77,19 @@ def find_items(words: np.ndarray, grams: np.ndarray, items: Items) -> list[tuple
         return []
     item, offset = items.item[entry], at - items.place[entry]
     order = np.lexsort((offset, item))
-    item, offset = item[order], offset[order]
+    item, offset, spread = item[order], offset[order], items.spread[entry][order]
     lengths = np.array([len(items.words[i]) for i in item])
     new = np.append(True, (item[1:] != item[:-1]) | (offset[1:] - offset[:-1] > lengths[1:] // 4 + 1))
     starts = np.flatnonzero(new)
+    ends = np.append(starts[1:], len(item))
     found: dict[int, float] = {}
-    for low, high in zip(starts, np.append(starts[1:], len(item))):
+    for cluster in np.argsort(np.minimum.reduceat(spread, starts), kind="stable"):
+        low, high = starts[cluster], ends[cluster]
         own = items.words[item[low]]
         slack = int(MATCH * (1 - LEAST_SHARE) * len(own)) + 1  # a copy with more added words scores too low
         passage = words[max(offset[low] - slack, 0):offset[high - 1] + len(own) + slack]
-        if np.isin(own, passage).mean() >= LEAST_SHARE:  # only words that are in both add to a score
+        possible = np.isin(own, passage).mean()  # only words that are in both add to a score
+        if possible >= LEAST_SHARE and possible > found.get(int(item[low]), 0):
             share = alignment_score(own, passage) / (MATCH * len(own))
             if share >= LEAST_SHARE:
                 found[int(item[low])] = max(share, found.get(int(item[low]), 0))
@@ -89,9 +97,10 @@ def find_items(words: np.ndarray, grams: np.ndarray, items: Items) -> list[tuple
 
 
 def _item_blocks(items: DataFrame) -> Iterator[Items]:
-    """The items in blocks of about ``ITEM_BLOCK``, which bounds what is sent to the tasks."""
+    """The items in blocks of about ``ITEM_BLOCK`` and ``BLOCK_CHARS`` characters, which bounds what is sent to the tasks."""
     items = items.select("item_id", "text").where("text is not null").distinct()
-    blocks = -(-items.count() // ITEM_BLOCK)
+    count, chars = items.agg(F.count("*"), F.coalesce(F.sum(F.length("text")), F.lit(0))).first()
+    blocks = max(-(-count // ITEM_BLOCK), -(-chars // BLOCK_CHARS))
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).orderBy("item_id", "text").toPandas()
         if len(rows):

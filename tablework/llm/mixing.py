@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablework.llm.storage import free_name, written
+from tablework.session import store_figures
 from tablework.sources.tables import read_table
 
 MAX_LABELLED = 20_000
@@ -113,27 +114,29 @@ def _rate(probabilities: Column, steps: list[list[float]]) -> Column:
         F.zip_with(probabilities, step, lambda p, g: p * g), F.lit(0.0), lambda a, b: a + b)))
 
 
-def fit_rates(members: DataFrame, targets: list[float], tolerance: float = 1e-6, most_steps: int = 100) -> list[list[float]]:
+def fit_rates(members: DataFrame, targets: list[float], tolerance: float = 1e-6) -> tuple[list[list[float]], list[float]]:
     """Gradient steps for ``members (n_tokens, probabilities)`` towards the domains' ``targets``, which sum to 1.
 
     Errors are weighted by the inverse of the domains' shared tokens, so that the first step already meets
-    the targets if no rate has to be held at 0.
+    the targets if no rate has to be held at 0.  The steps end where the targets are met or the largest error no longer falls by
+    a tenth in ten steps, as with targets that no rates can meet.  The errors that remain, one per domain as a share of all tokens, come second.
     """
     places = range(len(targets))
     p = [F.col("probabilities")[i] for i in places]
     sums = members.agg(F.sum("n_tokens"), *(F.sum(F.col("n_tokens") * p[i] * p[j]) for i in places for j in places)).first()
     if not sums[0]:
-        return []
+        return [], [0.0] * len(targets)
     shared = np.array(sums[1:], float).reshape(len(targets), -1) / sums[0]
     steps: list[list[float]] = []
-    while len(steps) < most_steps:
+    largest: list[float] = []
+    while True:
         rate = _rate(F.col("probabilities"), steps)
         now = members.withColumn("rate", rate).agg(*(F.sum(F.col("n_tokens") * p[i] * F.col("rate")) for i in places)).first()
         error = np.array(now, float) / sums[0] - np.array(targets)
-        if np.abs(error).max() <= tolerance:
-            break
+        largest.append(float(np.abs(error).max()))
+        if largest[-1] <= tolerance or len(largest) > 10 and largest[-1] > 0.9 * largest[-11]:
+            return steps, error.tolist()
         steps.append([float(x) for x in np.linalg.lstsq(shared, error, rcond=1e-9)[0]])
-    return steps
 
 
 def mix_domains(docs: DataFrame, labelled: DataFrame, targets: dict[str, float] | None = None) -> DataFrame:
@@ -141,7 +144,7 @@ def mix_domains(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]
 
     ``targets`` weighs the domains of ``labelled (text, domain)``, by default all alike; domains that it leaves out
     get none.  The rates keep the expected number of all tokens.  A text without words has no tokens
-    and gets its rate by the domains' frequencies.  With fewer than two domains or no tokens every rate is 1.
+    and gets its rate by the domains' frequencies.  Each domain's remaining error is stored as a table of figures.  With fewer than two domains or no tokens every rate is 1.
     Rows stay as they are, repeated ones too; columns of the three names are replaced.
     """
     model = learn_domains(labelled)
@@ -155,7 +158,8 @@ def mix_domains(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]
     steps = []
     if len(model.domains) > 1:
         members = written(told.select("n_tokens", F.col(p).alias("probabilities")), "domain-members")
-        steps = fit_rates(members, [w / sum(weights) for w in weights])
+        steps, errors = fit_rates(members, [w / sum(weights) for w in weights])
+        store_figures(docs.sparkSession, "domain-errors", dict(zip(map(str, model.domains), errors)))
     return (told.withColumn("domains", F.map_from_arrays(F.lit(model.domains).cast("array<string>"), p))
             .withColumn("rate", _rate(F.col(p), steps)).drop(p))
 

@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablework.llm.storage import written
+from tablework.llm.storage import free_name, written
 from tablework.llm.words import distinct, text_hashes
 from tablework.operators.graph import connected_components
 from tablework.sources.tables import read_table
@@ -212,15 +212,8 @@ def content_components(keys: DataFrame, sets: DataFrame) -> DataFrame:
         everything = found * 20 <= sets_in_all
 
 
-def near_duplicate_components(docs: DataFrame) -> DataFrame:
-    """``(doc_id, n_shingles, component_id)`` for every row of ``docs (doc_id, text)``.
-
-    Words are runs without ASCII white space, A-Z as a-z; a set holds the different runs of five words,
-    or the whole text if it has fewer.  Two rows are linked if 100 times their sets' overlap is at least 75 times
-    their union; ``component_id`` is the smallest id that links lead to.  Null and empty texts have no set and link to
-    nothing.  Rows without an id pass links on, and their component has an id if any row in it has one.
-    Repeated rows stay; other columns are ignored.
-    """
+def _row_components(docs: DataFrame) -> DataFrame:
+    """Per row ``(doc_id, source, n_shingles, component, component_id)``: ``source`` is its text's hash, ``component`` is null without a set."""
     rows = written(shingle_sketches(docs), "sketches")
     classes = rows.where("n_shingles > 0").groupBy("content").agg(
         F.min("source").alias("source"), F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"),
@@ -232,10 +225,22 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
              .join(content_components(keys, sets).withColumnRenamed("id", "content"), "content", "left")
              .withColumn("component", F.coalesce("component", "content")))
     smallest = found.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = found.join(smallest, "component").select("content", "component_id", F.lit(True).alias("has_set"))
+    named = found.join(smallest, "component").select("content", "component", "component_id")
     return (rows.withColumn("content", F.when(F.col("n_shingles") > 0, F.col("content"))).join(named, "content", "left")
-            .select("doc_id", "n_shingles", F.when(F.col("has_set"), F.col("component_id")).otherwise(F.col("doc_id"))
-                    .alias("component_id")))
+            .select("doc_id", "source", "n_shingles", "component", "component_id"))
+
+
+def near_duplicate_components(docs: DataFrame) -> DataFrame:
+    """``(doc_id, n_shingles, component_id)`` for every row of ``docs (doc_id, text)``.
+
+    Words are runs without ASCII white space, A-Z as a-z; a set holds the different runs of five words,
+    or the whole text if it has fewer.  Two rows are linked if 100 times their sets' overlap is at least 75 times
+    their union; ``component_id`` is the smallest id that links lead to.  Null and empty texts have no set and link to
+    nothing.  Rows without an id pass links on, and their component has an id if any row in it has one.
+    Repeated rows stay; other columns are ignored.
+    """
+    return _row_components(docs).select("doc_id", "n_shingles", F.when(
+        F.col("component").isNotNull(), F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:
@@ -246,8 +251,14 @@ def document_components(spark: SparkSession, folder: str) -> DataFrame:
 def keep_one_of_each_component(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pipeline stage: of each group of near-duplicates, the document with the smallest id stays.
 
-    Documents without an id stay; rows that repeat the id that stays are reduced to one.
+    Different texts under one id are different documents, and rows that repeat both are one.  Documents without an id stay.
     """
-    first = near_duplicate_components(docs).where("doc_id = component_id").select("doc_id").distinct()
-    named = docs.where("doc_id is not null").join(first, "doc_id", "left_semi")
-    return named.dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null")).select(*docs.columns)
+    text = free_name(docs, "source")
+    rows = _row_components(docs).where("doc_id is not null")
+    first = rows.where("component is not null").groupBy("component").agg(F.min(F.struct("doc_id", "source")).alias("first")).select("first.*")
+    chosen = first.union(rows.where("component is null").select("doc_id", "source")).distinct()
+    # A text is hashed here as it is in the sketches, where a null one has a hash too.
+    named = docs.where("doc_id is not null").withColumn(text, F.xxhash64("text")).join(
+        chosen.withColumnRenamed("source", text), ["doc_id", text], "left_semi")
+    return named.dropDuplicates(["doc_id", text]).unionByName(
+        docs.where("doc_id is null").withColumn(text, F.lit(0).cast("long"))).select(*docs.columns)

@@ -38,30 +38,65 @@ ARTICLE = {"article", "main"}
 BLOCK = STRUCTURE | PROSE | ARTICLE | {"body", "br", "head", "hr", "html", "option"}
 APART = {"aside", "button", "dialog", "footer", "form", "head", "menu", "nav", "noscript", "object", "search", "select",
          "svg", "template"}
-# Words in class, id or role that name a part of the page outside the article.
+# Words in class, id or role that name a part of the page outside the article, if the name holds no other words than these and the plain ones.
 APART_WORDS = set("""ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments
     complementary consent contentinfo cookie cookies disqus footer form menu nav navbar navigation newsletter notice
     notices notification popup promo promotion related replies responses search share sharing sidebar signup social
     sponsor sponsored subscribe toolbar widget""".split())
+PLAIN_WORDS = set("area bar block body bottom box container content global inner item items left links list main outer page panel right section site top "
+                  "wrap wrapper".split())
+# Stands between blocks; two blanks, to tell it from a text.
+EDGE = "  "
 # Open elements of the second set end where the first one starts.
 _CLOSES = {**dict.fromkeys(BLOCK - {"br", "body", "html", "head", "option"}, {"p"}), "li": {"li", "p"}, "dd": {"dd", "dt", "p"},
            "dt": {"dd", "dt", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"}, "tr": {"tr", "td", "th", "p"}}
 
 
+def names_part_apart(attributes: str) -> bool:
+    """Whether a class, id or role is a name like ``comments`` or ``site-footer``, but not ``with-sidebar`` or ``market-share``."""
+    for value in _ATTRIBUTE.findall(attributes):
+        for name in value.strip("\"'").split():
+            words = set(re.sub("([a-z])([A-Z])", r"\1 \2", name).lower().replace("-", " ").replace("_", " ").split())
+            if words & APART_WORDS and words <= APART_WORDS | PLAIN_WORDS:
+                return True
+    return False
+
+
 class Page:
     """The elements of a page in order of their start, with the texts between them.
 
     ``parents``, ``tags``, ``apart`` and ``digests`` have an entry per element; the parent comes first.
-    ``texts`` are ``(element, text)``; a text of one space stands at each edge of a block.
+    ``texts`` are ``(element, text)``; ``EDGE`` stands at each edge of a block.  ``named`` tells which elements only their name sets apart.
     """
 
     def __init__(self, source: str | None):
-        self.parents, self.tags, self.apart, self.digests = [-1], [""], [False], [None]
+        self.parents, self.tags, self.apart, self.named, self.digests = [-1], [""], [False], [False], [None]
         self.texts: list[tuple[int, str]] = []
         self._open, self._inside, self._where = [0], [[]], {}
         self._read(source or "")
         while self._open:
             self._close()
+        self._keep_wrappers()
+
+    def _keep_wrappers(self) -> None:
+        """A form or an element with a telling name is no part apart if it holds the page's article, or without one most of its text."""
+        size, holds, inside = [0] * len(self.tags), [False] * len(self.tags), [False] * len(self.tags)
+        for number, text in self.texts:
+            size[number] += len(text.strip())
+        article = [tag in ARTICLE and not named for tag, named in zip(self.tags, self.named)]
+        if not any(article):
+            article = [tag in ARTICLE for tag in self.tags]
+            self.named = [named and not own for named, own in zip(self.named, article)]
+        for number in range(1, len(self.tags)):
+            inside[number] = inside[self.parents[number]] or article[self.parents[number]]
+        for number in range(len(self.tags) - 1, 0, -1):
+            size[self.parents[number]] += size[number]
+            holds[self.parents[number]] |= holds[number] or article[number]
+        for number in range(1, len(self.tags)):
+            wraps = not inside[number] and (holds[number] if any(article) else 2 * size[number] > size[0])
+            self.apart[number] |= self.named[number]
+            if wraps and (self.named[number] and self.tags[number] not in APART or self.tags[number] == "form"):
+                self.apart[number] = False
 
     def _read(self, source: str) -> None:
         at = 0
@@ -88,7 +123,7 @@ class Page:
 
     def _edge(self, name: str) -> None:
         if name in BLOCK:
-            self.texts.append((self._open[-1], " "))
+            self.texts.append((self._open[-1], EDGE))
 
     def _start(self, name: str, rest: str) -> None:
         ends = _CLOSES.get(name, ())
@@ -102,12 +137,11 @@ class Page:
         self._edge(name)
         if name in VOID:
             return
-        words = {w for value in _ATTRIBUTE.findall(rest) for w in re.split(r"[^a-z]+", value.lower())} if "=" in rest else ()
         number = len(self.tags)
         self.parents.append(self._open[-1])
         self.tags.append(name)
-        self.apart.append(name in APART or name in BLOCK and name not in ARTICLE | {"body", "html"}
-                          and not APART_WORDS.isdisjoint(words))
+        self.apart.append(name in APART)
+        self.named.append(name in BLOCK and name not in {"body", "html"} and "=" in rest and names_part_apart(rest))
         self.digests.append(None)
         self._open.append(number)
         self._inside.append([])
@@ -163,7 +197,7 @@ class Page:
         within = [not main or main[-1] == 0]
         for number in range(1, len(kept)):
             within.append(within[self.parents[number]] or number == main[-1])
-        return " ".join("".join(text for number, text in self.texts if kept[number] and within[number]).split())
+        return self._joined([k and w for k, w in zip(kept, within)])
 
     def article(self, repeated: set[int]) -> str:
         """The text without ``repeated`` elements and those set apart; of the article only, if the page marks one.
@@ -178,7 +212,11 @@ class Page:
                 if self.parents[number] in stays:
                     stays.add(number)
             kept = self._kept(template - stays)
-        return " ".join("".join(text for number, text in self.texts if kept[number]).split())
+        return self._joined(kept)
+
+    def _joined(self, kept: list[bool]) -> str:
+        """The texts of the kept elements.  Blocks stay apart, also where what parts them is left out."""
+        return " ".join("".join(text for number, text in self.texts if kept[number] or text == EDGE).split())
 
 
 def host(url):

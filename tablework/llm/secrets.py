@@ -31,9 +31,11 @@ KINDS = ("assign", "access", "hex", "random")
 # How the vocabulary's makers split text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
-# MD5, SHA-1, SHA-224, SHA-256, SHA-384 and SHA-512 in hexadecimal digits; UUIDs.
+# MD5, SHA-1, SHA-224, SHA-256, SHA-384 and SHA-512 in hexadecimal digits; UUIDs; digests in base 64 as in integrity attributes.
 KNOWN = re.compile(r"(?i:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}"
-                   r"|[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12})")
+                   r"|[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}|sha(256|384|512)-[a-z0-9+/]{43,86}={0,2})")
+_MARKS = re.compile(r"[/_=-]+")
+LEAST_PIECE = 12
 MOST_CHARS_PER_TOKEN = 2.0
 VOCABULARY = "byte_bpe_50k.tiktoken"
 
@@ -51,9 +53,13 @@ def encoding(path: str) -> tiktoken.Encoding:
 
 
 def is_random(word: str, tokens: tiktoken.Encoding) -> bool:
-    """Whether a word mixes letters and digits, is no known digest or identifier, and tokenizes badly."""
-    return (not KNOWN.fullmatch(word) and any(c.isdigit() for c in word) and any(c.isalpha() for c in word)
-            and len(word) < MOST_CHARS_PER_TOKEN * len(tokens.encode_ordinary(word)))
+    """Whether a word is no known digest or identifier, and a piece of it mixes letters and digits and tokenizes badly.
+
+    Paths, dates and names of versions are short pieces between marks, each of which tokenizes well or is too short to tell.
+    """
+    return not KNOWN.fullmatch(word) and any(
+        len(piece) >= LEAST_PIECE and any(c.isdigit() for c in piece) and any(c.isalpha() for c in piece)
+        and len(piece) < MOST_CHARS_PER_TOKEN * len(tokens.encode_ordinary(piece)) for piece in _MARKS.split(word))
 
 
 def find_secrets(text: str | None, tokens: tiktoken.Encoding) -> list[tuple[int, int, str]]:

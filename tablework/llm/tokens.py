@@ -7,9 +7,11 @@ documents are at least that long and how many tokens remain if texts are cut the
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import pandas as pd
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,22 @@ from tablework.llm.storage import written
 from tablework.sources.tables import read_table
 
 _BAND = 512
+# The tokenizer's regular expression fails on a run of a million blanks.
+_LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{10000,}+")
+
+
+def count_tokens(tokens: tiktoken.Encoding, text: str) -> int:
+    """The number of tokens of a text with white space of any length.
+
+    The tokenizer takes a run of white space as one piece, but for its last character if a word follows.
+    Long runs are counted as such pieces, and the texts between them as usual.
+    """
+    total, at = 0, 0
+    for run in _LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        total += len(tokens.encode_ordinary(text[at:run.start()])) + len(tokens._encode_single_piece(text[run.start():end]))
+        at = end
+    return total + len(tokens.encode_ordinary(text[at:]))
 
 
 def token_lengths(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
@@ -25,7 +43,7 @@ def token_lengths(docs: DataFrame, vocabulary: str, text: str = "text") -> DataF
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokens = encoding(vocabulary)
         for batch in batches:
-            yield pd.DataFrame({"length": [len(tokens.encode_ordinary(t)) if t else 0 for t in batch[text]]},
+            yield pd.DataFrame({"length": [count_tokens(tokens, t) if t else 0 for t in batch[text]]},
                                dtype="int64")
 
     return docs.select(text).mapInPandas(count, "length long")

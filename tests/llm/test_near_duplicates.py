@@ -79,3 +79,10 @@ def test_stage_keeps_one_of_each(spark):
     kept = near.keep_one_of_each_component(spark, spark.createDataFrame(rows, "doc_id long, text string, n_shingles string"), "")
     assert sorted((r["doc_id"] or 0) for r in kept.collect()) == [0, 3, 7, 8]
     assert near.near_duplicate_components(kept.limit(0)).count() == 0
+
+
+def test_stage_keeps_different_texts_under_one_id(spark):
+    one, other = (" ".join(f"{kind}{i}" for i in range(40)) for kind in "ab")
+    rows = [(1, one), (1, other), (2, other + " more"), (1, one), (3, None), (3, None), (3, "")]
+    kept = near.keep_one_of_each_component(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, one), (1, other), (3, None), (3, "")], key=str)

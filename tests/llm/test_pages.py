@@ -17,6 +17,15 @@ from tablework.llm.pages import Page, extract_articles
     ("<article><p>cut off in a ta", "cut off in a ta"), ("<article><p>cut</p><p cla", "cut"), ("1 < 2 and <b>3</b> > 2", "1 < 2 and 3 > 2"),
     ('<p title="a > b">t</p>', "t"), ("</p></div>stray<p>end", "stray end"), ("<title>no</title><p>yes", "yes"),
     ("<article>a b&nbsp;c</article>", "a b c"),
+    ('<div class="layout with-sidebar"><article>text</article><div class="sidebar">s</div></div>', "text"),
+    ('<form id="page"><div><article>text</article></div><footer>f</footer></form>', "text"),
+    ('<form id="page"><p>a page without an article, all in one form</p></form><div class="ad">x</div>', "a page without an article, all in one form"),
+    ('<article><section id="social-effects">one</section><p class="market-share">two</p></article>', "one two"),
+    ('<article><p>text</p><article class="comment">I disagree</article><div class="comment-list"><p>Me too</p></div></article>', "text"),
+    ('<div id="comments"><article class="comment">first!</article></div><article>text</article>', "text"),
+    ('<article class="promo">the only one</article><nav>n</nav>', "the only one"),
+    ("<article>First text</article><article>Second text</article>", "First text Second text"),
+    ("<article>a<nav>menu</nav>b</article>", "a b"),
 ])
 def test_single_pages(source, text):
     assert Page(source).article(set()) == text

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 
 from tablework.llm import tokens
-from tablework.llm.secrets import vocabulary_path
+from tablework.llm.secrets import encoding, vocabulary_path
 
 
 def test_context_table_matches_brute_force(spark):
@@ -27,3 +27,11 @@ def test_odd_texts(spark):
     lengths = sorted(r[0] for r in tokens.token_lengths(docs, vocabulary_path()).collect())
     assert lengths[:4] == [0, 0, 1, 1] and 1 < lengths[4] < 20 and lengths[5] >= 50_000
     assert tokens.context_table(tokens.length_histogram(docs.select("length").limit(0))).count() == 0
+
+
+def test_long_white_space():
+    own = encoding(vocabulary_path())
+    for space in (" " * 12_000, "\n" * 10_000, " \t\n" * 4000):
+        for text in (space, "a" + space, space + "b", "a" + space + "b 1" + space + "\n", "x" + space + "\x1c" + space + "."):
+            assert tokens.count_tokens(own, text) == len(own.encode_ordinary(text))
+    assert tokens.count_tokens(own, "a" + " " * 2_000_000 + "b") > 2
