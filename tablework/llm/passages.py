@@ -6,11 +6,14 @@ stretches that lie in the node's subtree and hold the node's position: a compact
 ``(low, at, high)``.  So few windows cover every stretch of a text.  Stretches with the
 same signature under two hash functions lie in windows that overlap, which an interval join finds.
 Documents that share such a pair are compared with the first of them by chains of equal n-grams,
-which bridge changed, added and missing words.
+which bridge changed, added and missing words.  Places where that finds no passage are grouped again without the
+first document, until a round finds nothing.
 """
 
 from __future__ import annotations
 
+import bisect
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +27,8 @@ from tablework.sources.tables import read_table
 
 LEAST_WORDS = 50
 HASHES = 4
+# Two stretches of a Jaccard index of 0.75 share the signatures of one of these pairs with a chance of 0.91.
+PAIRS = [(0, 1), (2, 3), (0, 2), (1, 3), (0, 3)]
 WIDTH = LEAST_WORDS - SHINGLE_WORDS + 1
 
 
@@ -94,32 +99,72 @@ def document_windows(docs: DataFrame) -> DataFrame:
 
 
 def _in_several(rows: DataFrame, *keys: str) -> DataFrame:
-    """The rows whose keys occur in more than one document, with the first of them as ``first``.
-
-    Dealt out by the keys once, the rows serve both the grouping and the join.
-    """
-    rows = rows.repartition(*keys)
+    """The rows whose keys occur in more than one document, with the first of them as ``first``."""
     groups = rows.groupBy(*keys).agg(F.min(F.struct("doc_id", "at", "low", "high")).alias("first"), F.max("doc_id").alias("last"))
     return rows.join(groups.where("first.doc_id < last").drop("last"), list(keys))
 
 
-def candidate_passages(windows: DataFrame) -> DataFrame:
-    """``(doc_id, first_id, low, high, first_low, first_high, places)``: where a document may repeat the first with the same two signatures.
+def overlapping_pairs(doc: np.ndarray, kind: np.ndarray, at: np.ndarray, low: np.ndarray, high: np.ndarray,
+                      pairs: list[tuple[int, int]] = PAIRS) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each of ``pairs`` the windows of both hash functions that share a stretch of ``WIDTH`` places with both signatures.
+
+    Windows are ordered by document and place.  Signatures of one such stretch lie within ``WIDTH`` places, so each window
+    is only compared with its neighbours, however long the text.
+    """
+    run = np.cumsum(np.append(0, doc[1:] != doc[:-1])) * (1 << 33) + at
+    of = [np.flatnonzero(kind == k) for k in range(HASHES)]
+    for number, (one, other) in enumerate(pairs):
+        x, y = of[one], of[other]
+        first, last = np.searchsorted(run[y], run[x] - WIDTH, "right"), np.searchsorted(run[y], run[x] + WIDTH, "left")
+        count = last - first
+        i = np.repeat(x, count)
+        j = y[np.arange(len(i)) - np.repeat(np.cumsum(count) - count, count) + np.repeat(first, count)]
+        left, right = np.maximum(low[i], low[j]), np.minimum(high[i], high[j])
+        fits = (left <= np.minimum(at[i], at[j])) & (right >= np.maximum(at[i], at[j])) & (right - left + 1 >= WIDTH)
+        yield number, i[fits], j[fits]
+
+
+def signature_pairs(windows: DataFrame) -> DataFrame:
+    """``(doc_id, signature, at, low, high)``: stretches with the signatures of two hash functions, these joined to one.
+
+    Signatures that no other document has are left out before.
+    """
+    shared = _in_several(windows, "hash", "signature").drop("first")
+
+    def join(rows: pd.DataFrame) -> pd.DataFrame:
+        doc, kind, at, low, high, signature = (rows[c].to_numpy() for c in ("doc_id", "hash", "at", "low", "high", "signature"))
+        signature, parts = signature.astype(np.int64).view(np.uint64), []
+        for number, i, j in overlapping_pairs(doc, kind, at, low, high):
+            joined = mixed(mixed(signature[i] + np.uint64(number)) ^ signature[j]).view(np.int64)
+            parts.append(pd.DataFrame({"doc_id": doc[i], "signature": joined, "at": at[i], "low": np.maximum(low[i], low[j]),
+                                       "high": np.minimum(high[i], high[j])}))
+        return pd.concat(parts, ignore_index=True)
+
+    def by_document(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rest = None
+        for batch in batches:
+            rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+            cut = int(np.searchsorted(rows["doc_id"].to_numpy(), rows["doc_id"].iloc[-1])) if len(rows) else 0
+            if cut:
+                yield join(rows.iloc[:cut])
+            rest = rows.iloc[cut:]
+        if rest is not None and len(rest):
+            yield join(rest)
+
+    return (shared.repartition("doc_id").sortWithinPartitions("doc_id", "at")
+            .mapInPandas(by_document, "doc_id long, signature long, at int, low int, high int"))
+
+
+def candidate_passages(pairs: DataFrame) -> DataFrame:
+    """``(doc_id, first_id, low, high, first_low, first_high, places)``: where a document may repeat the first one of a group.
 
-    The bounds hold all such places of the two documents.  ``places`` are ``(low, shift)``, and ``shift`` is the way from
-    a place in the document to that in the first one.
+    The bounds hold all such places of the two documents and ``WIDTH`` more on each side, where an edited passage may go on.  ``places`` are
+    ``(low, shift)``, and ``shift`` is the way from a place in the document to that in the first one.
     """
-    shared = written(_in_several(windows, "hash", "signature").drop("first"), "shared-windows")
-    one, two = (shared.where(F.col("hash") % 2 == part).select(
-        "doc_id", F.floor(F.col("hash") / 2).alias("band"), *(F.col(c).alias(f"{c}{part}") for c in ("signature", "low", "at", "high")))
-        for part in (0, 1))
-    low, high = F.greatest("low0", "low1"), F.least("high0", "high1")
-    both = (one.join(two, ["doc_id", "band"])
-            .where((low <= F.least("at0", "at1")) & (high >= F.greatest("at0", "at1")) & (high - low + 1 >= WIDTH))
-            .select("doc_id", "band", "signature0", "signature1", F.col("at0").alias("at"), low.alias("low"), high.alias("high")))
-    pairs = _in_several(both, "band", "signature0", "signature1").where("doc_id > first.doc_id")
+    wider = lambda low: F.greatest(F.min(low) - WIDTH, F.lit(0))
     return pairs.groupBy("doc_id", F.col("first.doc_id").alias("first_id")).agg(
-        F.min("low").alias("low"), F.max("high").alias("high"), F.min("first.low").alias("first_low"), F.max("first.high").alias("first_high"),
+        wider("low").alias("low"), (F.max("high") + WIDTH).alias("high"), wider("first.low").alias("first_low"),
+        (F.max("first.high") + WIDTH).alias("first_high"),
         F.sort_array(F.collect_set(F.struct("low", (F.col("first.at") - F.col("at")).alias("shift")))).alias("places"))
 
 
@@ -144,38 +189,51 @@ def equal_runs(own: np.ndarray, first: np.ndarray, lows: np.ndarray, shifts: np.
     return list(zip(at[cuts].tolist(), to[cuts].tolist(), np.diff(np.append(cuts, len(at))).tolist()))
 
 
+def _in_order(runs: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """The runs with the most n-grams of those that stand in the same order in both texts."""
+    ends, weights, last, before = [], [], [], []
+    for k, (_, to, length) in enumerate(runs):
+        at = bisect.bisect_right(ends, to)
+        before.append(last[at - 1] if at else None)
+        weight, end = length + (weights[at - 1] if at else 0), to + length
+        at = bisect.bisect_left(ends, end)
+        if at and weights[at - 1] >= weight:
+            continue
+        cut = at
+        while cut < len(ends) and weights[cut] <= weight:
+            cut += 1
+        ends[at:cut], weights[at:cut], last[at:cut] = [end], [weight], [k]
+    chain, k = [], last[-1] if last else None
+    while k is not None:
+        chain.append(runs[k])
+        k = before[k]
+    return chain[::-1]
+
+
 def matching_parts(runs: list[tuple[int, int, int]], least: int = WIDTH) -> list[tuple[int, int, int]]:
     """Parts ``(start, end, first_start)`` of ``least`` or more places that share 0.75 of their n-grams with the first text.
 
-    Of a and b n-grams, s shared ones are a Jaccard index of 0.75 if 7s = 3(a + b).  So a shared n-gram counts 7 and
-    every place passed in either text -3.  Runs are chained while the sum gains by it, and a part ends where its sum is
-    highest; what follows there is searched again.
+    Of a and b n-grams, s shared ones are a Jaccard index of 0.75 if 7s = 3(a + b).  Sums up to the end of a run
+    and up to the start of an earlier one tell at once whether the part between reaches it.  The longest part is taken, then
+    the longest ones before and behind it.
     """
-    parts = []
-    while runs:
-        totals, origins, live, peaks = [], [], [], {}
-        for k, (start, to, length) in enumerate(runs):
-            total, origin, reached = length, k, []
-            for p in live:
-                own_step = start - runs[p][0] - runs[p][2] + 1
-                if totals[p] + 4 - 3 * own_step > 0:
-                    reached.append(p)
-                    step = to - runs[p][1] - runs[p][2] + 1
-                    cut = max(1 - step, 0)  # places of the first text that the run before has taken
-                    joined = totals[p] + 6 - 3 * (own_step + step + 2 * cut) + length - cut
-                    if cut < length and joined > total:
-                        total, origin = joined, origins[p]
-            totals.append(total)
-            origins.append(origin)
-            live = [*reached, k]
-            if origin not in peaks or total > totals[peaks[origin]]:
-                peaks[origin] = k
-        for origin, peak in peaks.items():
-            start, end = runs[origin][0], runs[peak][0] + runs[peak][2]
-            if end - start >= least:
-                parts.append((start, end, runs[origin][1]))
-        runs = [run for k, run in enumerate(runs) if k > peaks[origins[k]]]
-    return parts
+    parts, open_slices = [], [np.array(_in_order(runs), np.int64).reshape(-1, 3)]
+    while open_slices:
+        own = open_slices.pop()
+        if not len(own):
+            continue
+        start, to, length = own.T
+        shared = 7 * np.cumsum(length)
+        at_start, at_end = shared - 7 * length - 3 * (start + to), shared - 3 * (start + to + 2 * length)
+        # The first run from which the part up to the end of each run shares enough; a run alone always does.
+        origin = np.searchsorted(-np.minimum.accumulate(at_start), -at_end, "left")
+        sizes = start + length - start[origin]
+        k = int(sizes.argmax())
+        if sizes[k] >= least:
+            first = int(origin[k])
+            parts.append((int(start[first]), int(start[k] + length[k]), int(to[first])))
+            open_slices += [own[:first], own[k + 1:]]
+    return sorted(parts)
 
 
 def find_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -184,20 +242,38 @@ def find_repeated_passages(docs: DataFrame) -> DataFrame:
     Places are word numbers, and ``end`` is behind the last word.  Words are runs without ASCII white space, A-Z as a-z.
     The passage and the one that starts at ``first_start`` in the document ``first_id`` share 0.75 of their
     word 5-grams or more.  Of all documents that hold a passage, the one with the smallest id is named and has no row
-    for it.  Null, empty and short texts and rows without an id have no passages; rows that repeat an id count as one
-    document.  A passage inside another one with the same first document is left out.  Other columns are ignored.
+    for it.  Null, empty and short texts and rows without an id have no passages; different texts under one id
+    count as one document's, and each of them is compared.  A passage inside another one is left out.  Other columns are ignored.
     """
-    places = written(candidate_passages(document_windows(docs)), "candidate-passages")
-    wanted = places.select("doc_id").union(places.select("first_id")).distinct()
+    several = _in_several(signature_pairs(document_windows(docs)), "signature")
+    pairs = written(several.select("signature", "doc_id", "at", "low", "high", "first"), "signature-pairs")
 
     def ngrams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"],
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "text": batch["hash"],
                                 "ngrams": [g.astype(np.int64) for _, g in text_hashes(batch["text"])]})
 
-    texts = written(docs.select("doc_id", "text").join(wanted, "doc_id").mapInPandas(ngrams, "doc_id long, ngrams array<long>")
-                    .dropDuplicates(["doc_id"]), "passage-ngrams")
+    texts = written(docs.select("doc_id", "text", F.xxhash64("text").alias("hash")).join(pairs.select("doc_id").distinct(), "doc_id")
+                    .mapInPandas(ngrams, "doc_id long, text long, ngrams array<long>").dropDuplicates(["doc_id", "text"]).drop("text"),
+                    "passage-ngrams")
+    found = []
+    while True:
+        parts = written(_compared(candidate_passages(pairs.where("doc_id > first.doc_id")), texts), "repeated-passages")
+        found.append(parts)
+        if not parts.limit(1).count():
+            break
+        explained = parts.select(F.col("doc_id").alias("of"), "start", "end")
+        left = pairs.where("doc_id > first.doc_id").drop("first").join(
+            explained, (F.col("doc_id") == F.col("of")) & F.col("at").between(F.col("start"), F.col("end")), "left_anti")
+        pairs = written(_in_several(left, "signature"), "signature-pairs")
+    everything = functools.reduce(DataFrame.unionByName, found)
+    before = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), "first_id", "first_start").rowsBetween(
+        Window.unboundedPreceding, -1)
+    return everything.withColumn("reached", F.coalesce(F.max("end").over(before), F.lit(0))).where("end > reached").drop("reached")
+
 
+def _compared(places: DataFrame, texts: DataFrame) -> DataFrame:
+    """``(doc_id, start, end, first_id, first_start)``: the matching parts of every document and its first one."""
     @F.pandas_udf("array<struct<start int, end int, first_start int>>")
     def compare(own: pd.Series, first: pd.Series, lows: pd.Series, shifts: pd.Series) -> pd.Series:
         return pd.Series([[{"start": a, "end": b, "first_start": c} for a, b, c in matching_parts(equal_runs(*pair))]
@@ -211,13 +287,10 @@ def find_repeated_passages(docs: DataFrame) -> DataFrame:
             .withColumn("other", part_of("first_low", "first_high")).drop("ngrams"))
     lows = F.transform("places", lambda x: x["low"] - F.col("low"))
     shifts = F.transform("places", lambda x: x["shift"] + F.col("low") - F.col("first_low"))
-    before = Window.partitionBy("doc_id", "first_id").orderBy("start", F.desc("end"), "first_start").rowsBetween(
-        Window.unboundedPreceding, -1)
     return (both.select("doc_id", "first_id", "low", "first_low", F.explode(compare("own", "other", lows, shifts)).alias("part"))
             .select("doc_id", (F.col("low") + F.col("part.start")).alias("start"),
                     (F.col("low") + F.col("part.end") + SHINGLE_WORDS - 1).alias("end"), "first_id",
-                    (F.col("first_low") + F.col("part.first_start")).alias("first_start"))
-            .withColumn("reached", F.coalesce(F.max("end").over(before), F.lit(0))).where("end > reached").drop("reached"))
+                    (F.col("first_low") + F.col("part.first_start")).alias("first_start")))
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,9 +29,43 @@ def test_matching_parts():
     own = np.arange(len(same))
     assert _parts(own, np.where(same, own, -1)) == [(0, 125, 0)]
     assert _parts(np.arange(80), np.full(80, -1)) == [] == _parts(own[:0], own[:0])
-    same = np.array([True] * 300 + [False] * 40 + [True] * 55)  # the long part does not hide the short one
+    same = np.array([True] * 300 + [False] * 90 + [True] * 55)  # the long part does not hide the short one
     own = np.arange(len(same))
-    assert _parts(own, np.where(same, own, -1)) == [(0, 300, 0), (340, 395, 340)]
+    assert _parts(own, np.where(same, own, -1)) == [(0, 300, 0), (390, 445, 390)]
+    # Two short runs are one part if that shares enough.
+    assert _parts(own[:50], np.where(own[:50] // 5 == 4, -1, own[:50])) == [(0, 50, 0)]
+
+
+def test_parts_by_brute_force():
+    rng = np.random.default_rng(3)
+    for _ in range(300):
+        lengths, gaps = rng.integers(1, 12, 6), rng.integers(1, 6, (6, 2))
+        runs, own, first = [], 0, 0
+        for length, (a, b) in zip(lengths.tolist(), gaps.tolist()):
+            runs.append((own, first, length))
+            own, first = own + length + a, first + length + b
+        fits = [(i, k) for i in range(6) for k in range(i, 6) if 7 * sum(lengths[i:k + 1]) >= 3 * (
+            runs[k][0] + runs[k][2] - runs[i][0] + runs[k][1] + runs[k][2] - runs[i][1])]
+        longest = max(runs[k][0] + runs[k][2] - runs[i][0] for i, k in fits)
+        assert max(end - start for start, end, _ in passages.matching_parts(runs, 1)) == longest
+
+
+def test_short_edited_passages_and_partial_first_documents(spark):
+    pick = random.Random(5)
+    words = lambda n: [f"w{pick.randrange(10**6)}" for _ in range(n)]
+    rows, edited, repeats = [], set(), set()
+    for i in range(0, 1200, 6):
+        text = words(pick.randrange(54, 120))
+        places = [len(text) // 2] if len(text) < 105 else [len(text) // 3, 2 * len(text) // 3]
+        rows += [(i, words(30) + text + words(30)), (i + 1, words(9) + [f"new{i}" if k in places else w for k, w in enumerate(text)] + words(40))]
+        edited.add((i + 1, i))
+        whole = words(60)
+        rows += [(i + 2, words(20) + whole[:45] + words(20)), (i + 3, words(10) + whole + words(20)), (i + 4, words(30) + whole)]
+        repeats.add((i + 4, i + 3))
+    found = passages.find_repeated_passages(spark.createDataFrame([(i, " ".join(w)) for i, w in rows], "doc_id long, text string"))
+    got = {(r["doc_id"], r["first_id"]) for r in found.collect()}
+    assert len(got & edited) >= 0.9 * len(edited) and len(got & repeats) >= 0.95 * len(repeats), (len(got & edited), len(got & repeats))
+    assert got <= edited | repeats
 
 
 def test_added_and_missing_words(spark):
