@@ -6,14 +6,14 @@ stretches that lie in the node's subtree and hold the node's position: a compact
 ``(low, at, high)``.  So few windows cover every stretch of a text.  Stretches with the
 same signature under two hash functions lie in windows that overlap, which an interval join finds.
 Documents that share such a pair are compared with the first of them by chains of equal n-grams,
-which bridge changed, added and missing words.  Places where that finds no passage are grouped again without the
-first document, until a round finds nothing.
+which bridge changed, added and missing words.  Places where that finds no passage are grouped once more without the
+first document.  What is left after that are short lines that very many documents share; a longer passage around such a line has
+signatures outside it, and so is found in smaller groups.
 """
 
 from __future__ import annotations
 
 import bisect
-import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -256,17 +256,13 @@ def find_repeated_passages(docs: DataFrame) -> DataFrame:
     texts = written(docs.select("doc_id", "text", F.xxhash64("text").alias("hash")).join(pairs.select("doc_id").distinct(), "doc_id")
                     .mapInPandas(ngrams, "doc_id long, text long, ngrams array<long>").dropDuplicates(["doc_id", "text"]).drop("text"),
                     "passage-ngrams")
-    found = []
-    while True:
-        parts = written(_compared(candidate_passages(pairs.where("doc_id > first.doc_id")), texts), "repeated-passages")
-        found.append(parts)
-        if not parts.limit(1).count():
-            break
-        explained = parts.select(F.col("doc_id").alias("of"), "start", "end")
-        left = pairs.where("doc_id > first.doc_id").drop("first").join(
-            explained, (F.col("doc_id") == F.col("of")) & F.col("at").between(F.col("start"), F.col("end")), "left_anti")
-        pairs = written(_in_several(left, "signature"), "signature-pairs")
-    everything = functools.reduce(DataFrame.unionByName, found)
+    later = pairs.where("doc_id > first.doc_id")
+    parts = written(_compared(candidate_passages(later), texts), "repeated-passages")
+    explained = parts.select(F.col("doc_id").alias("of"), "start", "end")
+    left = later.drop("first").join(
+        explained, (F.col("doc_id") == F.col("of")) & F.col("at").between(F.col("start"), F.col("end")), "left_anti")
+    again = _in_several(written(left, "unexplained-pairs"), "signature").where("doc_id > first.doc_id")
+    everything = parts.unionByName(_compared(candidate_passages(again), texts))
     before = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), "first_id", "first_start").rowsBetween(
         Window.unboundedPreceding, -1)
     return everything.withColumn("reached", F.coalesce(F.max("end").over(before), F.lit(0))).where("end > reached").drop("reached")
