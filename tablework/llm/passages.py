@@ -8,7 +8,7 @@ same signature under two hash functions lie in windows that overlap, which an in
 Documents that share such a pair are compared with the first of them by chains of equal n-grams,
 which bridge changed, added and missing words.  Places where that finds no passage are grouped once more without the
 first document.  What is left after that are short lines that very many documents share; a longer passage around such a line has
-signatures outside it, and so is found in smaller groups.
+signatures outside it, and so is found in smaller groups.  Of documents with the same text only the first takes part in all this; the others repeat it whole.
 """
 
 from __future__ import annotations
@@ -75,6 +75,18 @@ def compact_windows(values: np.ndarray, width: int = WIDTH) -> list[tuple[int, i
     return windows
 
 
+def whole_copies(docs: DataFrame) -> DataFrame:
+    """``(doc_id, digest, first_id, words)``: documents whose text an earlier one has too, and the first such one.
+
+    Each text counts as its 128-bit digest, so no text is shuffled, and a group of any size is summed up before the shuffle.
+    """
+    texts = docs.where("doc_id is not null and text is not null").select(
+        "doc_id", F.md5("text").alias("digest"), F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")).alias("words"))
+    groups = texts.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+    return (texts.join(groups.where("first_id < last_id").drop("last_id"), "digest").where("first_id < doc_id")
+            .select("doc_id", "digest", "first_id", "words").distinct())
+
+
 def document_windows(docs: DataFrame) -> DataFrame:
     """``(doc_id, hash, signature, low, at, high)``: the compact windows of every text under each hash function."""
     salts = mixed(np.arange(1, HASHES + 1, dtype=np.uint64))
@@ -245,6 +257,8 @@ def find_repeated_passages(docs: DataFrame) -> DataFrame:
     for it.  Null, empty and short texts and rows without an id have no passages; different texts under one id
     count as one document's, and each of them is compared.  A passage inside another one is left out.  Other columns are ignored.
     """
+    copies = written(whole_copies(docs), "whole-copies")
+    docs = docs.select("doc_id", "text", F.md5("text").alias("digest")).join(copies, ["doc_id", "digest"], "left_anti")
     several = _in_several(signature_pairs(document_windows(docs)), "signature")
     pairs = written(several.select("signature", "doc_id", "at", "low", "high", "first"), "signature-pairs")
 
@@ -262,7 +276,9 @@ def find_repeated_passages(docs: DataFrame) -> DataFrame:
     left = later.drop("first").join(
         explained, (F.col("doc_id") == F.col("of")) & F.col("at").between(F.col("start"), F.col("end")), "left_anti")
     again = _in_several(written(left, "unexplained-pairs"), "signature").where("doc_id > first.doc_id")
-    everything = parts.unionByName(_compared(candidate_passages(again), texts))
+    copied = copies.where(F.col("words") >= LEAST_WORDS).select(
+        "doc_id", F.lit(0).alias("start"), F.col("words").alias("end"), "first_id", F.lit(0).alias("first_start"))
+    everything = parts.unionByName(_compared(candidate_passages(again), texts)).unionByName(copied)
     before = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), "first_id", "first_start").rowsBetween(
         Window.unboundedPreceding, -1)
     return everything.withColumn("reached", F.coalesce(F.max("end").over(before), F.lit(0))).where("end > reached").drop("reached")

@@ -95,5 +95,15 @@ def test_planted_passages(spark):
     assert got[120, 4] == (0, 400, 0)
 
 
+def test_copies_name_the_first_document(spark):
+    pick = random.Random(4)
+    words = lambda n: [f"w{pick.randrange(10**6)}" for _ in range(n)]
+    own, other, short = words(80), words(70), words(20)
+    rows = [(1, other + words(60)), (2, own + other), (3, own + other), (3, own + other), (3, words(90)), (4, short), (5, short)]
+    table = [(i, " \t" + " ".join(w)) for i, w in rows] + [(6, " "), (7, " ")]
+    found = passages.find_repeated_passages(spark.createDataFrame(table, "doc_id long, text string"))
+    assert sorted(map(tuple, found.collect())) == [(2, 80, 150, 1, 0), (3, 0, 150, 2, 0)]
+
+
 def test_empty(spark):
     assert passages.find_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
