@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablework.llm.storage import written
+from tablework.llm.storage import written, written_for_now
 from tablework.llm.words import SHINGLE_WORDS, mixed, text_hashes
 from tablework.sources.tables import read_table
 
@@ -136,12 +136,14 @@ def overlapping_pairs(doc: np.ndarray, kind: np.ndarray, at: np.ndarray, low: np
         yield number, i[fits], j[fits]
 
 
-def signature_pairs(windows: DataFrame) -> DataFrame:
-    """``(doc_id, signature, at, low, high)``: stretches with the signatures of two hash functions, these joined to one.
+def shared_windows(windows: DataFrame) -> DataFrame:
+    """The windows whose signature some other document has too."""
+    groups = windows.groupBy("hash", "signature").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    return windows.join(groups.where("first < last").drop("first", "last"), ["hash", "signature"])
 
-    Signatures that no other document has are left out before.
-    """
-    shared = _in_several(windows, "hash", "signature").drop("first")
+
+def signature_pairs(shared: DataFrame) -> DataFrame:
+    """``(doc_id, signature, at, low, high)``: stretches with the signatures of two hash functions, these joined to one."""
 
     def join(rows: pd.DataFrame) -> pd.DataFrame:
         doc, kind, at, low, high, signature = (rows[c].to_numpy() for c in ("doc_id", "hash", "at", "low", "high", "signature"))
@@ -259,16 +261,18 @@ def find_repeated_passages(docs: DataFrame) -> DataFrame:
     """
     copies = written(whole_copies(docs), "whole-copies")
     docs = docs.select("doc_id", "text", F.md5("text").alias("digest")).join(copies, ["doc_id", "digest"], "left_anti")
-    several = _in_several(signature_pairs(document_windows(docs)), "signature")
-    pairs = written(several.select("signature", "doc_id", "at", "low", "high", "first"), "signature-pairs")
+    with written_for_now(shared_windows(document_windows(docs)), "shared-windows") as shared:
+        stretches = signature_pairs(shared).select("signature", "doc_id", "at", "low", "high")
+        with written_for_now(stretches, "stretches") as stretches:
+            pairs = written(_in_several(stretches, "signature"), "signature-pairs")
 
     def ngrams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({"doc_id": batch["doc_id"], "text": batch["hash"],
-                                "ngrams": [g.astype(np.int64) for _, g in text_hashes(batch["text"])]})
+                                "ngrams": [g.astype(np.uint32).view(np.int32) for _, g in text_hashes(batch["text"])]})
 
     texts = written(docs.select("doc_id", "text", F.xxhash64("text").alias("hash")).join(pairs.select("doc_id").distinct(), "doc_id")
-                    .mapInPandas(ngrams, "doc_id long, text long, ngrams array<long>").dropDuplicates(["doc_id", "text"]).drop("text"),
+                    .mapInPandas(ngrams, "doc_id long, text long, ngrams array<int>").dropDuplicates(["doc_id", "text"]).drop("text"),
                     "passage-ngrams")
     later = pairs.where("doc_id > first.doc_id")
     parts = written(_compared(candidate_passages(later), texts), "repeated-passages")

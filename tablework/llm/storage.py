@@ -3,23 +3,41 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
 from tablework.session import checkpoint_root
 
 
+def _new_folder(df: DataFrame, name: str) -> str:
+    return f"{checkpoint_root(df.sparkSession).rstrip('/')}/tables/{name}-{uuid.uuid4().hex}"
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once as Parquet under ``spark.checkpoint.dir`` and read back.
 
     Later steps read the files, so a lost executor costs no recomputation of
     what came before, and the plan stays short.
     """
-    path = f"{checkpoint_root(df.sparkSession).rstrip('/')}/tables/{name}-{uuid.uuid4().hex}"
+    path = _new_folder(df, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def written_for_now(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """Like ``written``, for a table that only the ``with`` block reads: its new folder is removed behind the block."""
+    spark, path = df.sparkSession, _new_folder(df, name)
+    df.write.parquet(path)
+    try:
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``df`` has it in any spelling."""
     taken = {c.lower() for c in df.columns}
