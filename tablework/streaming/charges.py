@@ -8,15 +8,14 @@ the RocksDB state store on a cluster, where it spills to local disk).
 
 from __future__ import annotations
 
-import numpy as np
+from collections.abc import Iterator
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from tablework.operators.relational import latest_per_key
 from tablework.plans.billing import current_operator
-from tablework.streaming.common import batch_folder_writer, finish, overwrite_each_batch, read_stream
+from tablework.streaming.common import finish, overwrite_each_batch, read_stream
 
 CHARGE_SCHEMA = ("charge_id bigint, imsi string, item string, amount bigint, charged_at timestamp_ntz, "
                  "loaded_at timestamp_ntz")
@@ -78,63 +77,64 @@ def sliding_windows(spark: SparkSession, source: str, out: str, checkpoint: str,
                                           "charges", F.col("amount").cast("bigint"))
 
 
-BALANCE_STATE = "balance long, charges long"
-BALANCE_OUT = "imsi string, balance long, charges long, alive boolean"
+BALANCE_PIECE = ("imsi string, loaded_at timestamp_ntz, charge_id bigint, total bigint, lowest bigint, charges bigint, "
+                 "since_lowest bigint")
 
 
-def _apply_balance(key, batches, state):
-    """One SIM's charges of this batch, applied in (loaded_at, charge_id) order.
+def balance_pieces(charges: DataFrame) -> DataFrame:
+    """What runs of one SIM's charges do to any balance before them: one row per SIM, task and Arrow batch.
 
-    Works on NumPy arrays rather than pandas operations: this runs once per
-    SIM and batch, so its fixed cost matters more than its per-row cost.
+    A balance that restarts at 0 whenever it falls to 0 or below only depends on the run's ``total``, on the ``lowest``
+    running total in it, and on how many charges came in all and after the last lowest one.  So charges
+    are dealt out by SIM and time, and a SIM with very many of them is shared by several tasks.
+    ``loaded_at`` and ``charge_id`` are those of the first charge and tell the order of the pieces.
     """
-    balance, count = state.get if state.exists else (0, 0)
-    ids, amounts, loaded = [], [], []
-    for b in batches:
-        if len(b):
-            ids.append(b["charge_id"].to_numpy())
-            amounts.append(b["amount"].to_numpy())
-            loaded.append(b["loaded_at"].to_numpy())
-    alive = state.exists
-    if ids:
-        ids_a, amounts_a, loaded_a = np.concatenate(ids), np.concatenate(amounts), np.concatenate(loaded)
-        order = np.lexsort((ids_a, loaded_a))
-        seen = set()
-        for i in order:
-            cid = ids_a[i]
-            if cid in seen:
-                continue
-            seen.add(cid)
-            balance += int(amounts_a[i])
-            count += 1
-            alive = True
-            if balance <= 0:
-                balance, count, alive = 0, 0, False
-    if alive:
-        state.update((balance, count))
-    elif state.exists:
-        state.remove()
-    yield pd.DataFrame({"imsi": [key[0]], "balance": [balance], "charges": [count], "alive": [alive]})
+    order = ["imsi", "loaded_at", "charge_id"]
 
+    def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            running = batch.groupby("imsi", sort=False)["amount"].cumsum()
+            lowest = running.groupby(batch["imsi"], sort=False).transform("min")
+            place = batch.groupby("imsi", sort=False).cumcount() + 1
+            rows = batch.assign(running=running, lowest=lowest, place=place, low_place=place.where(running == lowest, 0))
+            out = rows.groupby("imsi", sort=False).agg(
+                loaded_at=("loaded_at", "first"), charge_id=("charge_id", "first"), total=("running", "last"),
+                lowest=("lowest", "first"), charges=("place", "last"), low_place=("low_place", "max")).reset_index()
+            yield out.assign(since_lowest=out["charges"] - out["low_place"]).drop(columns="low_place")
 
-def balances(spark: SparkSession, source: str, out: str, checkpoint: str, files_per_trigger: int = 1) -> DataFrame:
-    """Running balance per SIM kept as streaming state; a balance at or below zero deletes the state.
+    return (charges.select(*order, "amount").repartitionByRange(*order).sortWithinPartitions(*order)
+            .mapInPandas(pieces, BALANCE_PIECE))
 
-    Every batch emits the SIMs it touched; the published table holds, per
-    SIM, the emission of the latest batch (stored per batch id, so replays
-    overwrite themselves).
-    """
-    s = read_stream(spark, source, CHARGE_SCHEMA, files_per_trigger)
-    s = s.where(F.col("imsi").isNotNull() & F.col("amount").isNotNull()).select("charge_id", "imsi", "amount", "loaded_at")
-    states = s.groupBy("imsi").applyInPandasWithState(_apply_balance, BALANCE_OUT, BALANCE_STATE, "update",
-                                                      GroupStateTimeout.NoTimeout)
 
-    def tag(batch: DataFrame, batch_id: int) -> DataFrame:
-        return batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+def balances_of(pieces: DataFrame, *order: str) -> DataFrame:
+    """``(imsi, balance, charges)`` after all pieces in ``order``, for SIMs whose balance is above 0."""
+    def after(state, piece):
+        restarts = state["balance"] + piece["lowest"] <= 0
+        return F.struct(
+            F.when(restarts, piece["total"] - piece["lowest"]).otherwise(state["balance"] + piece["total"]).alias("balance"),
+            F.when(restarts, piece["since_lowest"]).otherwise(state["charges"] + piece["charges"]).alias("charges"))
 
-    q = (states.writeStream.outputMode("update").foreachBatch(batch_folder_writer(out, tag))
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    finish(q)
-    emitted = spark.read.parquet(out).select("imsi", "balance", "charges", "alive", "batch_id")
-    latest = latest_per_key(emitted, ["imsi"], [-F.col("batch_id")])
-    return latest.where("alive").select("imsi", "balance", "charges")
+    in_order = F.sort_array(F.collect_list(F.struct(*order, "total", "lowest", "charges", "since_lowest")))
+    start = F.struct(F.lit(0).cast("bigint").alias("balance"), F.lit(0).cast("bigint").alias("charges"))
+    return (pieces.groupBy("imsi").agg(in_order.alias("pieces")).select("imsi", F.aggregate("pieces", start, after).alias("state"))
+            .select("imsi", "state.balance", "state.charges").where("balance > 0"))
+
+
+def balances(spark: SparkSession, source: str, out: str, checkpoint: str, files_per_trigger: int = 1) -> DataFrame:
+    """Running balance per SIM over a stream of charges; a balance at or below zero starts afresh.
+
+    Every batch stores what its charges do to the balances of the SIMs it touched, under its batch id, so that
+    a replay overwrites itself and a restart goes on from there.  The balances follow from these pieces in batch order.
+    """
+    s = accepted(read_stream(spark, source, CHARGE_SCHEMA, files_per_trigger)).select("charge_id", "imsi", "amount", "loaded_at")
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()  # dealing out by range reads the batch twice
+        try:
+            (balance_pieces(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+             .write.mode("overwrite").parquet(f"{out}/batch={batch_id}"))
+        finally:
+            batch.unpersist()
+
+    finish(s.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    return balances_of(spark.read.parquet(out), "batch_id", "loaded_at", "charge_id")

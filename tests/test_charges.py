@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 
 import pytest
@@ -127,3 +128,29 @@ def test_poisson_draw_moments(spark):
     u = spark.range(200000).select(F.rand(3).alias("u"))
     r = u.select(poisson_one(F.col("u")).alias("k")).agg(F.avg("k"), F.var_pop("k")).first()
     assert abs(r[0] - 1) < 0.02 and abs(r[1] - 1) < 0.03
+
+
+def test_a_busy_sim_is_shared_by_tasks(spark):
+    import random
+
+    from tablework.streaming.charges import balance_pieces, balances_of
+
+    pick = random.Random(6)
+    start = datetime.datetime(2024, 1, 1)
+    rows = [(i, "busy" if i % 2 else f"sim{pick.randrange(40)}", pick.randrange(-60, 62), start + datetime.timedelta(seconds=i // 3))
+            for i in range(6000)]
+    want = {}
+    for _, sim, amount, _ in rows:
+        balance, count = want.get(sim, (0, 0))
+        want[sim] = (balance + amount, count + 1) if balance + amount > 0 else (0, 0)
+    pick.shuffle(rows)
+    table = spark.createDataFrame(rows, "charge_id long, imsi string, amount long, loaded_at timestamp_ntz")
+    # Spark would otherwise join the small partitions of this table to one.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        pieces = balance_pieces(table)
+        assert pieces.where("imsi = 'busy'").count() > 1
+        got = {r["imsi"]: (r["balance"], r["charges"]) for r in balances_of(pieces, "loaded_at", "charge_id").collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert got == {sim: state for sim, state in want.items() if state[0] > 0}
