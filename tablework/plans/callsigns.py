@@ -166,7 +166,7 @@ def contact_distances(spark: SparkSession, folder: str) -> DataFrame:
     complete = q.dropna(subset=["contactlat", "contactlong", "mylat", "mylong"])
     d = complete.select("qso_id", "callsign", geodesic_distance(
         F.col("mylat"), F.col("mylong"), F.col("contactlat"), F.col("contactlong")).alias("distance_m"))
-    measured = d.where(F.col("distance_m").isNotNull()).cache()
+    measured = cut_lineage(d.where(F.col("distance_m").isNotNull()))
     return filter_within_sigma(measured, "distance_m")
 
 

@@ -138,7 +138,7 @@ SELECT seq, year, title, op, dh OR sr AS applied, CASE WHEN dh THEN a[2:] ELSE a
 
 def keyed_delete(spark: SparkSession, folder: str) -> DataFrame:
     """The snapshot without the items named by delete requests."""
-    gone = requests_of(spark, folder, "delete").select(*KEY).distinct()
+    gone = requests_of(spark, folder, "delete", columns=("op",)).select(*KEY).distinct()
     return snapshot(spark, folder).join(gone, KEY, "left_anti")
 
 
