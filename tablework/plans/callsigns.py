@@ -8,6 +8,8 @@ from a sorted table of three-character prefix upper bounds.
 
 from __future__ import annotations
 
+import os
+import shlex
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -257,29 +259,41 @@ SELECT COUNT(*) AS lines, COUNT(*) FILTER (WHERE line = '') AS blank_lines,
 """
 
 
-def pipe_lines(df: DataFrame, col: str, command: str) -> DataFrame:
+def pipe_lines(df: DataFrame, col: str, command: list[str]) -> DataFrame:
     """Each partition's lines fed to ``command`` on the executors; its output lines as a ``line`` column.
 
     There is no DataFrame form of ``pipe``, so the lines go through the RDD
-    API; the program runs once per partition, not once per line.
+    API; the program runs once per partition, not once per line.  A program that fails ends the job.
     """
-    out = df.select(col).rdd.map(lambda r: r[0]).pipe(command)
+    out = df.select(col).rdd.map(lambda r: r[0]).pipe(
+        shlex.join(command), env={"PATH": os.environ.get("PATH", os.defpath)}, checkCode=True)
     return df.sparkSession.createDataFrame(out.map(lambda s: (s,)), "line string")
 
 
 # Great-circle distance in kilometres of "id lat1 lon1 lat2 lon2" lines (mean Earth radius 6371 km).
-HAVERSINE_AWK = ("awk '{ r = atan2(0, -1) / 180; a = $2 * r; b = $4 * r; "
-                 "h = sin((b - a) / 2) ^ 2 + cos(a) * cos(b) * sin(($5 - $3) * r / 2) ^ 2; "
-                 "printf \"%s %.6f\\n\", $1, 2 * 6371 * atan2(sqrt(h), sqrt(1 - h)) }'")
+HAVERSINE_PROGRAM = """
+import math, sys
+for line in sys.stdin:
+    key, *degrees = line.split()
+    a, x, b, y = (math.radians(float(d)) for d in degrees)
+    distance = math.nan
+    if math.isfinite(a + x + b + y):
+        h = min(1, math.sin((b - a) / 2) ** 2 + math.cos(a) * math.cos(b) * math.sin((y - x) / 2) ** 2)
+        distance = 2 * 6371 * math.atan2(math.sqrt(h), math.sqrt(1 - h))
+    print(key, format(distance, ".6f"))
+"""
 
 
 def distance_pipe(spark: SparkSession, folder: str) -> DataFrame:
-    """Contact coordinates formatted as text, piped through an external distance program, parsed back."""
+    """Contact coordinates formatted as text, piped through an external distance program, parsed back.
+
+    The program runs in the Python interpreter that every executor has, so nothing else needs to be installed there.
+    """
     q = one_per_key(read_table(spark, folder, "qso_records").select(
         "qso_id", "mylat", "mylong", "contactlat", "contactlong"), ["qso_id"]).dropna()
     lines = q.select(F.concat_ws(" ", *[F.col(c).cast("string") for c in
                                         ["qso_id", "mylat", "mylong", "contactlat", "contactlong"]]).alias("line"))
-    out = pipe_lines(lines, "line", HAVERSINE_AWK)
+    out = pipe_lines(lines, "line", [spark.sparkContext.pythonExec, "-c", HAVERSINE_PROGRAM])
     parts = F.split("line", " ")
     return out.select(parts[0].cast("bigint").alias("qso_id"), parts[1].cast("double").alias("distance_km"))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pytest
@@ -77,3 +78,15 @@ def test_distance_pipe_matches_haversine(spark, sf001):
     got = {r["qso_id"]: r["distance_km"] for r in callsigns.distance_pipe(spark, sf001).collect()}
     assert set(got) == set(want)
     assert all(abs(got[k] - want[k]) < 1e-3 for k in want)
+
+
+def test_a_failing_program_ends_the_job(spark):
+    lines = spark.createDataFrame([("1 0 0 0 0",)], "line string")
+    with pytest.raises(Exception, match="exited with error code 3"):
+        callsigns.pipe_lines(lines, "line", [spark.sparkContext.pythonExec, "-c", "import sys; sys.stdin.read(); sys.exit(3)"]).collect()
+
+
+def test_the_distance_program_needs_nothing_but_python(spark, sf0001, monkeypatch):
+    monkeypatch.setenv("PATH", "/nonexistent")
+    monkeypatch.setattr(spark.sparkContext, "pythonExec", sys.executable)
+    assert callsigns.distance_pipe(spark, sf0001).count() > 0
