@@ -143,3 +143,11 @@ def test_event_sequences_brute_force(spark, sf0001):
     want = {p: n for p, n in counts.items() if n >= 0.1 * len(sequences)}
     got = {tuple(map(tuple, r["pattern"])): r["freq"] for r in models.event_sequences(spark, sf0001).collect()}
     assert got == want
+
+
+def test_poisson_glm_takes_few_steps(spark, sf0001, monkeypatch):
+    steps = []
+    fit = models.GeneralizedLinearRegression.fit
+    monkeypatch.setattr(models.GeneralizedLinearRegression, "fit", lambda self, data: steps.append(fit(self, data)) or steps[-1])
+    models.quantity_poisson_glm(spark, sf0001)
+    assert steps[0].summary.numIterations < 10
