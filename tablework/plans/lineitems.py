@@ -11,26 +11,30 @@ from tablework.operators.together import pair_counts
 from tablework.session import cut_lineage
 from tablework.sources.tables import read_table
 
+#: Parts in more orders than this have their partners ranked by several tasks.
+COMMON = 10_000
+
 
 def parts_bought_together(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """The ``k`` parts ordered with each part most above what chance would give.
 
     Chance gives n(p) n(q) / N orders with both.  Places follow the exact value together * N - n(p) n(q), so no
-    rounding breaks ties.  A very common part has many partners; these are ranked in several tasks first.
+    rounding breaks ties.  Every part carries its n through the pairing, so pairs need no further joins.  A very common part has many
+    partners; these are ranked in several tasks first.
     """
-    held = read_table(spark, folder, "lineitem").select("l_orderkey", "l_partkey").dropna().distinct()
-    sizes = cut_lineage(held.groupBy("l_partkey").agg(F.count("*").alias("n")))
+    held = cut_lineage(read_table(spark, folder, "lineitem").select("l_orderkey", "l_partkey").dropna().distinct())
+    sizes = held.groupBy("l_partkey").agg(F.count("*").alias("n"))
     orders = held.select("l_orderkey").distinct().count()
-    pairs = pair_counts(held, "l_orderkey", "l_partkey")
-    both = pairs.select("together", F.explode(F.array(
-        F.struct(F.col("a").alias("partkey"), F.col("b").alias("other_partkey")),
-        F.struct(F.col("b").alias("partkey"), F.col("a").alias("other_partkey")))).alias("pair")).select("pair.*", "together")
-    counted = (both.join(sizes.select(F.col("l_partkey").alias("partkey"), F.col("n").alias("n_own")), "partkey")
-               .join(sizes.select(F.col("l_partkey").alias("other_partkey"), F.col("n").alias("n_other")), "other_partkey"))
-    exact = lambda c: F.col(c).cast("decimal(19,0)")
-    above = exact("together") * F.lit(orders).cast("decimal(19,0)") - exact("n_own") * exact("n_other")
-    ranked = top_k_per_key(counted.withColumn("above", above), "partkey", [F.desc("above"), F.asc("other_partkey")], k,
-                           F.pmod(F.hash("other_partkey"), F.lit(16)), "place")
+    parts = held.join(sizes, "l_partkey").select("l_orderkey", F.struct("l_partkey", "n").alias("part"))
+    side = lambda own, other: F.struct(F.col(own)["l_partkey"].alias("partkey"), F.col(other)["l_partkey"].alias("other_partkey"),
+                                       F.col(own)["n"].alias("n_own"), F.col(other)["n"].alias("n_other"))
+    both = pair_counts(parts, "l_orderkey", "part").select(
+        "together", F.explode(F.array(side("a", "b"), side("b", "a"))).alias("pair")).select("pair.*", "together")
+    # No product exceeds the square of the number of orders.
+    exact = lambda c: F.col(c).cast("bigint" if orders < 3_000_000_000 else "decimal(19,0)")
+    above = exact("together") * F.lit(orders) - exact("n_own") * exact("n_other")
+    spread = F.when(F.col("n_own") > COMMON, F.pmod(F.hash("other_partkey"), F.lit(64))).otherwise(0)
+    ranked = top_k_per_key(both.withColumn("above", above), "partkey", [F.desc("above"), F.asc("other_partkey")], k, spread, "place")
     return ranked.select("partkey", F.col("place").cast("int"), "other_partkey", "together",
                          (F.col("n_own") * F.col("n_other") / F.lit(orders)).alias("expected"))
 
