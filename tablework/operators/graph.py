@@ -117,22 +117,22 @@ def triangles_per_vertex(edges: DataFrame) -> DataFrame:
 def transitive_closure(edges: DataFrame) -> DataFrame:
     """All ``(src, dst)`` pairs joined by a directed path of one or more edges.
 
-    Path doubling: each round joins the known pairs with themselves, keeping
-    only combinations that use a pair found in the last round, and adds
-    the pairs not seen before; a path of length L is found after about
-    log2(L) rounds.
+    Path doubling: a round begins with ``far``, the pairs whose shortest path has exactly 2^i edges, and ``known``, those
+    below 2^(i+1).  It finds the pairs at exactly 2^(i+1), and goes on from their ends by the known ones.  So a path of
+    length L is found after about log2(L) rounds, and a shortest path is put together in one way only.
     """
-    known = _cut(edges.select("src", "dst").distinct().withColumn("fresh", F.lit(True)))
+    known = far = _cut(edges.select("src", "dst").distinct())
+
+    def beyond(first: DataFrame, then: DataFrame, seen: DataFrame) -> DataFrame:
+        steps = first.select("src", F.col("dst").alias("mid")).join(then.select(F.col("src").alias("mid"), "dst"), "mid")
+        return _cut(steps.select("src", "dst").distinct().join(seen, ["src", "dst"], "left_anti"))
+
     while True:
-        a, b = known.alias("a"), known.alias("b")
-        cand = (a.join(b, F.col("a.dst") == F.col("b.src")).where(F.col("a.fresh") | F.col("b.fresh"))
-                .select(F.col("a.src").alias("src"), F.col("b.dst").alias("dst")).distinct())
-        fresh = _cut(cand.join(known.select("src", "dst"), ["src", "dst"], "left_anti"))
-        if fresh.limit(1).count() == 0:
-            break
-        known = _cut(known.select("src", "dst", F.lit(False).alias("fresh"))
-                     .unionByName(fresh.select("src", "dst", F.lit(True).alias("fresh"))))
-    return known.select("src", "dst")
+        far = beyond(far, far, known)
+        if far.isEmpty():
+            return known
+        seen = known.unionByName(far)
+        known = seen.unionByName(beyond(far, known, seen))
 
 
 def cheapest_routes(start: int, edges: DataFrame, names: DataFrame, max_steps: int = 20) -> DataFrame:

@@ -7,6 +7,7 @@ from collections import defaultdict
 
 import pytest
 
+from tablework.operators import graph
 from tablework.plans import rail
 from tests.support import assert_same, duck_for
 
@@ -127,3 +128,13 @@ def test_route_search_with_tied_names_that_differ_by_a_blank(spark):
            rail.graph.cheapest_routes(s, edges, sdf.select(sdf.station_id.alias("id"), "name"), 20).collect()}
     assert got == _routes(stations, links)
     assert got[4][2] == "Start->Foo" and got[5][2] == "Start->Foo ->X"
+
+
+def test_closure_of_cycles_branches_and_long_chains(spark):
+    edges = [(i, i + 1) for i in range(37)] + [(50, 51), (51, 52), (52, 50), (52, 3), (60, 60), (0, 20)]
+    want, step = set(edges), set(edges)
+    while step:
+        step = {(a, d) for a, b in step for c, d in edges if b == c} - want
+        want |= step
+    got = graph.transitive_closure(spark.createDataFrame(edges, "src long, dst long")).collect()
+    assert len(got) == len(want) and {tuple(r) for r in got} == want
