@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tablework.plans import models
 from tests.support import assert_same, duck_for
@@ -109,6 +110,27 @@ def test_model_jobs_run(spark, sf0001, query):
     assert out.count() > 0
 
 
+def test_tree_regressors_fit_cells_that_keep_all_rows(spark, tmp_path):
+    n = 30_000
+    lines = spark.range(n).select(  # no two lines have the same quantity
+        F.col("id").alias("l_orderkey"), F.lit(1).alias("l_linenumber"), (F.col("id") / 100).alias("l_quantity"),
+        (F.col("id") % 2 / 10).alias("l_discount"), F.lit(0.05).alias("l_tax"),
+        (F.floor(F.col("id") / 7500) * 1000 + F.when(F.col("id") % 4 < 2, 100).otherwise(-100)).cast("double").alias("l_extendedprice"))
+    cells = models.price_cells(lines, 3).persist()
+    every = cells.where("sample < 1").agg(F.sum("weight"), F.sum(F.col("weight") * F.col("label")),
+                                          F.sum(F.expr("weight * (variance + label * label)"))).first()
+    price = F.col("l_extendedprice")
+    assert tuple(every) == pytest.approx(tuple(lines.agg(F.count("*"), F.sum(price), F.sum(price * price)).first()))
+    sizes = {r["sample"]: r for r in cells.groupBy("sample").agg(F.count("*").alias("cells"), F.sum("weight").alias("rows")).collect()}
+    assert sorted(sizes) == [-1, 0, 1, 2, 3] and all(r["cells"] <= 200 for r in sizes.values())
+    assert all(r["rows"] == pytest.approx(sizes[0]["rows"], rel=0.05) for k, r in sizes.items() if k > 0)
+    lines.write.parquet(f"{tmp_path}/lineitem.parquet")
+    got = {r["model"]: r for r in models.tree_regressors(spark, str(tmp_path)).collect()}
+    # Four price levels can be learned; the 100 above and below them cannot.
+    assert got["decision_tree"]["rmse"] == pytest.approx(100, rel=0.1) and got["boosted_trees"]["rmse"] == pytest.approx(100, rel=0.1)
+    assert got["decision_tree"]["r2"] > 0.98 and got["random_forest"]["r2"] > 0.5
+
+
 def test_sales_forecast_is_least_squares_on_training_days(spark, sf001):
     rows = models.sales_forecast(spark, sf001).collect()
     days = duck_for(sf001).execute("SELECT CAST(o_orderdate AS DATE), SUM(o_totalprice), COUNT(*) FROM orders "
