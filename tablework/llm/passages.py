@@ -56,22 +56,18 @@ def compact_windows(values: np.ndarray, width: int = WIDTH) -> list[tuple[int, i
     Such a node is the smallest value of some run of ``width``, and so are its ancestors; the tree is built of these only.
     """
     places = sliding_minima(values, width)
-    ranks = dict(zip(places.tolist(), values[places].tolist()))
-    windows, stack = [], []
-
-    def end(high: int) -> None:
-        low, at = stack.pop()
-        if high - low + 1 >= width:
-            windows.append((low, at, high))
-
-    for at, rank in ranks.items():
-        low = stack[-1][1] + 1 if stack else 0
-        while stack and ranks[stack[-1][1]] > rank:
-            low = stack[-1][0]
-            end(at - 1)
-        stack.append((low, at))
-    while stack:
-        end(len(values) - 1)
+    windows, lows, ats, ranks = [], [], [], []
+    # A rank below all others ends the nodes that are still open at the end of the text.
+    for at, rank in zip([*places.tolist(), len(values)], [*values[places].tolist(), -1]):
+        low = ats[-1] + 1 if ats else 0
+        while ranks and ranks[-1] > rank:
+            ranks.pop()
+            low, place = lows.pop(), ats.pop()
+            if at - low >= width:
+                windows.append((low, place, at - 1))
+        lows.append(low)
+        ats.append(at)
+        ranks.append(rank)
     return windows
 
 
@@ -80,15 +76,22 @@ def whole_copies(docs: DataFrame) -> DataFrame:
 
     Each text counts as its 128-bit digest, so no text is shuffled, and a group of any size is summed up before the shuffle.
     """
+    @F.pandas_udf("int")
+    def word_count(texts: pd.Series) -> pd.Series:
+        return pd.Series([len(text.encode("utf-8", "surrogatepass").split()) for text in texts], dtype="int32")
+
     texts = docs.where("doc_id is not null and text is not null").select(
-        "doc_id", F.md5("text").alias("digest"), F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")).alias("words"))
+        "doc_id", F.md5("text").alias("digest"), word_count("text").alias("words"))
     groups = texts.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
     return (texts.join(groups.where("first_id < last_id").drop("last_id"), "digest").where("first_id < doc_id")
             .select("doc_id", "digest", "first_id", "words").distinct())
 
 
 def document_windows(docs: DataFrame) -> DataFrame:
-    """``(doc_id, hash, signature, low, at, high)``: the compact windows of every text under each hash function."""
+    """``(doc_id, digest, hash, signature, low, at, high)``: the compact windows of every text under each hash function.
+
+    ``digest`` tells texts apart; here it is the hash of the texts' ``digest``.
+    """
     salts = mixed(np.arange(1, HASHES + 1, dtype=np.uint64))
 
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -103,11 +106,12 @@ def document_windows(docs: DataFrame) -> DataFrame:
                     signatures.append(values[[at for _, at, _ in own]] if own else values[:0])
             low, at, high = np.array(found, np.int32).reshape(-1, 3).T
             yield pd.DataFrame({"doc_id": np.repeat(np.repeat(batch["doc_id"].to_numpy(), HASHES), counts),
+                                "digest": np.repeat(np.repeat(batch["digest"].to_numpy(), HASHES), counts),
                                 "hash": np.repeat(np.tile(np.arange(HASHES, dtype=np.int32), len(batch)), counts),
                                 "signature": np.concatenate(signatures).astype(np.int64), "low": low, "at": at, "high": high})
 
-    return (docs.where("doc_id is not null").select("doc_id", "text")
-            .mapInPandas(windows, "doc_id long, hash int, signature long, low int, at int, high int"))
+    return (docs.where("doc_id is not null").select("doc_id", "text", F.hash("digest").alias("digest"))
+            .mapInPandas(windows, "doc_id long, digest int, hash int, signature long, low int, at int, high int"))
 
 
 def _in_several(rows: DataFrame, *keys: str) -> DataFrame:
@@ -137,15 +141,25 @@ def overlapping_pairs(doc: np.ndarray, kind: np.ndarray, at: np.ndarray, low: np
 
 
 def shared_windows(windows: DataFrame) -> DataFrame:
-    """The windows whose signature some other document has too."""
-    groups = windows.groupBy("hash", "signature").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    return windows.join(groups.where("first < last").drop("first", "last"), ["hash", "signature"])
+    """The windows whose signature some other text has too."""
+    groups = windows.groupBy("signature").agg(F.min("digest").alias("first"), F.max("digest").alias("last"))
+    return windows.join(groups.where("first < last").select("signature"), "signature")
 
 
-def signature_pairs(shared: DataFrame) -> DataFrame:
-    """``(doc_id, signature, at, low, high)``: stretches with the signatures of two hash functions, these joined to one."""
+def signature_pairs(shared: DataFrame, copies: DataFrame) -> DataFrame:
+    """``(doc_id, signature, at, low, high)``: stretches with the signatures of two hash functions, these joined to one.
+
+    The texts in ``copies`` have none.  A row without a hash function marks each of them, so they are left out where the
+    windows of a document come together, and no text is shuffled for it.
+    """
+    marks = copies.select("doc_id", F.hash("digest").alias("digest"), F.lit(-1).alias("hash"), F.lit(0).cast("long").alias("signature"),
+                          *(F.lit(-1).alias(c) for c in ("low", "at", "high")))
 
     def join(rows: pd.DataFrame) -> pd.DataFrame:
+        texts = mixed(rows["doc_id"].to_numpy().astype(np.uint64)) ^ rows["digest"].to_numpy().astype(np.uint64)
+        copied = rows["hash"].to_numpy() < 0
+        if copied.any():
+            rows = rows[~np.isin(texts, texts[copied])]
         doc, kind, at, low, high, signature = (rows[c].to_numpy() for c in ("doc_id", "hash", "at", "low", "high", "signature"))
         signature, parts = signature.astype(np.int64).view(np.uint64), []
         for number, i, j in overlapping_pairs(doc, kind, at, low, high):
@@ -165,7 +179,7 @@ def signature_pairs(shared: DataFrame) -> DataFrame:
         if rest is not None and len(rest):
             yield join(rest)
 
-    return (shared.repartition("doc_id").sortWithinPartitions("doc_id", "at")
+    return (shared.unionByName(marks).repartition("doc_id").sortWithinPartitions("doc_id", "at")
             .mapInPandas(by_document, "doc_id long, signature long, at int, low int, high int"))
 
 
@@ -176,7 +190,7 @@ def candidate_passages(pairs: DataFrame) -> DataFrame:
     ``(low, shift)``, and ``shift`` is the way from a place in the document to that in the first one.
     """
     wider = lambda low: F.greatest(F.min(low) - WIDTH, F.lit(0))
-    return pairs.groupBy("doc_id", F.col("first.doc_id").alias("first_id")).agg(
+    return pairs.repartition("doc_id").groupBy("doc_id", F.col("first.doc_id").alias("first_id")).agg(
         wider("low").alias("low"), (F.max("high") + WIDTH).alias("high"), wider("first.low").alias("first_low"),
         (F.max("first.high") + WIDTH).alias("first_high"),
         F.sort_array(F.collect_set(F.struct("low", (F.col("first.at") - F.col("at")).alias("shift")))).alias("places"))
@@ -259,21 +273,14 @@ def find_repeated_passages(docs: DataFrame) -> DataFrame:
     for it.  Null, empty and short texts and rows without an id have no passages; different texts under one id
     count as one document's, and each of them is compared.  A passage inside another one is left out.  Other columns are ignored.
     """
+    docs = docs.select("doc_id", "text", F.md5("text").alias("digest"))
     copies = written(whole_copies(docs), "whole-copies")
-    docs = docs.select("doc_id", "text", F.md5("text").alias("digest")).join(copies, ["doc_id", "digest"], "left_anti")
-    with written_for_now(shared_windows(document_windows(docs)), "shared-windows") as shared:
-        stretches = signature_pairs(shared).select("signature", "doc_id", "at", "low", "high")
-        with written_for_now(stretches, "stretches") as stretches:
-            pairs = written(_in_several(stretches, "signature"), "signature-pairs")
-
-    def ngrams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "text": batch["hash"],
-                                "ngrams": [g.astype(np.uint32).view(np.int32) for _, g in text_hashes(batch["text"])]})
-
-    texts = written(docs.select("doc_id", "text", F.xxhash64("text").alias("hash")).join(pairs.select("doc_id").distinct(), "doc_id")
-                    .mapInPandas(ngrams, "doc_id long, text long, ngrams array<int>").dropDuplicates(["doc_id", "text"]).drop("text"),
-                    "passage-ngrams")
+    with written_for_now(document_windows(docs), "windows") as windows:
+        shared = written(shared_windows(windows), "shared-windows")
+    stretches = signature_pairs(shared, copies).select("signature", "doc_id", "at", "low", "high")
+    with written_for_now(stretches, "stretches") as stretches:
+        pairs = written(_in_several(stretches, "signature"), "signature-pairs")
+    texts = written(text_ngrams(docs, pairs.select("doc_id").distinct(), copies), "passage-ngrams")
     later = pairs.where("doc_id > first.doc_id")
     parts = written(_compared(candidate_passages(later), texts), "repeated-passages")
     explained = parts.select(F.col("doc_id").alias("of"), "start", "end")
@@ -288,6 +295,22 @@ def find_repeated_passages(docs: DataFrame) -> DataFrame:
     return everything.withColumn("reached", F.coalesce(F.max("end").over(before), F.lit(0))).where("end > reached").drop("reached")
 
 
+def text_ngrams(docs: DataFrame, wanted: DataFrame, copies: DataFrame) -> DataFrame:
+    """``(doc_id, ngrams)``: each different text of the ``wanted`` documents that is not among the ``copies``.
+
+    One shuffle by document serves all of this.
+    """
+    def ngrams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"doc_id": batch["doc_id"],
+                                "ngrams": [g.astype(np.uint32).view(np.int32) for _, g in text_hashes(batch["text"])]})
+
+    copied = copies.groupBy("doc_id").agg(F.collect_set("digest").alias("copied"))
+    return (docs.where("text is not null").join(wanted.join(copied, "doc_id", "left"), "doc_id")
+            .where("copied is null or not array_contains(copied, digest)").dropDuplicates(["doc_id", "digest"])
+            .select("doc_id", "text").mapInPandas(ngrams, "doc_id long, ngrams array<int>"))
+
+
 def _compared(places: DataFrame, texts: DataFrame) -> DataFrame:
     """``(doc_id, start, end, first_id, first_start)``: the matching parts of every document and its first one."""
     @F.pandas_udf("array<struct<start int, end int, first_start int>>")
@@ -298,8 +321,9 @@ def _compared(places: DataFrame, texts: DataFrame) -> DataFrame:
     def part_of(low: str, high: str):
         return F.slice("ngrams", F.col(low) + 1, F.col(high) - F.col(low) + 1)
 
+    # Without new column names on the texts, both joins read one shuffle of them.
     both = (places.join(texts, "doc_id").withColumn("own", part_of("low", "high")).drop("ngrams")
-            .join(texts.withColumnRenamed("doc_id", "first_id"), "first_id")
+            .join(texts.alias("first"), F.col("first_id") == F.col("first.doc_id")).drop(F.col("first.doc_id"))
             .withColumn("other", part_of("first_low", "first_high")).drop("ngrams"))
     lows = F.transform("places", lambda x: x["low"] - F.col("low"))
     shifts = F.transform("places", lambda x: x["shift"] + F.col("low") - F.col("first_low"))

@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tablework.session import checkpoint_root
 
@@ -15,6 +15,23 @@ def _new_folder(df: DataFrame, name: str) -> str:
     return f"{checkpoint_root(df.sparkSession).rstrip('/')}/tables/{name}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def _shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Steps run in the ``with`` block remove their shuffle files at their end, not when the driver next collects garbage."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, "false")
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def _write(df: DataFrame, path: str) -> None:
+    with _shuffles_removed(df.sparkSession):
+        df.write.parquet(path)
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once as Parquet under ``spark.checkpoint.dir`` and read back.
 
@@ -22,7 +39,7 @@ def written(df: DataFrame, name: str) -> DataFrame:
     what came before, and the plan stays short.
     """
     path = _new_folder(df, name)
-    df.write.parquet(path)
+    _write(df, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -30,7 +47,7 @@ def written(df: DataFrame, name: str) -> DataFrame:
 def written_for_now(df: DataFrame, name: str) -> Iterator[DataFrame]:
     """Like ``written``, for a table that only the ``with`` block reads: its new folder is removed behind the block."""
     spark, path = df.sparkSession, _new_folder(df, name)
-    df.write.parquet(path)
+    _write(df, path)
     try:
         yield spark.read.schema(df.schema).parquet(path)
     finally:

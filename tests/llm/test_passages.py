@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 
 from tablework.llm import passages
+from tablework.llm.storage import written
 
 
 def test_windows_cover_every_stretch_once():
@@ -107,3 +109,20 @@ def test_copies_name_the_first_document(spark):
 
 def test_empty(spark):
     assert passages.find_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_a_written_step_leaves_no_shuffle_files(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled() -> set[str]:
+        files = disk.getAllFiles()
+        return {name for name in (files.apply(i).getName() for i in range(files.size())) if name.endswith(".data")}
+
+    before, setting = shuffled(), "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    kept = spark.conf.get(setting)
+    table = written(spark.range(1000).repartition(3, "id"), "shuffled")
+    until = time.monotonic() + 10  # files are removed in the background
+    while shuffled() - before and time.monotonic() < until:
+        time.sleep(0.1)
+    assert not shuffled() - before and spark.conf.get(setting) == kept
+    assert table.count() == 1000
