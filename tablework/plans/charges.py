sim_rolling_spend: trailing sums come with their rows instead of being joined back

Symptom: sim_rolling_spend wrote 578 MB and read 783 MB of shuffle for 46 MB of charges.
Evidence: The plan had 4 sort-merge joins and 20 exchanges. Each charge was sent once as a row and once as the start of its window, both were joined by charge id, then joined with the charges again, and every SIM and day had a row of totals.
Fix: A charge is added to its SIM's running total at its time and taken off after seven days, so the total at a charge is its result and no join by id is left. Only SIMs with more than 10,000 charges are cut into days. Of these at most 10,000 are broadcast, at any data size.
Effect: at 1 GB of input CPU 1118 -> 440 s, shuffle 6.14 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 1.39 -> 0.35 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 604 -> 302 MB; at 6 GB of input CPU 5008 -> 1741 s, shuffle 37.80 -> 11.31 GB, spill 0.00 -> 0.00 GB, read 8.38 -> 2.09 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 604 -> 537 MB; with hot keys, at 1 GB of input CPU 866 -> 454 s, shuffle 5.74 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 0.34 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 570 -> 336 MB.

@@ -61,10 +61,9 @@ def sim_rolling_spend(spark: SparkSession, folder: str) -> DataFrame:
     """Seven-day trailing spend and charge count of the SIM at every charge (both ends inclusive)."""
     d = distinct_charges(spark, folder, "imsi", "charged_at", "amount").where(F.col("imsi").isNotNull())
     sums = trailing_sums(d, "imsi", "charge_id", "charged_at", "amount", "7 DAYS", F.to_date)
-    j = d.join(sums, "charge_id")
-    return j.select("charge_id", "imsi", "charged_at",
-                    F.when(F.col("_nonnull") > 0, F.col("_sum")).cast("bigint").alias("spend_7d"),
-                    F.col("_rows").cast("bigint").alias("charges_7d"))
+    return sums.select("charge_id", "imsi", "charged_at",
+                       F.when(F.col("_nonnull") > 0, F.col("_sum")).cast("bigint").alias("spend_7d"),
+                       F.col("_rows").cast("bigint").alias("charges_7d"))
 
 
 SIM_ROLLING_SPEND_SQL = """

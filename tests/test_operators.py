@@ -6,8 +6,10 @@ import datetime as dt
 import random
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
+from tablework.operators import ordered
 from tablework.operators.ordered import previous_in_order, top_k_per_key, trailing_sums
 from tablework.operators.relational import (consecutive_index, intersect_by_key, latest_per_key, one_per_key,
                                             ranks_within_groups, remove_matching_rows)
@@ -44,7 +46,9 @@ def test_previous_in_order_matches_sorted_scan(spark):
     assert got == want
 
 
-def test_trailing_sums_match_brute_force(spark):
+@pytest.mark.parametrize("long", [100, ordered.LONG])
+def test_trailing_sums_match_brute_force(spark, monkeypatch, long):
+    monkeypatch.setattr(ordered, "LONG", long)
     rows = _rows(seed=9, n=1500)
     df = spark.createDataFrame(rows, SCHEMA)
     got = {r["id"]: (r["_sum"], r["_nonnull"], r["_rows"]) for r in
@@ -59,6 +63,25 @@ def test_trailing_sums_match_brute_force(spark):
             assert got[r[0]] == (sum(vals), len(vals), len(frame))
 
 
+@pytest.mark.parametrize("long", [1, ordered.LONG])
+def test_trailing_sums_of_odd_rows(spark, monkeypatch, long):
+    monkeypatch.setattr(ordered, "LONG", long)
+    day = lambda d, h=0: dt.datetime(2026, 1, d, h)
+    # Frames that begin exactly at a row, equal times, rows without amount, id, key or time.
+    rows = [(1, "a", day(1), 5), (2, "a", day(8), 7), (3, "a", day(8), None), (4, "a", day(15, 1), None), (None, "a", day(16), 2),
+            (5, "a", day(16), None), (6, None, day(1), 9), (7, None, day(2), 9), (8, "b", None, 9), (9, "b", day(3), None)]
+    got = trailing_sums(spark.createDataFrame(rows, SCHEMA), "k", "id", "ts", "amount", "7 DAYS", F.to_date).collect()
+    assert sorted((r["id"], r["k"], r["ts"], r["_sum"], r["_nonnull"], r["_rows"]) for r in got) == [
+        (1, "a", day(1), 5, 1, 1), (2, "a", day(8), 12, 2, 3), (3, "a", day(8), 12, 2, 3), (4, "a", day(15, 1), 0, 0, 1),
+        (5, "a", day(16), 2, 1, 3), (9, "b", day(3), 0, 0, 1)]
+
+
+def test_trailing_sums_move_each_row_once(spark):
+    df = spark.createDataFrame(_rows(), SCHEMA)
+    found = trailing_sums(df, "k", "id", "ts", "amount", "7 DAYS", F.to_date)
+    assert "hashpartitioning(id#" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_top_k_per_key_with_salt(spark):
     rows = _rows(seed=3)
     df = spark.createDataFrame(rows, SCHEMA)
