@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,30 +15,31 @@ from tablework.sources.tables import read_table
 
 #: Parts in more orders than this have their partners ranked by several tasks.
 COMMON = 10_000
+#: Pairs of parts that one task counts and ranks; they must fit in its memory.
+PAIRS = 250_000
 
 
 def parts_bought_together(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """The ``k`` parts ordered with each part most above what chance would give.
 
     Chance gives n(p) n(q) / N orders with both.  Places follow the exact value together * N - n(p) n(q), so no
-    rounding breaks ties.  Every part carries its n through the pairing, so pairs need no further joins.  A very common part has many
-    partners; these are ranked in several tasks first.
+    rounding breaks ties.  Every part carries its n through the pairing, so pairs need no further joins.  The partners of a part are
+    counted and ranked in one task.  A very common part has many partners; these are ranked in several tasks first.
     """
     held = cut_lineage(read_table(spark, folder, "lineitem").select("l_orderkey", "l_partkey").dropna().distinct())
     sizes = held.groupBy("l_partkey").agg(F.count("*").alias("n"))
-    orders = held.select("l_orderkey").distinct().count()
+    orders, pairs = held.groupBy("l_orderkey").agg(F.count("*").alias("parts")).agg(
+        F.count("*"), F.coalesce(F.sum(F.expr("parts * (parts - 1)")), F.lit(0))).first()
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(pairs / PAIRS))
     parts = held.join(sizes, "l_partkey").select("l_orderkey", F.struct("l_partkey", "n").alias("part"))
-    side = lambda own, other: F.struct(F.col(own)["l_partkey"].alias("partkey"), F.col(other)["l_partkey"].alias("other_partkey"),
-                                       F.col(own)["n"].alias("n_own"), F.col(other)["n"].alias("n_other"))
-    both = pair_counts(parts, "l_orderkey", "part").select(
-        "together", F.explode(F.array(side("a", "b"), side("b", "a"))).alias("pair")).select("pair.*", "together")
+    spread = F.when(F.col("a.n") > COMMON, F.pmod(F.hash("b.l_partkey"), F.lit(64))).otherwise(0)
+    both = pair_counts(parts, "l_orderkey", "part", tasks=tasks, spread=spread)
     # No product exceeds the square of the number of orders.
     exact = lambda c: F.col(c).cast("bigint" if orders < 3_000_000_000 else "decimal(19,0)")
-    above = exact("together") * F.lit(orders) - exact("n_own") * exact("n_other")
-    spread = F.when(F.col("n_own") > COMMON, F.pmod(F.hash("other_partkey"), F.lit(64))).otherwise(0)
-    ranked = top_k_per_key(both.withColumn("above", above), "partkey", [F.desc("above"), F.asc("other_partkey")], k, spread, "place")
-    return ranked.select("partkey", F.col("place").cast("int"), "other_partkey", "together",
-                         (F.col("n_own") * F.col("n_other") / F.lit(orders)).alias("expected"))
+    above = exact("together") * F.lit(orders) - exact("a.n") * exact("b.n")
+    ranked = top_k_per_key(both.withColumn("above", above), "a", [F.desc("above"), F.asc("b.l_partkey")], k, F.col("spread"), "place")
+    return ranked.select(F.col("a.l_partkey").alias("partkey"), F.col("place").cast("int"), F.col("b.l_partkey").alias("other_partkey"), "together",
+                         (F.col("a.n") * F.col("b.n") / F.lit(orders)).alias("expected"))
 
 
 PARTS_BOUGHT_TOGETHER_SQL = """

@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 import random
+import re
 from collections import Counter
 
+import duckdb
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -91,6 +93,36 @@ def test_pair_counts_of_a_large_basket(spark):
     assert {(r["a"], r["b"]): r["together"] for r in got.collect()} == want
 
 
+def test_pair_counts_dealt_out_by_their_first_item(spark):
+    rows = [(1, i) for i in range(60)] + [(2, i) for i in (3, 5, 58)] + [(3, 7)]
+    want = Counter(p for o in (1, 2, 3) for p in itertools.permutations([i for b, i in rows if b == o], 2))
+    held = spark.createDataFrame(rows, "o long, p long")
+    got = pair_counts(held, "o", "p", part=8, tasks=5, spread=F.col("b") % 3)
+    assert {(r["a"], r["b"]): r["together"] for r in got.collect()} == want
+    assert len(got.collect()) == len(want)
+
+
+def test_parts_bought_together_are_counted_and_ranked_in_small_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(lineitems, "COMMON", 20)
+    monkeypatch.setattr(lineitems, "PAIRS", 20)
+    rnd = random.Random(4)
+    # Part 0 is in most orders; some lines come twice, some lack their part or order.
+    rows = [(o, p) for o in range(60) for p in [0] * (o % 5 > 0) + [None] * (o % 7 == 0) + [rnd.randint(1, 30) for _ in range(o % 6)]]
+    rows += rows[::9] + [(None, 1), (None, 2)]
+    folder = str(tmp_path)
+    spark.createDataFrame(rows, "l_orderkey long, l_partkey long").write.parquet(f"{folder}/lineitem.parquet")
+    found = lineitems.parts_bought_together(spark, folder)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW lineitem AS SELECT * FROM read_parquet('{folder}/lineitem.parquet/*.parquet') WHERE l_orderkey IS NOT NULL")
+    assert_same(found, con, lineitems.PARTS_BOUGHT_TOGETHER_SQL)
+    held = {r for r in rows if None not in r}
+    pairs = sum(n * (n - 1) for n in Counter(o for o, _ in held).values())
+    # Pairs are moved once, to tasks whose number follows theirs.
+    moved = re.findall(r"hashpartitioning\(a#\d+, \w+#\d+, (\d+)\)", plan)
+    assert moved == [str(max(spark.sparkContext.defaultParallelism, -(-pairs // 20)))]
+
+
 def test_columns_with_too_many_values_end_early(spark):
     rows = spark.range(5000, numPartitions=4).select(
         (F.col("id") % 20).alias("few"), (F.col("id") % 21).alias("many"), F.col("id").alias("all"),
